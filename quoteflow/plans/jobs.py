@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quoteflow import runtime
 from quoteflow.functions.cleaning import quarantine_rows
 from quoteflow.operators import quality
-from quoteflow.plans import incremental, models
+from quoteflow.plans import incremental, models, reports
 from quoteflow.plans import refresh as rf
 from quoteflow.sources.warehouse import Warehouse
 
@@ -233,3 +233,81 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     _session(spark)
     wh = _warehouse(spark, "quarantine_bad_rows")
     return wh.publish(rf.QUARANTINE, quarantine_rows(source(spark, folder, "quote_feed")))
+
+
+# -- reports over current quotes --------------------------------------------
+
+def _current(spark: SparkSession, folder: str) -> DataFrame:
+    return models.current_quotes(_staging(spark, folder))
+
+
+def orphan_previous_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Previous-loan references that name no known loan."""
+    _session(spark)
+    return reports.orphan_previous_loans(_current(spark, folder))
+
+
+def application_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per application with its status trail and outcome."""
+    _session(spark)
+    return reports.application_outcomes(_current(spark, folder))
+
+
+def disbursed_loan_register(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per loan with terms, disbursal, cancellation and time to disbursal."""
+    _session(spark)
+    return reports.disbursed_loan_register(_current(spark, folder))
+
+
+def customer_brand_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer and brand: quotes, applications, disbursed loans, firsts."""
+    _session(spark)
+    return reports.customer_brand_summary(_current(spark, folder))
+
+
+def monthly_brand_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly funnel per brand."""
+    _session(spark)
+    return reports.monthly_brand_kpis(_current(spark, folder))
+
+
+def daily_quote_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily count of current quotes by brand and status."""
+    _session(spark)
+    return reports.daily_quote_volume(_current(spark, folder))
+
+
+def check_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass rates of the three affordability checks per brand."""
+    _session(spark)
+    return reports.check_pass_rates(_current(spark, folder))
+
+
+def reused_application_refs(spark: SparkSession, folder: str) -> DataFrame:
+    """Application refs shared across customers, brands, loan types or loans."""
+    _session(spark)
+    return reports.reused_application_refs(_current(spark, folder))
+
+
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer lifetime figures."""
+    _session(spark)
+    return reports.customer_lifetime_summary(_current(spark, folder))
+
+
+def multi_disbursed_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans recorded as disbursed on more than one staged row."""
+    _session(spark)
+    return reports.multi_disbursed_loans(_staging(spark, folder))
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How applications move between statuses, per brand."""
+    _session(spark)
+    return reports.status_transitions(_current(spark, folder))
+
+
+def customer_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versioned history of each customer's finances and contact details."""
+    _session(spark)
+    return reports.customer_attribute_history(_current(spark, folder))
