@@ -311,3 +311,18 @@ def customer_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versioned history of each customer's finances and contact details."""
     _session(spark)
     return reports.customer_attribute_history(_current(spark, folder))
+
+
+def loan_chain_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loan's top-up chain followed back to its origin, with the chain depth."""
+    _session(spark)
+    return reports.loan_chain_origin(_current(spark, folder))
+
+
+def application_agg_series_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """The application report with the true first loan of each top-up chain."""
+    _session(spark)
+    staging = _staging(spark, folder)
+    report = models.application_agg(models.dim_applications(staging), models.fact_quote(staging))
+    origins = reports.loan_chain_origin(models.current_quotes(staging))
+    return reports.application_agg_series_origin(report, origins)

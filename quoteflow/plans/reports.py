@@ -217,3 +217,30 @@ def customer_attribute_history(current: DataFrame) -> DataFrame:
         F.lead("event_timestamp").over(v).alias("valid_to"),
         F.lead("event_timestamp").over(v).isNull().alias("is_current"))
 
+
+
+def loan_chain_origin(current: DataFrame) -> DataFrame:
+    """Each loan's top-up chain followed back to the loan that started it, with its depth.
+
+    A loan points at the smallest previous loan named on its rows; the walk
+    stops at a loan with no previous loan, at a reference that is not a
+    loan (``origin_known`` false, counted as one step) or on returning to a
+    loan already visited (``origin_known`` false).
+    """
+    from quoteflow.operators.chains import chain_origins
+
+    edges = (current.where(F.col("loan_ref").isNotNull()).groupBy("loan_ref")
+             .agg(F.min("previous_loan_ref").alias("next"))
+             .select(F.col("loan_ref").alias("node"), "next"))
+    out = chain_origins(edges)
+    return out.select(F.col("node").alias("loan_ref"), F.col("origin").alias("origin_loan_ref"),
+                      "depth", F.col("known").alias("origin_known"))
+
+
+def application_agg_series_origin(report: DataFrame, origins: DataFrame) -> DataFrame:
+    """The application report with the true first loan of each top-up chain."""
+    o = origins.select(F.col("loan_ref").alias("_prev"), F.col("origin_loan_ref").alias("_origin"))
+    joined = report.join(o, report["previous_loan_ref"] == o["_prev"], "left")
+    return joined.select(*report.columns, F.when(
+        F.col("previous_loan_ref").isNotNull(),
+        F.coalesce(F.col("_origin"), F.col("previous_loan_ref"))).alias("series_origin_ref"))

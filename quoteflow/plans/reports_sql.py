@@ -170,3 +170,31 @@ SELECT customer_ref,
   lead(event_timestamp) OVER (PARTITION BY customer_ref ORDER BY event_timestamp, i) AS valid_to,
   lead(event_timestamp) OVER (PARTITION BY customer_ref ORDER BY event_timestamp, i) IS NULL AS is_current
 FROM starts"""
+
+# Each loan's chain walked one step at a time, carrying the visited loans.
+LOAN_CHAIN_ORIGIN_SQL = _V + """,
+edges AS (
+  SELECT loan_ref AS node, min(previous_loan_ref) AS nxt FROM v
+  WHERE loan_ref IS NOT NULL GROUP BY 1
+),
+walk AS MATERIALIZED (
+  WITH RECURSIVE w(start, cur, depth, seen, state) AS (
+    SELECT node, node, 0, [node], 'go' FROM edges
+    UNION ALL
+    SELECT w.start,
+      CASE WHEN e.nxt IS NULL OR list_contains(w.seen, e.nxt) THEN w.cur ELSE e.nxt END,
+      CASE WHEN e.nxt IS NULL OR list_contains(w.seen, e.nxt) THEN w.depth ELSE w.depth + 1 END,
+      list_append(w.seen, e.nxt),
+      CASE WHEN e.nxt IS NULL THEN 'known'
+           WHEN k.node IS NULL THEN 'unknown'
+           WHEN list_contains(w.seen, e.nxt) THEN 'cycle'
+           ELSE 'go' END
+    FROM w JOIN edges e ON e.node = w.cur
+    LEFT JOIN edges k ON k.node = e.nxt
+    WHERE w.state = 'go'
+  )
+  SELECT * FROM w
+)
+SELECT start AS loan_ref, cur AS origin_loan_ref, CAST(depth AS INTEGER) AS depth,
+  state = 'known' AS origin_known
+FROM walk WHERE state <> 'go'"""
