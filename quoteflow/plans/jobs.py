@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from quoteflow import runtime
 from quoteflow.functions.cleaning import quarantine_rows
 from quoteflow.operators import quality
-from quoteflow.plans import incremental, models, reports
+from quoteflow.plans import incremental, loads, models, reports
 from quoteflow.plans import refresh as rf
-from quoteflow.sources.warehouse import Warehouse
+from quoteflow.sources import csv_feed
+from quoteflow.sources.warehouse import Warehouse, stamp
 
 
 def source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -326,3 +327,101 @@ def application_agg_series_origin(spark: SparkSession, folder: str) -> DataFrame
     report = models.application_agg(models.dim_applications(staging), models.fact_quote(staging))
     origins = reports.loan_chain_origin(models.current_quotes(staging))
     return reports.application_agg_series_origin(report, origins)
+
+
+# -- load history audits -----------------------------------------------------
+
+def replay_load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging as the daily process leaves it after every load of the history, in order."""
+    _session(spark)
+    wh = _warehouse(spark, "replay_load_history")
+    raw = source(spark, folder, "quote_feed")
+    wh.publish(rf.QUARANTINE, quarantine_rows(raw))
+    return wh.publish(rf.STAGING, loads.replay_load_history(models.stg_loans(raw)))
+
+
+def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw quote rows the daily event-time mark drops, and why."""
+    _session(spark)
+    return loads.late_row_report(_staging(spark, folder))
+
+
+def load_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load: rows, event-time range, median lag and rows behind the previous load."""
+    _session(spark)
+    return loads.load_lag_profile(_staging(spark, folder))
+
+
+def replayed_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files loaded more than once and the raw rows each repeat added."""
+    _session(spark)
+    return loads.replayed_load_report(source(spark, folder, "feed_loads"),
+                                      source(spark, folder, "quote_feed"))
+
+
+def load_log_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """The loader's log reconciled with the raw rows actually present."""
+    _session(spark)
+    return loads.load_log_reconcile(source(spark, folder, "feed_loads"),
+                                    source(spark, folder, "quote_feed"),
+                                    source(spark, folder, "quote_batch"))
+
+
+def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every raw column per load."""
+    _session(spark)
+    return loads.feed_column_profile(source(spark, folder, "quote_feed"))
+
+
+def raw_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw history compacted: one row per distinct raw row, at its first load."""
+    _session(spark)
+    wh = _warehouse(spark, "raw_dedup")
+    return wh.publish(rf.RAW, loads.raw_dedup(source(spark, folder, "quote_feed")))
+
+
+def staging_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes whose incrementally kept staging rows differ from a full rebuild."""
+    _session(spark)
+    feed, batch = source(spark, folder, "quote_feed"), source(spark, folder, "quote_batch")
+    kept = incremental.stg_loans_incremental(models.stg_loans(feed), batch)
+    full = models.stg_loans(feed.unionByName(batch))
+    return loads.staging_drift(kept, full)
+
+
+def partition_raw_by_load_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table rewritten partitioned by load date, read back."""
+    _session(spark)
+    target = runtime.new_workspace(spark, "partition_raw_by_load_date") + "/raw/quote_feed"
+    loads.with_load_date(source(spark, folder, "quote_feed")).write.partitionBy(
+        "load_date").parquet(target)
+    back = spark.read.parquet(target)
+    return back.withColumn("load_date", F.col("load_date").cast("date"))
+
+
+# -- raw table operations ----------------------------------------------------
+
+BATCH_TIME = datetime(2027, 1, 5, 6, 0, 0, tzinfo=timezone.utc)
+
+
+def load_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    """The new batch's rows stamped with one load time (2027-01-05 06:00 UTC)."""
+    _session(spark)
+    batch = source(spark, folder, "quote_batch").drop("load_timestamp")
+    return stamp(batch, BATCH_TIME)
+
+
+def raw_create(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the raw table (and its schema) from the batch as the first load."""
+    _session(spark)
+    wh = _warehouse(spark, "raw_create")
+    batch = source(spark, folder, "quote_batch")
+    return csv_feed.create_raw(wh, rf.RAW, batch, "first")
+
+
+def raw_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the batch to the raw table holding the feed history, by position, checked."""
+    _session(spark)
+    wh = _warehouse(spark, "raw_append")
+    csv_feed.create_raw(wh, rf.RAW, source(spark, folder, "quote_feed"), "history")
+    return csv_feed.append_raw(wh, rf.RAW, source(spark, folder, "quote_batch"), "batch")
