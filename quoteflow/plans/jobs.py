@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quoteflow import runtime
 from quoteflow.functions.cleaning import quarantine_rows
 from quoteflow.operators import quality
-from quoteflow.plans import incremental, loads, models, reports
+from quoteflow.plans import approx, incremental, loads, model, models, reports
 from quoteflow.plans import refresh as rf
 from quoteflow.sources import csv_feed
 from quoteflow.sources.warehouse import Warehouse, stamp
@@ -425,3 +425,29 @@ def raw_append(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "raw_append")
     csv_feed.create_raw(wh, rf.RAW, source(spark, folder, "quote_feed"), "history")
     return csv_feed.append_raw(wh, rf.RAW, source(spark, folder, "quote_batch"), "batch")
+
+
+# -- approximate and learned ---------------------------------------------------
+
+def approx_customers_per_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customers per brand (exact where a brand is small)."""
+    _session(spark)
+    return approx.customers_per_brand(_staging(spark, folder))
+
+
+def approx_loan_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of loan value per brand and term."""
+    _session(spark)
+    return approx.loan_value_quantiles(_current(spark, folder))
+
+
+def approx_heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers holding at least 1% of the raw quote rows, with their row counts."""
+    _session(spark)
+    return approx.heavy_customers(source(spark, folder, "quote_feed"))
+
+
+def check_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Income check pass probability for quotes loaded from 2025, learned from earlier ones."""
+    _session(spark)
+    return model.check_outcome_model(_current(spark, folder))
