@@ -278,3 +278,27 @@ winners AS (SELECT ranked.* FROM ranked, cmark WHERE ranked.load_timestamp >= cm
 SELECT * FROM stored s
 WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.customer_ref IS NOT DISTINCT FROM s.customer_ref)
 UNION ALL SELECT * FROM winners"""
+
+# Raw quote rows with a value that does not convert, naming the failing
+# columns in ascending order with their raw texts.
+QUARANTINE_BAD_ROWS_SQL = "WITH " + staged() + """,
+flagged AS (
+  SELECT quote_ref, customer_ref, load_timestamp, list_filter([
+    CASE WHEN t_bills IS NOT NULL AND bills IS NULL THEN {'n': 'bills', 'v': t_bills} END,
+    CASE WHEN t_bills_check IS NOT NULL AND bills_check IS NULL THEN {'n': 'bills_check', 'v': t_bills_check} END,
+    CASE WHEN t_bills_check_id IS NOT NULL AND bills_check_id IS NULL THEN {'n': 'bills_check_id', 'v': t_bills_check_id} END,
+    CASE WHEN t_time IS NOT NULL AND event_timestamp IS NULL THEN {'n': 'event_timestamp', 'v': t_time} END,
+    CASE WHEN t_income IS NOT NULL AND income IS NULL THEN {'n': 'income', 'v': t_income} END,
+    CASE WHEN t_income_check IS NOT NULL AND income_check IS NULL THEN {'n': 'income_check', 'v': t_income_check} END,
+    CASE WHEN t_income_check_id IS NOT NULL AND income_check_id IS NULL THEN {'n': 'income_check_id', 'v': t_income_check_id} END,
+    CASE WHEN t_loan_term IS NOT NULL AND loan_term IS NULL THEN {'n': 'loan_term', 'v': t_loan_term} END,
+    CASE WHEN t_loan_value IS NOT NULL AND loan_value IS NULL THEN {'n': 'loan_value', 'v': t_loan_value} END,
+    CASE WHEN t_mortgage IS NOT NULL AND mortgage IS NULL THEN {'n': 'mortgage', 'v': t_mortgage} END,
+    CASE WHEN t_mortgage_check IS NOT NULL AND mortgage_check IS NULL THEN {'n': 'mortgage_check', 'v': t_mortgage_check} END,
+    CASE WHEN t_mortgage_check_id IS NOT NULL AND mortgage_check_id IS NULL THEN {'n': 'mortgage_check_id', 'v': t_mortgage_check_id} END
+  ], lambda x: x IS NOT NULL) AS bad
+  FROM converted
+)
+SELECT quote_ref, customer_ref, load_timestamp, list_transform(bad, lambda x: x.n) AS bad_columns,
+  list_transform(bad, lambda x: x.v) AS raw_values
+FROM flagged WHERE len(bad) > 0"""

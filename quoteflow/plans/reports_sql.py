@@ -198,3 +198,7 @@ walk AS MATERIALIZED (
 SELECT start AS loan_ref, cur AS origin_loan_ref, CAST(depth AS INTEGER) AS depth,
   state = 'known' AS origin_known
 FROM walk WHERE state <> 'go'"""
+
+DISBURSED_COUNTS_SQL = _V + """
+SELECT customer_ref, brand, loan_type, count(DISTINCT loan_ref) AS disbursed_loans
+FROM v WHERE status = 'Disbursed' AND loan_ref IS NOT NULL GROUP BY 1, 2, 3"""

@@ -18,6 +18,7 @@ CASES = [
     (jobs.customer_detail, models_sql.CUSTOMER_DETAIL_SQL),
     (jobs.check_unique, models_sql.CHECK_UNIQUE_SQL),
     (jobs.check_not_null, models_sql.CHECK_NOT_NULL_SQL),
+    (jobs.quarantine_bad_rows, models_sql.QUARANTINE_BAD_ROWS_SQL),
     (jobs.stg_loans_incremental, models_sql.STG_LOANS_INCREMENTAL_SQL),
     (jobs.fact_quote_incremental, models_sql.FACT_QUOTE_INCREMENTAL_SQL),
     (jobs.dim_applications_incremental, models_sql.DIM_APPLICATIONS_INCREMENTAL_SQL),
