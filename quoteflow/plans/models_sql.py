@@ -151,26 +151,21 @@ SELECT l.quote_ref, l.application_ref, q.customer_ref, q.brand, q.loan_type, l.s
 FROM latest l JOIN stg q ON l.quote_ref = q.quote_ref"""
 
 # One filtered metric per report column, each left-joined onto the customer
-# dimension, as the original report was written.
-_CUSTOMER_DETAIL_BODY = """,
-cust AS (
-  SELECT * FROM stg
-  QUALIFY row_number() OVER (PARTITION BY customer_ref ORDER BY
-    event_timestamp DESC NULLS LAST, quote_ref DESC, load_timestamp DESC,
-    income DESC NULLS LAST, mortgage DESC NULLS LAST, bills DESC NULLS LAST,
-    postcode DESC NULLS LAST, phone_number DESC NULLS LAST) = 1
-),
+# dimension, as the original report was written.  ``cust``, ``apps`` and
+# ``quotes`` name the customer, application and quote relations.
+def customer_detail_body(cust: str, apps: str, quotes: str) -> str:
+    return """
 pairs AS (
   SELECT q.customer_ref, q.brand, q.loan_type, a.application_ref, a.loan_ref, a.status,
          a.event_timestamp, a.quote_ref
-  FROM stg a JOIN stg q ON a.quote_ref = q.quote_ref
+  FROM """ + apps + """ a JOIN """ + quotes + """ q ON a.quote_ref = q.quote_ref
   WHERE a.application_ref IS NOT NULL
 ),
 disbursed AS (
   SELECT customer_ref, brand, loan_type, count(loan_ref) AS n FROM pairs
   WHERE loan_ref IS NOT NULL AND status = 'Disbursed' GROUP BY 1, 2, 3
 ),
-apps AS (
+app_counts AS (
   SELECT customer_ref, brand, count(DISTINCT application_ref) AS n FROM pairs GROUP BY 1, 2
 ),
 first_app AS (
@@ -191,7 +186,7 @@ SELECT c.customer_ref, c.income, c.mortgage, c.bills, c.postcode, c.phone_number
   tr.n AS tallow_total_repeat_loans, tfa.application_ref AS tallow_first_application_ref,
   tfl.loan_ref AS tallow_first_loan_ref,
   fa.n AS fernway_total_applications, ta.n AS tallow_total_applications
-FROM cust c
+FROM """ + cust + """ c
 LEFT JOIN disbursed fn ON fn.customer_ref = c.customer_ref AND fn.brand = 'Fernway' AND fn.loan_type = 'New'
 LEFT JOIN disbursed ft ON ft.customer_ref = c.customer_ref AND ft.brand = 'Fernway' AND ft.loan_type = 'TopUp'
 LEFT JOIN disbursed fr ON fr.customer_ref = c.customer_ref AND fr.brand = 'Fernway' AND fr.loan_type = 'Repeat'
@@ -202,10 +197,18 @@ LEFT JOIN disbursed tt ON tt.customer_ref = c.customer_ref AND tt.brand = 'Tallo
 LEFT JOIN disbursed tr ON tr.customer_ref = c.customer_ref AND tr.brand = 'Tallow' AND tr.loan_type = 'Repeat'
 LEFT JOIN first_app tfa ON tfa.customer_ref = c.customer_ref AND tfa.brand = 'Tallow'
 LEFT JOIN first_loan tfl ON tfl.customer_ref = c.customer_ref AND tfl.brand = 'Tallow'
-LEFT JOIN apps fa ON fa.customer_ref = c.customer_ref AND fa.brand = 'Fernway'
-LEFT JOIN apps ta ON ta.customer_ref = c.customer_ref AND ta.brand = 'Tallow'"""
+LEFT JOIN app_counts fa ON fa.customer_ref = c.customer_ref AND fa.brand = 'Fernway'
+LEFT JOIN app_counts ta ON ta.customer_ref = c.customer_ref AND ta.brand = 'Tallow'"""
 
-CUSTOMER_DETAIL_SQL = "WITH " + staged() + _CUSTOMER_DETAIL_BODY
+
+CUSTOMER_DETAIL_SQL = "WITH " + staged() + """,
+cust AS (
+  SELECT * FROM stg
+  QUALIFY row_number() OVER (PARTITION BY customer_ref ORDER BY
+    event_timestamp DESC NULLS LAST, quote_ref DESC, load_timestamp DESC,
+    income DESC NULLS LAST, mortgage DESC NULLS LAST, bills DESC NULLS LAST,
+    postcode DESC NULLS LAST, phone_number DESC NULLS LAST) = 1
+),""" + customer_detail_body("cust", "stg", "stg")
 
 CHECK_UNIQUE_SQL = "WITH " + staged() + """
 SELECT quote_ref AS value, count(*) AS rows FROM stg
@@ -302,3 +305,40 @@ flagged AS (
 SELECT quote_ref, customer_ref, load_timestamp, list_transform(bad, lambda x: x.n) AS bad_columns,
   list_transform(bad, lambda x: x.v) AS raw_values
 FROM flagged WHERE len(bad) > 0"""
+
+# The daily run's report: customer_detail over the incrementally updated
+# customer, application and quote tables.
+DAILY_REFRESH_SQL = ("WITH inc_cust AS (" + DIM_CUSTOMER_INCREMENTAL_SQL + "),\n"
+                     "inc_apps AS (" + DIM_APPLICATIONS_INCREMENTAL_SQL + "),\n"
+                     "inc_quotes AS (" + FACT_QUOTE_INCREMENTAL_SQL + "),"
+                     + customer_detail_body("inc_cust", "inc_apps", "inc_quotes"))
+
+_NOT_NULL = "(SELECT count(*) FROM {t} WHERE {c} IS NULL)"
+_UNIQUE = ("(SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL "
+           "GROUP BY 1 HAVING count(*) > 1))")
+
+# Every declared key check, evaluated on the six models built over the feed.
+QUALITY_REPORT_SQL = "WITH " + staged() + """,
+m_stg_loans AS (SELECT * FROM stg),
+m_fact_quote AS (SELECT quote_ref, customer_ref,
+  loan_type, brand, loan_value, loan_term, event_timestamp, load_timestamp FROM stg),
+m_dim_applications AS (SELECT * FROM stg WHERE application_ref IS NOT NULL),
+m_dim_customer AS (""" + DIM_CUSTOMER_SQL + """),
+m_application_agg AS (""" + APPLICATION_AGG_SQL + """),
+m_customer_detail AS (""" + CUSTOMER_DETAIL_SQL + """),
+computed AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT '{m}' AS model_name, '{kind}' AS check_type, '{c}' AS column_name, "
+    + (_UNIQUE if kind == "unique" else _NOT_NULL).format(t=f"m_{m}", c=c) + " AS failures"
+    for m, cols in (("stg_loans", ("quote_ref",)),
+                    ("dim_customer", ("customer_ref", "load_timestamp")),
+                    ("dim_applications", ("quote_ref", "application_ref", "load_timestamp")),
+                    ("fact_quote", ("quote_ref", "customer_ref", "load_timestamp")),
+                    ("application_agg", ("quote_ref", "customer_ref")),
+                    ("customer_detail", ("customer_ref",)))
+    for c in cols for kind in ("unique", "not_null")) + """
+)
+SELECT q.check_id, q.model_name, q.check_type, q.column_name, x.failures,
+  coalesce(x.failures = 0, false) AS passed
+FROM quality_checks q LEFT JOIN computed x
+  ON x.model_name = q.model_name AND x.check_type = q.check_type AND x.column_name = q.column_name"""

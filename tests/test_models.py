@@ -19,6 +19,9 @@ CASES = [
     (jobs.check_unique, models_sql.CHECK_UNIQUE_SQL),
     (jobs.check_not_null, models_sql.CHECK_NOT_NULL_SQL),
     (jobs.quarantine_bad_rows, models_sql.QUARANTINE_BAD_ROWS_SQL),
+    (jobs.quality_report, models_sql.QUALITY_REPORT_SQL),
+    (jobs.daily_refresh, models_sql.DAILY_REFRESH_SQL),
+    (jobs.resume_refresh, models_sql.DAILY_REFRESH_SQL),
     (jobs.stg_loans_incremental, models_sql.STG_LOANS_INCREMENTAL_SQL),
     (jobs.fact_quote_incremental, models_sql.FACT_QUOTE_INCREMENTAL_SQL),
     (jobs.dim_applications_incremental, models_sql.DIM_APPLICATIONS_INCREMENTAL_SQL),
@@ -31,3 +34,10 @@ CASES = [
 def test_model_matches_reference_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, path), sql, path)
+
+
+@pytest.mark.parametrize("step", ["append_raw", "stg_loans", "dim_customer", "checks"])
+def test_refresh_resumed_after_any_step_equals_one_run(spark, small, step):
+    from tests.conftest import spark_rows
+    assert spark_rows(jobs.resume_refresh(spark, small, stop_after=step)) == \
+        spark_rows(jobs.daily_refresh(spark, small))
