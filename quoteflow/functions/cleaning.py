@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from quoteflow.schema import LOAD_TIME, NULL_SENTINEL, STAGING_SPEC, StagedColumn
 
 _INT_PATTERN = r"^-?[0-9]+$"
-_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
 
 
 def without_sentinel(col: Column) -> Column:
@@ -43,17 +43,16 @@ def parse_bool(text: Column) -> Column:
 
 
 def parse_quote_time(text: Column) -> Column:
-    """Zoneless timestamp from ``d/M/yyyy H:m`` text; NULL if it names no real minute."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TIME_PATTERN, i).try_cast("int")
-
-    return F.when(
-        text.rlike(_TIME_PATTERN),
-        F.try_make_timestamp_ntz(
-            years=part(3), months=part(2), days=part(1), hours=part(4), mins=part(5),
-            secs=F.lit(0),
-        ),
-    )
+    """Zoneless timestamp from ``d/M/yyyy H:m`` text; NULL if it names no real minute.
+
+    The text must have the shape exactly (one- or two-digit day, month, hour
+    and minute, four-digit year); the calendar check is the strict
+    ``try_to_timestamp`` parser.  The session time zone must be UTC (see
+    ``quoteflow.runtime.configure``), so reading the wall-clock value back
+    as a zoneless timestamp is exact.
+    """
+    parsed = F.try_to_timestamp(text, F.lit("d/M/yyyy H:m")).cast("timestamp_ntz")
+    return F.when(text.rlike(_TIME_PATTERN), parsed)
 
 
 def utc_wall_clock(ts: Column) -> Column:
