@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the reports over current quotes."""
 
-from quoteflow.plans.models_sql import CURRENT_QUOTES_SQL, staged
+from quoteflow.plans.models_sql import APPLICATION_AGG_SQL, CURRENT_QUOTES_SQL, staged
 
 # The current version of every quote, as a CTE named ``v``.
 _V = "WITH v AS (" + CURRENT_QUOTES_SQL + ")"
@@ -202,3 +202,10 @@ FROM walk WHERE state <> 'go'"""
 DISBURSED_COUNTS_SQL = _V + """
 SELECT customer_ref, brand, loan_type, count(DISTINCT loan_ref) AS disbursed_loans
 FROM v WHERE status = 'Disbursed' AND loan_ref IS NOT NULL GROUP BY 1, 2, 3"""
+
+# The application report with each previous loan replaced by its chain's origin.
+APPLICATION_AGG_SERIES_ORIGIN_SQL = ("WITH r AS (" + APPLICATION_AGG_SQL + "),\no AS ("
+                                     + LOAN_CHAIN_ORIGIN_SQL + """)
+SELECT r.*, CASE WHEN r.previous_loan_ref IS NULL THEN NULL
+  ELSE coalesce(o.origin_loan_ref, r.previous_loan_ref) END AS series_origin_ref
+FROM r LEFT JOIN o ON o.loan_ref = r.previous_loan_ref""")

@@ -47,3 +47,9 @@ def test_loan_chain_origin_matches_reference_sql(spark, small, odd):
     for folder in (small, odd):
         assert_matches_sql(jobs.loan_chain_origin(spark, folder),
                            reports_sql.LOAN_CHAIN_ORIGIN_SQL, folder)
+
+
+def test_series_origin_matches_reference_sql(spark, small, odd):
+    for folder in (small, odd):
+        assert_matches_sql(jobs.application_agg_series_origin(spark, folder),
+                           reports_sql.APPLICATION_AGG_SERIES_ORIGIN_SQL, folder)
