@@ -9,7 +9,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.operators.ranking import earliest_present_value
@@ -21,10 +21,6 @@ def _disbursed():
     return F.col("status") == DISBURSED
 
 
-def _earliest_order() -> list:
-    return [F.col("event_timestamp").asc_nulls_last(), F.col("quote_ref").asc()]
-
-
 def orphan_previous_loans(current: DataFrame) -> DataFrame:
     """Previous-loan references that name no known loan, with quotes and customers naming them."""
     loans = current.where(F.col("loan_ref").isNotNull()).select(
@@ -177,17 +173,21 @@ def multi_disbursed_loans(staging: DataFrame) -> DataFrame:
 def status_transitions(current: DataFrame) -> DataFrame:
     """How applications move between statuses, per brand of the later row.
 
-    Rows of one application are few, so the ordered pass over each
-    application is a window partitioned by application_ref.
+    The ordered pass over each application's quotes is a range-partitioned
+    scan, so even an application reference shared by very many quotes is
+    split over several tasks.
     """
-    rows = current.where(F.col("application_ref").isNotNull() & F.col("status").isNotNull())
-    w = Window.partitionBy("application_ref").orderBy(*_earliest_order())
-    moves = rows.select("application_ref", "brand",
-                        F.lag("status").over(w).alias("from_status"),
-                        F.col("status").alias("to_status"),
-                        F.row_number().over(w).alias("_i"))
-    return (moves.where(F.col("_i") > 1)
-            .groupBy("brand", "from_status", "to_status")
+    from quoteflow.operators.sequence import sequence_within_key
+
+    rows = (current.where(F.col("application_ref").isNotNull() & F.col("status").isNotNull())
+            .select("application_ref", "brand", "status", "quote_ref",
+                    F.col("event_timestamp").isNull().alias("_late"), "event_timestamp"))
+    scanned = sequence_within_key(rows, "application_ref",
+                                  ["_late", "event_timestamp", "quote_ref"], ["status"])
+    moves = scanned.where(~F.col("_first")).select(
+        "application_ref", "brand", F.col("_prev_status").alias("from_status"),
+        F.col("status").alias("to_status"))
+    return (moves.groupBy("brand", "from_status", "to_status")
             .agg(F.count(F.lit(1)).alias("transitions"),
                  F.count_distinct("application_ref").alias("applications")))
 
@@ -199,24 +199,29 @@ def customer_attribute_history(current: DataFrame) -> DataFrame:
     """Versioned history (type 2) of each customer's finances and contact details.
 
     A version starts at a customer's first timed quote and wherever the five
-    values differ from the previous quote's, NULL equal to NULL.
+    values differ from the previous quote's, NULL equal to NULL.  The ordered
+    pass over each customer's quotes is a range-partitioned scan, so the
+    customer holding a large share of all quotes is split over many tasks.
     """
-    rows = current.where(F.col("event_timestamp").isNotNull())
-    w = Window.partitionBy("customer_ref").orderBy("event_timestamp", "quote_ref")
+    from quoteflow.operators.sequence import sequence_within_key
+
+    rows = current.where(F.col("event_timestamp").isNotNull()).select(
+        "customer_ref", *PROFILE, "event_timestamp", "quote_ref")
+    scanned = sequence_within_key(rows, "customer_ref", ["event_timestamp", "quote_ref"],
+                                  list(PROFILE))
     same = None
     for c in PROFILE:
-        eq = F.col(c).eqNullSafe(F.lag(c).over(w))
+        eq = F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
         same = eq if same is None else same & eq
-    marked = rows.select("customer_ref", *PROFILE, "event_timestamp",
-                         F.row_number().over(w).alias("_i"), same.alias("_same"))
-    starts = marked.where((F.col("_i") == 1) | ~F.col("_same"))
-    v = Window.partitionBy("customer_ref").orderBy("event_timestamp", "_i")
-    return starts.select(
-        "customer_ref", F.row_number().over(v).cast("int").alias("version"), *PROFILE,
+    starts = scanned.where(F.col("_first") | ~same).select(
+        "customer_ref", *PROFILE, "event_timestamp", "quote_ref")
+    versions = sequence_within_key(starts, "customer_ref", ["event_timestamp", "quote_ref"],
+                                   ["event_timestamp"])
+    return versions.select(
+        "customer_ref", F.col("_seq").cast("int").alias("version"), *PROFILE,
         F.col("event_timestamp").alias("valid_from"),
-        F.lead("event_timestamp").over(v).alias("valid_to"),
-        F.lead("event_timestamp").over(v).isNull().alias("is_current"))
-
+        F.col("_next_event_timestamp").alias("valid_to"),
+        F.col("_last").alias("is_current"))
 
 
 def loan_chain_origin(current: DataFrame) -> DataFrame:
