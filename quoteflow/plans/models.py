@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.cleaning import clean_quotes
@@ -69,12 +69,9 @@ def application_agg(applications: DataFrame, quotes: DataFrame) -> DataFrame:
                          DIM_APPLICATIONS_COLUMNS)
     q = quotes.select("quote_ref", "customer_ref", "brand", "loan_type")
     paired = latest.join(q, "quote_ref")
-    series = (Window.partitionBy("application_ref")
-              .orderBy(F.col("event_timestamp").asc_nulls_last(), F.col("quote_ref").asc())
-              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    out = paired.withColumn(
-        "first_loan_ref_in_series",
-        F.first("previous_loan_ref", ignorenulls=False).over(series))
+    origin = (paired.groupBy(F.col("application_ref").alias("_app"))
+              .agg(earliest_value("previous_loan_ref", EARLIEST, "first_loan_ref_in_series")))
+    out = paired.join(origin, paired["application_ref"] == origin["_app"])
     return out.select(*APPLICATION_AGG_COLUMNS)
 
 
