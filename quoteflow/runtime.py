@@ -32,11 +32,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+class CheckpointFolderMissing(RuntimeError):
+    """A cluster session has no shared checkpoint folder configured."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a private one if unset."""
+    """The shared checkpoint folder of the session.
+
+    A local session without one gets a private folder; a cluster session
+    must name a shared one in ``spark.checkpoint.dir``, since a folder on
+    one machine is not visible to the executors and is lost with it.
+    """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise CheckpointFolderMissing("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="quoteflow-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
