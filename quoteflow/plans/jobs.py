@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import runtime
-from quoteflow.functions.cleaning import quarantine_rows
+from quoteflow.functions.cleaning import quarantine_rows, utc_wall_clock
 from quoteflow.operators import quality
 from quoteflow.plans import approx, incremental, loads, model, models, reports
 from quoteflow.plans import refresh as rf
@@ -178,10 +178,9 @@ def dim_customer_incremental(spark: SparkSession, folder: str) -> DataFrame:
 # -- refresh -----------------------------------------------------------------
 
 def _batch_id(batch: DataFrame) -> str:
-    """Run id of a batch: its latest load time (one scalar)."""
-    newest = batch.agg(F.max("load_timestamp")).first()[0]
-    stamp = newest.astimezone(timezone.utc) if newest.tzinfo else newest
-    return stamp.strftime("batch-%Y%m%dT%H%M%S")
+    """Run id of a batch: its latest load time in UTC (one scalar, formatted by Spark)."""
+    newest = F.date_format(utc_wall_clock(F.max("load_timestamp")), "yyyyMMdd'T'HHmmss")
+    return "batch-" + batch.agg(newest).first()[0]
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
