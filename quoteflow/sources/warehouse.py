@@ -93,7 +93,15 @@ class Warehouse:
         return [c for c in self.read_raw(table).columns]
 
     def write_raw_batch(self, table: str, batch: DataFrame, batch_id: str) -> None:
-        """Write one load of a raw table; writing the same batch id again replaces it."""
+        """Write one load of a raw table; writing the same batch id again replaces it.
+
+        A batch that arrives in fewer partitions than the cluster has cores
+        (one small file) is spread out first, so that every later read of the
+        raw table - and the per-row typing that follows it - runs in parallel.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            batch = batch.repartition(cores)
         batch.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH_COLUMN}={batch_id}")
 
     def read_raw(self, table: str, batches: Sequence[str] | None = None) -> DataFrame:
