@@ -24,9 +24,22 @@ from quoteflow.sources import csv_feed
 from quoteflow.sources.warehouse import Warehouse, stamp
 
 
+RAW_FEEDS = ("quote_feed", "quote_batch")
+
+
 def source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One source table of the folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One source table of the folder.
+
+    A raw feed stored in fewer splits than the cluster has cores (one small
+    file) is spread over all cores before the per-row typing work; inputs
+    that already arrive in many splits are read as they are.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if name in RAW_FEEDS:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def _session(spark: SparkSession) -> SparkSession:
