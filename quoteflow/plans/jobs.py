@@ -237,8 +237,12 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All declared key checks on the six models built over the feed history."""
     _session(spark)
     wh = _warehouse(spark, "quality_report")
-    rf.full_build(wh, source(spark, folder, "quote_feed"))
-    return rf.run_checks(wh, source(spark, folder, "quality_checks"))
+    staging = wh.publish(rf.STAGING, models.stg_loans(source(spark, folder, "quote_feed")))
+    report = quality.quality_report(models.all_models(staging),
+                                    source(spark, folder, "quality_checks"))
+    out = wh.publish(rf.CHECK_REPORT, report)
+    quality.enforce(out, fail=False)
+    return out
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,3 +115,10 @@ def customer_detail(customers: DataFrame, applications: DataFrame, quotes: DataF
                                "phone_number")
     return profile.join(wide, "customer_ref", "left").select(
         *profile.columns, *[c for c in wide.columns if c != "customer_ref"])
+
+
+def all_models(staging: DataFrame) -> dict[str, DataFrame]:
+    """The six models over one staging table, by model name."""
+    q, a, c = fact_quote(staging), dim_applications(staging), dim_customer(staging)
+    return {"stg_loans": staging, "fact_quote": q, "dim_applications": a, "dim_customer": c,
+            "application_agg": application_agg(a, q), "customer_detail": customer_detail(c, a, q)}

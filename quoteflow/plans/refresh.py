@@ -76,14 +76,21 @@ def run_checks(wh: Warehouse, checks: DataFrame, *, fail: bool = False,
     return report
 
 
-def full_build(wh: Warehouse, raw: DataFrame, checks: DataFrame | None = None) -> None:
-    """Type the whole raw history and write all six models (and the check report)."""
+def full_build(wh: Warehouse, raw: DataFrame, checks: DataFrame | None = None, *,
+               reports: bool = True) -> None:
+    """Type the whole raw history and write the models (and the check report).
+
+    With ``reports`` false only staging, the fact and the two dimensions are
+    written - the state a daily refresh starts from, since it rebuilds the
+    reports itself.
+    """
     staging = wh.publish(STAGING, models.stg_loans(raw))
     wh.publish(QUARANTINE, quarantine_rows(raw))
     wh.publish(FACT, models.fact_quote(staging))
     wh.publish(APPLICATIONS, models.dim_applications(staging))
     wh.publish(CUSTOMERS, models.dim_customer(staging))
-    build_reports(wh)
+    if reports:
+        build_reports(wh)
     if checks is not None:
         run_checks(wh, checks)
 
@@ -197,10 +204,11 @@ def daily_refresh(wh: Warehouse, batch: DataFrame, batch_id: str, checks: DataFr
     return read(CUSTOMER_DETAIL, True)
 
 
-def seed_warehouse(wh: Warehouse, raw_history: DataFrame, batch_id: str = "history") -> None:
-    """Store an existing raw history as one raw load and build every table over it."""
+def seed_warehouse(wh: Warehouse, raw_history: DataFrame, batch_id: str = "history", *,
+                   reports: bool = False) -> None:
+    """Store an existing raw history as one raw load and build the tables over it."""
     wh.write_raw_batch(RAW, raw_history, batch_id)
-    full_build(wh, wh.read_raw(RAW))
+    full_build(wh, wh.read_raw(RAW), reports=reports)
 
 
 def with_batch_time(batch: DataFrame, load_time) -> DataFrame:
