@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the load-history audits and raw table operations."""
+"""Expected-result SQL (DuckDB) for the load-history audits and raw table operations."""
 
 from quoteflow.plans.models_sql import staged
 

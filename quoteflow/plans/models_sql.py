@@ -1,4 +1,4 @@
-"""Reference SQL for the staging table and the models, written for DuckDB.
+"""Expected-result SQL for the staging table and the models, written for DuckDB.
 
 Each constant is a complete query over the source tables registered as
 views under their own names (``quote_feed``, ``quote_batch``, ...).  They

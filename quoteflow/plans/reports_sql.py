@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the reports over current quotes."""
+"""Expected-result SQL (DuckDB) for the reports over current quotes."""
 
 from quoteflow.plans.models_sql import APPLICATION_AGG_SQL, CURRENT_QUOTES_SQL, staged
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the individual model steps."""
+"""Expected-result SQL (DuckDB) for the individual model steps."""
 
 from quoteflow.plans.models_sql import (_LATEST_CUSTOMER_ORDER, _STAGING_AFTER_BATCH,
                                         APPLICATION_AGG_SQL, CUSTOMER_DETAIL_SQL, DIM_CUSTOMER_SQL,

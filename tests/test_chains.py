@@ -43,13 +43,13 @@ def test_chain_origins_match_a_direct_walk(spark):
     assert got == walk(edges)
 
 
-def test_loan_chain_origin_matches_reference_sql(spark, small, odd):
+def test_loan_chain_origin_matches_expected_sql(spark, small, odd):
     for folder in (small, odd):
         assert_matches_sql(jobs.loan_chain_origin(spark, folder),
                            reports_sql.LOAN_CHAIN_ORIGIN_SQL, folder)
 
 
-def test_series_origin_matches_reference_sql(spark, small, odd):
+def test_series_origin_matches_expected_sql(spark, small, odd):
     for folder in (small, odd):
         assert_matches_sql(jobs.application_agg_series_origin(spark, folder),
                            reports_sql.APPLICATION_AGG_SERIES_ORIGIN_SQL, folder)

@@ -1,4 +1,4 @@
-"""Load-history audits and raw table operations against reference SQL."""
+"""Load-history audits and raw table operations against expected-result SQL."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_load_job_matches_reference_sql(spark, request, folder, job, sql):
+def test_load_job_matches_expected_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, path), sql, path)
 

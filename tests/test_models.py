@@ -1,4 +1,4 @@
-"""The six models and the current-quote view against reference SQL, on small and odd data."""
+"""The six models and the current-quote view against expected-result SQL, on small and odd data."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_model_matches_reference_sql(spark, request, folder, job, sql):
+def test_model_matches_expected_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, path), sql, path)
 

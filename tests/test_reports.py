@@ -1,4 +1,4 @@
-"""Reports over current quotes against reference SQL, on small and odd data."""
+"""Reports over current quotes against expected-result SQL, on small and odd data."""
 
 from __future__ import annotations
 
@@ -25,6 +25,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_report_matches_reference_sql(spark, request, folder, job, sql):
+def test_report_matches_expected_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, path), sql, path)

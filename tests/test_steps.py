@@ -1,4 +1,4 @@
-"""Individual model steps against reference SQL, on small and odd data."""
+"""Individual model steps against expected-result SQL, on small and odd data."""
 
 from __future__ import annotations
 
@@ -17,6 +17,6 @@ CASES = [(getattr(steps, name), getattr(steps_sql, name.upper() + "_SQL")) for n
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_step_matches_reference_sql(spark, request, folder, job, sql):
+def test_step_matches_expected_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, path), sql, path)
