@@ -467,3 +467,11 @@ def check_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
     """Income check pass probability for quotes loaded from 2025, learned from earlier ones."""
     _session(spark)
     return model.check_outcome_model(_current(spark, folder))
+
+
+def top_up_chain_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain-starting loan: top-ups leading back to it, depth, disbursals and value."""
+    _session(spark)
+    current = _current(spark, folder)
+    return reports.top_up_chain_summary(reports.loan_chain_origin(current),
+                                        reports.disbursed_loan_register(current))

@@ -249,3 +249,20 @@ def application_agg_series_origin(report: DataFrame, origins: DataFrame) -> Data
     return joined.select(*report.columns, F.when(
         F.col("previous_loan_ref").isNotNull(),
         F.coalesce(F.col("_origin"), F.col("previous_loan_ref"))).alias("series_origin_ref"))
+
+
+def top_up_chain_summary(origins: DataFrame, register: DataFrame) -> DataFrame:
+    """Per loan that starts a top-up chain: how many top-ups lead back to it, how deep the
+    chain goes, how many were disbursed and their total value.
+
+    ``origins`` is the output of ``loan_chain_origin`` and ``register`` that of
+    ``disbursed_loan_register``; only chains that end at a known loan count.
+    """
+    tops = origins.where(F.col("origin_known") & (F.col("depth") >= 1))
+    terms = register.select("loan_ref", "loan_value", "disbursed_at")
+    joined = tops.join(terms, "loan_ref", "left")
+    return joined.groupBy("origin_loan_ref").agg(
+        F.count(F.lit(1)).alias("top_ups"),
+        F.count("disbursed_at").alias("disbursed_top_ups"),
+        F.max("depth").cast("int").alias("max_depth"),
+        F.sum("loan_value").cast("bigint").alias("topup_value"))

@@ -209,3 +209,11 @@ APPLICATION_AGG_SERIES_ORIGIN_SQL = ("WITH r AS (" + APPLICATION_AGG_SQL + "),\n
 SELECT r.*, CASE WHEN r.previous_loan_ref IS NULL THEN NULL
   ELSE coalesce(o.origin_loan_ref, r.previous_loan_ref) END AS series_origin_ref
 FROM r LEFT JOIN o ON o.loan_ref = r.previous_loan_ref""")
+
+TOP_UP_CHAIN_SUMMARY_SQL = ("WITH o AS (" + LOAN_CHAIN_ORIGIN_SQL + "),\nr AS ("
+                            + DISBURSED_LOAN_REGISTER_SQL + """)
+SELECT o.origin_loan_ref, count(*) AS top_ups, count(r.disbursed_at) AS disbursed_top_ups,
+  CAST(max(o.depth) AS INTEGER) AS max_depth, CAST(sum(r.loan_value) AS BIGINT) AS topup_value
+FROM o LEFT JOIN r ON r.loan_ref = o.loan_ref
+WHERE o.origin_known AND o.depth >= 1
+GROUP BY o.origin_loan_ref""")

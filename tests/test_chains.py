@@ -53,3 +53,9 @@ def test_series_origin_matches_expected_sql(spark, small, odd):
     for folder in (small, odd):
         assert_matches_sql(jobs.application_agg_series_origin(spark, folder),
                            reports_sql.APPLICATION_AGG_SERIES_ORIGIN_SQL, folder)
+
+
+def test_top_up_chain_summary_matches_expected_sql(spark, small, odd):
+    for folder in (small, odd):
+        assert_matches_sql(jobs.top_up_chain_summary(spark, folder),
+                           reports_sql.TOP_UP_CHAIN_SUMMARY_SQL, folder)
