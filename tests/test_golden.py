@@ -126,3 +126,52 @@ def test_bad_values_quarantine_quote_rows_but_not_junk(spark):
                  "QT09002": (["event_timestamp", "loan_value"],
                              ["31/02/2020 07:05", "3000000000"]),
                  "QT09003": (["income_check"], ["maybe"])}
+
+
+def test_edge_rows(spark):
+    """Made-up rows for the report's edge cases."""
+    rows = sample_rows()
+    base = next(r for r in rows if r.get("quote_ref") == "QT00001")
+    extra = [
+        # a second customer with quotes but no application
+        dict(base, quote_ref="QT08001", customer_ref="C00000000002"),
+        # a third brand and an unlisted loan type still count as applications
+        dict(base, quote_ref="QT08002", customer_ref="C00000000003", brand="Orrin",
+             application_ref="AP1", status="Pass"),
+        dict(base, quote_ref="QT08003", customer_ref="C00000000003", brand="Tallow",
+             loan_type="Refi", application_ref="AP2", status="Pass"),
+        # a cancelled loan before a disbursed one; one loan on two disbursed rows
+        dict(base, quote_ref="QT08004", customer_ref="C00000000004", application_ref="AP3",
+             loan_ref="LX1", status="Cancelled", quote_time="01/01/2020 10:00"),
+        dict(base, quote_ref="QT08005", customer_ref="C00000000004", application_ref="AP3",
+             loan_ref="LX2", status="Disbursed", quote_time="02/01/2020 10:00"),
+        dict(base, quote_ref="QT08006", customer_ref="C00000000004", application_ref="AP3",
+             loan_ref="LX2", status="Disbursed", quote_time="03/01/2020 10:00"),
+        # an empty time and the capital-letter text NULL, which is not the sentinel
+        dict(base, quote_ref="QT08007", customer_ref="C00000000005", application_ref="NULL",
+             status="Pass", quote_time=None),
+    ]
+    s, a, q, c, agg, detail = _build(raw_frame(spark, rows + extra, LOAD_1))
+    got = {r["customer_ref"]: r.asDict() for r in detail.collect()}
+    assert all(v is None for k, v in got["C00000000002"].items()
+               if k.startswith(("fernway_", "tallow_")))
+    assert got["C00000000003"]["tallow_total_applications"] == 1
+    assert not any(k.startswith("orrin_") for k in got["C00000000003"])
+    c4 = got["C00000000004"]
+    assert c4["tallow_first_loan_ref"] == "LX1" and c4["tallow_total_new_loans"] == 2
+    c5 = got["C00000000005"]
+    assert c5["tallow_first_application_ref"] == "NULL"
+
+
+def test_missing_customer_keeps_one_dimension_row(spark):
+    rows = sample_rows()
+    base = next(r for r in rows if r.get("quote_ref") == "QT00001")
+    first = models.stg_loans(raw_frame(spark, rows + [dict(base, quote_ref="QT08101",
+                                                           customer_ref=None)], LOAD_1))
+    stored = models.dim_customer(first)
+    assert stored.where(F.col("customer_ref").isNull()).count() == 1
+    later = dict(base, quote_ref="QT08102", customer_ref=None, quote_time="01/01/2023 10:00")
+    staging = incremental.stg_loans_incremental(first, raw_frame(spark, [later], LOAD_2))
+    after = incremental.dim_customer_incremental(stored, staging)
+    assert after.where(F.col("customer_ref").isNull()).count() == 1
+    assert check_unique(after, "customer_ref").count() == 0
