@@ -475,3 +475,9 @@ def top_up_chain_summary(spark: SparkSession, folder: str) -> DataFrame:
     current = _current(spark, folder)
     return reports.top_up_chain_summary(reports.loan_chain_origin(current),
                                         reports.disbursed_loan_register(current))
+
+
+def application_stage_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes between consecutive application statuses, per brand: count, median, maximum."""
+    _session(spark)
+    return reports.application_stage_times(_current(spark, folder))

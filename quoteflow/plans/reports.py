@@ -266,3 +266,38 @@ def top_up_chain_summary(origins: DataFrame, register: DataFrame) -> DataFrame:
         F.count("disbursed_at").alias("disbursed_top_ups"),
         F.max("depth").cast("int").alias("max_depth"),
         F.sum("loan_value").cast("bigint").alias("topup_value"))
+
+
+def application_stage_times(current: DataFrame) -> DataFrame:
+    """How long applications take between consecutive statuses, per brand.
+
+    Consecutive rows of an application (earliest first, as in
+    ``status_transitions``) whose times are both known give one timed step
+    from the first row's status to the second's, in whole minutes.  Per
+    (brand of the later row, from_status, to_status): the number of timed
+    steps, the lower median and the greatest number of minutes.
+    """
+    from quoteflow.operators.sequence import lower_median_by_group, sequence_within_key
+
+    rows = (current.where(F.col("application_ref").isNotNull() & F.col("status").isNotNull())
+            .select("application_ref", "brand", "status", "quote_ref",
+                    F.col("event_timestamp").isNull().alias("_late"), "event_timestamp"))
+    scanned = sequence_within_key(rows, "application_ref",
+                                  ["_late", "event_timestamp", "quote_ref"],
+                                  ["status", "event_timestamp"])
+    steps = scanned.where(~F.col("_first") & F.col("event_timestamp").isNotNull()
+                          & F.col("_prev_event_timestamp").isNotNull()).select(
+        "brand", F.col("_prev_status").alias("from_status"), F.col("status").alias("to_status"),
+        F.timestamp_diff("MINUTE", F.col("_prev_event_timestamp"), F.col("event_timestamp"))
+        .alias("minutes"))
+    keys = ["brand", "from_status", "to_status"]
+    counts = steps.groupBy(*keys).agg(F.count(F.lit(1)).alias("timed_steps"),
+                                      F.max("minutes").alias("max_minutes"))
+    median = lower_median_by_group(steps, keys, "minutes", "median_minutes")
+    cond = None
+    for k in keys:
+        c = counts[k].eqNullSafe(median[k])
+        cond = c if cond is None else cond & c
+    out = counts.join(median, cond)
+    return out.select(*[counts[k] for k in keys], "timed_steps",
+                      F.col("median_minutes").cast("bigint"), F.col("max_minutes").cast("bigint"))

@@ -217,3 +217,25 @@ SELECT o.origin_loan_ref, count(*) AS top_ups, count(r.disbursed_at) AS disburse
 FROM o LEFT JOIN r ON r.loan_ref = o.loan_ref
 WHERE o.origin_known AND o.depth >= 1
 GROUP BY o.origin_loan_ref""")
+
+APPLICATION_STAGE_TIMES_SQL = _V + """,
+moves AS (
+  SELECT brand, status AS to_status, event_timestamp AS t,
+    lag(status) OVER w AS from_status, lag(event_timestamp) OVER w AS prev_t,
+    row_number() OVER w AS i
+  FROM v WHERE application_ref IS NOT NULL AND status IS NOT NULL
+  WINDOW w AS (PARTITION BY application_ref ORDER BY event_timestamp ASC NULLS LAST, quote_ref ASC)
+),
+steps AS (
+  SELECT brand, from_status, to_status, datediff('minute', prev_t, t) AS minutes
+  FROM moves WHERE i > 1 AND t IS NOT NULL AND prev_t IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY brand, from_status, to_status ORDER BY minutes) AS k,
+    count(*) OVER (PARTITION BY brand, from_status, to_status) AS n
+  FROM steps
+)
+SELECT brand, from_status, to_status, count(*) AS timed_steps,
+  CAST(max(CASE WHEN k = CAST(ceil(n / 2.0) AS BIGINT) THEN minutes END) AS BIGINT) AS median_minutes,
+  CAST(max(minutes) AS BIGINT) AS max_minutes
+FROM ranked GROUP BY 1, 2, 3"""

@@ -20,6 +20,7 @@ CASES = [
     (jobs.multi_disbursed_loans, reports_sql.MULTI_DISBURSED_LOANS_SQL),
     (jobs.status_transitions, reports_sql.STATUS_TRANSITIONS_SQL),
     (jobs.customer_attribute_history, reports_sql.CUSTOMER_ATTRIBUTE_HISTORY_SQL),
+    (jobs.application_stage_times, reports_sql.APPLICATION_STAGE_TIMES_SQL),
 ]
 
 
