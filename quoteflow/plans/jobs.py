@@ -54,6 +54,15 @@ def _staging(spark: SparkSession, folder: str) -> DataFrame:
     return models.stg_loans(source(spark, folder, "quote_feed"))
 
 
+def _stored_staging(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """Staging typed once and written, for jobs that read it several times.
+
+    Re-reading the written table costs a column-pruned scan; re-deriving it
+    would type every raw row again in each branch of the plan.
+    """
+    return _warehouse(spark, label).publish(rf.STAGING, _staging(spark, folder))
+
+
 # -- builds ------------------------------------------------------------------
 
 def stg_loans_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,7 +348,7 @@ def loan_chain_origin(spark: SparkSession, folder: str) -> DataFrame:
 def application_agg_series_origin(spark: SparkSession, folder: str) -> DataFrame:
     """The application report with the true first loan of each top-up chain."""
     _session(spark)
-    staging = _staging(spark, folder)
+    staging = _stored_staging(spark, folder, "application_agg_series_origin")
     report = models.application_agg(models.dim_applications(staging), models.fact_quote(staging))
     origins = reports.loan_chain_origin(models.current_quotes(staging))
     return reports.application_agg_series_origin(report, origins)
@@ -353,19 +362,20 @@ def replay_load_history(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "replay_load_history")
     raw = source(spark, folder, "quote_feed")
     wh.publish(rf.QUARANTINE, quarantine_rows(raw))
-    return wh.publish(rf.STAGING, loads.replay_load_history(models.stg_loans(raw)))
+    typed = wh.publish("staging.typed_history", models.stg_loans(raw))
+    return wh.publish(rf.STAGING, loads.replay_load_history(typed))
 
 
 def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
     """Raw quote rows the daily event-time mark drops, and why."""
     _session(spark)
-    return loads.late_row_report(_staging(spark, folder))
+    return loads.late_row_report(_stored_staging(spark, folder, "late_row_report"))
 
 
 def load_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per load: rows, event-time range, median lag and rows behind the previous load."""
     _session(spark)
-    return loads.load_lag_profile(_staging(spark, folder))
+    return loads.load_lag_profile(_stored_staging(spark, folder, "load_lag_profile"))
 
 
 def replayed_load_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -472,7 +482,7 @@ def check_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
 def top_up_chain_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per chain-starting loan: top-ups leading back to it, depth, disbursals and value."""
     _session(spark)
-    current = _current(spark, folder)
+    current = models.current_quotes(_stored_staging(spark, folder, "top_up_chain_summary"))
     return reports.top_up_chain_summary(reports.loan_chain_origin(current),
                                         reports.disbursed_loan_register(current))
 
