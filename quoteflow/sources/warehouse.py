@@ -93,16 +93,22 @@ class Warehouse:
         return [c for c in self.read_raw(table).columns]
 
     def write_raw_batch(self, table: str, batch: DataFrame, batch_id: str) -> None:
-        """Write one load of a raw table; writing the same batch id again replaces it.
-
-        A batch that arrives in fewer partitions than the cluster has cores
-        (one small file) is spread out first, so that every later read of the
-        raw table - and the per-row typing that follows it - runs in parallel.
+        """Write one load of a raw table, at most once per batch id.
+
+        A load whose folder is already committed is left as it is, so loading
+        the same batch again never doubles its rows; an uncommitted folder
+        (an interrupted attempt at this load) is written over.  A batch that
+        arrives in fewer partitions than the cluster has cores (one small
+        file) is spread out first, so that every later read of the raw table
+        - and the per-row typing that follows it - runs in parallel.
         """
+        target = f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"
+        if self._exists(f"{target}/_SUCCESS"):
+            return
         cores = self.spark.sparkContext.defaultParallelism
         if batch.rdd.getNumPartitions() < cores:
             batch = batch.repartition(cores)
-        batch.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("overwrite").parquet(target)
 
     def read_raw(self, table: str, batches: Sequence[str] | None = None) -> DataFrame:
         """All committed loads of a raw table (or the given ones), without the batch column."""
@@ -139,9 +145,10 @@ class Warehouse:
     def publish(self, table: str, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``table`` and return it read back.
 
-        ``version`` pins the version number, which makes a retried write
-        (for example a replayed streaming micro-batch) replace its own
-        earlier attempt instead of adding another version.
+        ``version`` pins the version number for a write that may be retried
+        (a resumed run, a replayed streaming micro-batch): if that version is
+        already committed it was computed from the same inputs and is kept;
+        an uncommitted folder left by an interrupted attempt is written over.
         """
         base = self.path(table)
         if version is None:
@@ -149,7 +156,8 @@ class Warehouse:
                      (_VERSION.match(n) for n in self._children(base)) if m]
             version = (max(known) + 1) if known else 1
         target = f"{base}/version={version:06d}"
-        df.write.mode("overwrite").parquet(target)
+        if not self._exists(f"{target}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
 
