@@ -18,6 +18,9 @@ the names and raw texts of the failing columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,30 +91,55 @@ def _fails(spec: StagedColumn) -> Column | None:
     return _source(spec).isNotNull() & _typed(spec).isNull()
 
 
+_EXPRESSIONS: dict = {}
+
+
+def _built_once(name: str, build: Callable):
+    """Column expressions are immutable; build each once per Spark context.
+
+    The typing expressions take a few hundred calls into the JVM to build,
+    and every plan over raw quotes uses them.
+    """
+    context = SparkContext._active_spark_context
+    built = _EXPRESSIONS.get(name)
+    if built is None or built[0] is not context:
+        built = _EXPRESSIONS[name] = (context, build())
+    return built[1]
+
+
 def staging_projection() -> list[Column]:
     """The 23 typed staging columns, in order, from raw columns."""
-    cols = [_typed(s).alias(s.name) for s in STAGING_SPEC]
-    cols.append(utc_wall_clock(F.col(LOAD_TIME)).alias(LOAD_TIME))
-    return cols
+    def build() -> list[Column]:
+        cols = [_typed(s).alias(s.name) for s in STAGING_SPEC]
+        cols.append(utc_wall_clock(F.col(LOAD_TIME)).alias(LOAD_TIME))
+        return cols
+
+    return list(_built_once("projection", build))
 
 
 def row_is_invalid() -> Column:
     """True where any present value of the row does not convert."""
-    flags = [f for f in (_fails(s) for s in STAGING_SPEC) if f is not None]
-    out = flags[0]
-    for f in flags[1:]:
-        out = out | f
-    return out
+    def build() -> Column:
+        flags = [f for f in (_fails(s) for s in STAGING_SPEC) if f is not None]
+        out = flags[0]
+        for f in flags[1:]:
+            out = out | f
+        return out
+
+    return _built_once("invalid", build)
 
 
 def failing_columns() -> Column:
     """Array of (name, raw) for every column that does not convert, sorted by name."""
-    checked = sorted((s for s in STAGING_SPEC if s.kind != "text"), key=lambda s: s.name)
-    entries = [
-        F.when(_fails(s), F.struct(F.lit(s.name).alias("name"), F.col(s.raw).alias("raw")))
-        for s in checked
-    ]
-    return F.filter(F.array(*entries), lambda e: e.isNotNull())
+    def build() -> Column:
+        checked = sorted((s for s in STAGING_SPEC if s.kind != "text"), key=lambda s: s.name)
+        entries = [
+            F.when(_fails(s), F.struct(F.lit(s.name).alias("name"), F.col(s.raw).alias("raw")))
+            for s in checked
+        ]
+        return F.filter(F.array(*entries), lambda e: e.isNotNull())
+
+    return _built_once("failing", build)
 
 
 def clean_quotes(raw: DataFrame) -> DataFrame:
