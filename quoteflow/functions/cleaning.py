@@ -18,12 +18,10 @@ the names and raw texts of the failing columns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.runtime import built_once
 from quoteflow.schema import LOAD_TIME, NULL_SENTINEL, STAGING_SPEC, StagedColumn
 
 _INT_PATTERN = r"^-?[0-9]+$"
@@ -91,22 +89,6 @@ def _fails(spec: StagedColumn) -> Column | None:
     return _source(spec).isNotNull() & _typed(spec).isNull()
 
 
-_EXPRESSIONS: dict = {}
-
-
-def _built_once(name: str, build: Callable):
-    """Column expressions are immutable; build each once per Spark context.
-
-    The typing expressions take a few hundred calls into the JVM to build,
-    and every plan over raw quotes uses them.
-    """
-    context = SparkContext._active_spark_context
-    built = _EXPRESSIONS.get(name)
-    if built is None or built[0] is not context:
-        built = _EXPRESSIONS[name] = (context, build())
-    return built[1]
-
-
 def staging_projection() -> list[Column]:
     """The 23 typed staging columns, in order, from raw columns."""
     def build() -> list[Column]:
@@ -114,7 +96,7 @@ def staging_projection() -> list[Column]:
         cols.append(utc_wall_clock(F.col(LOAD_TIME)).alias(LOAD_TIME))
         return cols
 
-    return list(_built_once("projection", build))
+    return list(built_once("projection", build))
 
 
 def row_is_invalid() -> Column:
@@ -126,7 +108,7 @@ def row_is_invalid() -> Column:
             out = out | f
         return out
 
-    return _built_once("invalid", build)
+    return built_once("invalid", build)
 
 
 def failing_columns() -> Column:
@@ -139,7 +121,7 @@ def failing_columns() -> Column:
         ]
         return F.filter(F.array(*entries), lambda e: e.isNotNull())
 
-    return _built_once("failing", build)
+    return built_once("failing", build)
 
 
 def clean_quotes(raw: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.runtime import built_once
+
 Rank = Sequence[tuple[str, str]]
 
 
@@ -45,11 +47,19 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Rank,
     """
     direction = order[0][1]
     payload = [c for c in (payload or df.columns) if c not in keys]
-    ranked = F.struct(*_terms(order, direction),
-                      *[F.col(c).alias(c) for c in payload])
-    agg = F.max(ranked) if direction == "desc" else F.min(ranked)
-    best = df.groupBy(*keys).agg(agg.alias("_best"))
-    return best.select(*keys, *[F.col("_best")[c].alias(c) for c in payload])
+    agg, fields = _best_row(tuple(order), tuple(payload), direction)
+    best = df.groupBy(*keys).agg(agg)
+    return best.select(*keys, *fields)
+
+
+def _best_row(order: tuple, payload: tuple, direction: str) -> tuple[Column, list[Column]]:
+    """The top-1 aggregate and the payload fields read back from it, built once per context."""
+    def build():
+        ranked = F.struct(*_terms(order, direction), *[F.col(c).alias(c) for c in payload])
+        agg = F.max(ranked) if direction == "desc" else F.min(ranked)
+        return agg.alias("_best"), [F.col("_best")[c].alias(c) for c in payload]
+
+    return built_once(("best_row", order, payload, direction), build)
 
 
 def earliest_value(value: str, order: Rank, name: str) -> Column:

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _SESSION_DEFAULTS = {
@@ -58,3 +60,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/quoteflow/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_EXPRESSIONS: dict = {}
+
+
+def built_once(name, build: Callable):
+    """Build a Column expression (or a tuple of them) once per Spark context.
+
+    Column expressions are immutable and can be reused in any number of
+    plans; the typing expressions alone take a few hundred calls into the
+    JVM to build, and every plan over raw quotes uses them.
+    """
+    context = SparkContext._active_spark_context
+    built = _EXPRESSIONS.get(name)
+    if built is None or built[0] is not context:
+        built = _EXPRESSIONS[name] = (context, build())
+    return built[1]

@@ -6,8 +6,8 @@ Layout under a warehouse root::
     <root>/<schema>/<table>/version=000007/part-*.parquet       model tables
 
 **Raw tables** are append-only.  Each load writes its own ``load_batch``
-folder, so writing the same load again (a retried task, a restarted run)
-replaces that folder instead of doubling its rows.  A raw table's schema is
+folder, and a load whose folder is already committed is not written again,
+so a restarted run can never double a load's rows.  A raw table's schema is
 the union of its loads' schemas, in the order columns first appeared.
 
 **Model tables** are replaced as a whole.  Each new state is written to a
