@@ -151,7 +151,10 @@ def _seeded(spark: SparkSession, folder: str, label: str) -> Warehouse:
 
 def _staging_after_batch(wh: Warehouse, spark: SparkSession, folder: str) -> DataFrame:
     batch = source(spark, folder, "quote_batch")
-    wh.publish(rf.QUARANTINE, wh.read(rf.QUARANTINE).unionByName(quarantine_rows(batch)))
+    bad = quarantine_rows(batch)
+    if wh.exists(rf.QUARANTINE):
+        bad = wh.read(rf.QUARANTINE).unionByName(bad)
+    wh.publish(rf.QUARANTINE, bad)
     return wh.publish(rf.STAGING, incremental.stg_loans_incremental(wh.read(rf.STAGING), batch))
 
 
@@ -160,7 +163,6 @@ def stg_loans_incremental(spark: SparkSession, folder: str) -> DataFrame:
     _session(spark)
     wh = _warehouse(spark, "stg_loans_incremental")
     wh.publish(rf.STAGING, models.stg_loans(source(spark, folder, "quote_feed")))
-    wh.publish(rf.QUARANTINE, quarantine_rows(source(spark, folder, "quote_feed")))
     return _staging_after_batch(wh, spark, folder)
 
 
