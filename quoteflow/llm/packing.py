@@ -10,6 +10,7 @@ each possible cut is handled once.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -39,6 +40,11 @@ MARKS = frozenset(".,;:!?")
 SENTENCE_ENDS = frozenset(".!?。！？")
 
 
+#: Byte-level vocabularies write a byte as its Latin-1 character, and those that don't print as 256 and up.
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(
+    b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first looked up; ``new`` lists them."""
 
@@ -60,9 +66,6 @@ class WordIds:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab()
-        self.final = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.final[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.marks = {m: self._ids(m) for m in MARKS}
         self.forget()
 
@@ -75,23 +78,19 @@ class WordIds:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _bulk(self, words: list[str]) -> dict[str, list[int]]:
-        """The ids of words made of letters alone: each ends with its one word-final token."""
-        out = {}
-        for i in range(0, len(words), 1000):
-            part = words[i:i + 1000]
-            ids = self._ids(" ".join(part))
-            stops = (np.flatnonzero(self.final[ids]) + 1).tolist()
-            out.update(zip(part, (ids[a:b] for a, b in zip([0, *stops], stops)))
-                       if len(stops) == len(part) else ((w, self._ids(w)) for w in part))
-        return out
+    def _of_letters(self, word: str) -> list[int]:
+        """The ids of a word that is one piece to the tokenizer: letters alone, in composed form."""
+        if not unicodedata.is_normalized("NFC", word) or len(low := word.lower()) != len(word) or "\u03a3" in word:
+            return self._ids(word)
+        return [t.id for t in self.tokenizer.model.tokenize(low if low.isascii() else low.encode().decode("latin-1")
+                                                            .translate(_BYTE_LETTERS))]
 
     def _learn(self) -> None:
         """Encode the new words; a mark after letters is a token of its own."""
         new, self.numbers.new = self.numbers.new, []
         stems = [w[:-1] if w[-1:] in MARKS else w for w in new]
-        stems = [(s.lower() if s.isascii() else s) if s.isalpha() else None for s in stems]
-        known = self._bulk(sorted({s for s in stems if s}))
+        stems = [s if s.isalpha() else None for s in stems]
+        known = {s: self._of_letters(s) for s in {*stems} if s}
         found = [self._ids(w) if s is None else known[s] + self.marks[w[-1]] if w[-1] in MARKS else known[s]
                  for w, s in zip(new, stems)]
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
@@ -120,31 +119,17 @@ _LOADED: dict[str, WordIds] = {}
 def cuts(ends: np.ndarray, penalty: np.ndarray, window: int = WINDOW) -> list[int]:
     """The positions, out of the rising ``ends``, at which the cheapest windows end.
 
-    A window costs its padding and the penalty at its end; one whose length
-    is a power of two needs no padding.  ``ends`` may not lie further apart
-    than a window; the last of them always ends one.
+    A window costs its padding and the penalty at its end.  ``ends`` may not
+    lie further apart than a window; the last of them always ends one.
     """
-    at = np.concatenate([[0], ends])
-    exact: dict[int, list[int]] = {}
-    size = 64
-    while size < window:
-        found = np.searchsorted(at, at[1:] - size)
-        for j in np.flatnonzero(at[found] == at[1:] - size):
-            exact.setdefault(int(j) + 1, []).append(int(found[j]))
-        size *= 2
-    position, price = at.tolist(), [0, *penalty.tolist()]
-    cost, back = [0.0], [0]
+    position, price = [0, *ends.tolist()], [0, *penalty.tolist()]
+    back = [0]
     queue: deque[tuple[float, int]] = deque([(0.0, 0)])
     for j in range(1, len(position)):
         while position[queue[0][1]] < position[j] - window:
             queue.popleft()
         best, start = queue[0]
-        best += window - position[j]
-        for i in exact.get(j, ()):
-            if cost[i] + 1 < best:
-                best, start = cost[i] + 1, i
-        best += price[j]
-        cost.append(best)
+        best += window - position[j] + price[j]
         back.append(start)
         value = best + position[j]
         while queue and queue[-1][0] >= value:
