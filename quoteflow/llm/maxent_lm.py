@@ -28,8 +28,10 @@ from quoteflow.llm import tables
 
 #: Classes (a power of two), rows of hashed features, and features of a position besides the bias.
 CLASSES, ROWS, FEATURES = 32, 1 << 14, 4
-#: Positions in one gradient step, and the step's length.
-STEP, RATE = 8192, 0.5
+#: Positions in one gradient step, which begins small and grows to this, and the learning rate.
+STEP, RATE = 8192, 0.15
+#: Uses that a row of weights must outweigh: features seen less often are drawn towards none.
+PRIOR = 100
 #: Documents of which the frequent words are found, and how many of these there are at most.
 #: Which words count as frequent decides how they travel, not what is counted.
 SAMPLE, FREQUENT = 20_000, 1 << 15
@@ -103,18 +105,21 @@ def _learner(frequent: np.ndarray):
             counts[:-1] += np.bincount(at[frequent[at] == tokens], minlength=len(frequent))
             counts[-1] += len(tokens)
             rows, classes = _features(tokens, lengths), _classes(tokens)
-            for i in range(0, len(tokens), STEP):
-                r, c = rows[i:i + STEP], classes[i:i + STEP]
+            i = 0
+            while i < len(tokens):
+                size = min(STEP, 256 + int(uses[ROWS]) // 8)
+                r, c = rows[i:i + size], classes[i:i + size]
+                i += size
                 error = _chances(weights, r)
                 error[np.arange(len(c)), c] -= 1
-                flat = r.ravel()
-                order = np.argsort(flat, kind="stable")
-                starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-                used = np.append(flat[order[starts]], ROWS)
-                gradient = np.vstack([np.add.reduceat(error[order // FEATURES], starts), error.sum(axis=0)])
+                flat = np.append(r, np.full((len(c), 1), ROWS), axis=1).ravel()
+                now = np.bincount(flat, minlength=ROWS + 1)
+                used = np.flatnonzero(now)
+                gradient = np.stack([np.bincount(flat, np.repeat(e, FEATURES + 1), ROWS + 1)[used]
+                                     for e in np.ascontiguousarray(error.T)], axis=1)
                 slope[used] += (gradient ** 2).mean(axis=1)
                 weights[used] -= RATE * gradient / np.sqrt(slope[used])[:, None]
-                uses[used] += np.append(np.diff(np.append(starts, len(flat))), len(c))
+                uses += now
         blocks = {0: counts, 1: uses} | {
             2 + i // 1024: (weights[i:i + 1024] * uses[i:i + 1024, None]).ravel() for i in range(0, ROWS + 1, 1024)}
         yield pa.RecordBatch.from_arrays(
@@ -160,7 +165,7 @@ def fit(docs: DataFrame, held_out: Column) -> Model:
     if not sums:
         return Model(np.zeros((ROWS + 1, CLASSES), np.float32), frequent, np.zeros(len(frequent)), 0)
     total = np.concatenate([sums[b] for b in sorted(sums) if b > 1]).reshape(ROWS + 1, CLASSES)
-    return Model((total / np.maximum(sums[1], 1)[:, None]).astype(np.float32), frequent, sums[0][:-1],
+    return Model((total / (sums[1] + PRIOR)[:, None]).astype(np.float32), frequent, sums[0][:-1],
                  int(sums[0][-1]))
 
 
