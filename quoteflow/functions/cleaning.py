@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from quoteflow.runtime import built_once
 from quoteflow.schema import LOAD_TIME, NULL_SENTINEL, STAGING_SPEC, StagedColumn
 
-_INT_PATTERN = r"^-?[0-9]+$"
-_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
+_INT_PATTERN = r"^-?[0-9]+\z"
+_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def without_sentinel(col: Column) -> Column:

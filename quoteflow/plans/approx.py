@@ -1,9 +1,9 @@
 """Approximate summaries: distinct customers, loan value quantiles, heavy customers.
 
-Sketches keep the shuffle small at any scale: HyperLogLog++ for distinct
+Sketches keep the shuffle small at any scale: theta sketches for distinct
 counts and Greenwald-Khanna summaries for quantiles, both merged map-side.
-Where an estimate is small the exact answer is cheap, so small groups are
-counted exactly and the sketch is used only where it pays.
+A theta sketch is exact for small groups and has a standard error of about
+0.8% above them.
 """
 
 from __future__ import annotations
@@ -11,22 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Brands whose estimate is below this are recounted exactly.
-EXACT_BELOW = 1000
-DISTINCT_RSD = 0.01
+# Binary logarithm of the values that a distinct-count sketch keeps.
+SKETCH_SIZE = 14
 QUANTILE_ACCURACY = 20000
 
 
 def customers_per_brand(staging: DataFrame) -> DataFrame:
     """``brand, customers_estimate``: distinct non-NULL customers per brand (NULL brand included)."""
-    est = staging.groupBy("brand").agg(
-        F.approx_count_distinct("customer_ref", DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(F.col("brand").alias("_b"))
-    exact = (staging.join(small, staging["brand"].eqNullSafe(small["_b"]), "left_semi")
-             .groupBy("brand").agg(F.count_distinct("customer_ref").alias("_exact")))
-    out = est.join(exact, est["brand"].eqNullSafe(exact["brand"]), "left")
-    return out.select(est["brand"], F.coalesce("_exact", "_est").cast("double")
-                      .alias("customers_estimate"))
+    sketch = F.theta_sketch_agg("customer_ref", SKETCH_SIZE)
+    return staging.groupBy("brand").agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double").alias("customers_estimate"))
 
 
 def loan_value_quantiles(current: DataFrame) -> DataFrame:

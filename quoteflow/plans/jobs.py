@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import runtime
-from quoteflow.functions.cleaning import quarantine_rows, utc_wall_clock
+from quoteflow.functions.cleaning import quarantine_rows
 from quoteflow.operators import quality
 from quoteflow.plans import approx, incremental, loads, model, models, reports
 from quoteflow.plans import refresh as rf
@@ -24,22 +24,11 @@ from quoteflow.sources import csv_feed
 from quoteflow.sources.warehouse import Warehouse, stamp
 
 
-RAW_FEEDS = ("quote_feed", "quote_batch")
 
 
 def source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One source table of the folder.
-
-    A raw feed stored in fewer splits than the cluster has cores (one small
-    file) is spread over all cores before the per-row typing work; inputs
-    that already arrive in many splits are read as they are.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if name in RAW_FEEDS:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    """One source table of the folder."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def _session(spark: SparkSession) -> SparkSession:
@@ -201,10 +190,8 @@ def dim_customer_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- refresh -----------------------------------------------------------------
 
-def _batch_id(batch: DataFrame) -> str:
-    """Run id of a batch: its latest load time in UTC (one scalar, formatted by Spark)."""
-    newest = F.date_format(utc_wall_clock(F.max("load_timestamp")), "yyyyMMdd'T'HHmmss")
-    return "batch-" + batch.agg(newest).first()[0]
+#: A new warehouse sees one batch, so its run needs no id of its own.
+RUN_ID = "batch"
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +199,7 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     _session(spark)
     wh = _seeded(spark, folder, "daily_refresh")
     batch = source(spark, folder, "quote_batch")
-    return rf.daily_refresh(wh, batch, _batch_id(batch), source(spark, folder, "quality_checks"))
+    return rf.daily_refresh(wh, batch, RUN_ID, source(spark, folder, "quality_checks"))
 
 
 def resume_refresh(spark: SparkSession, folder: str, stop_after: str = "dim_applications"
@@ -222,12 +209,11 @@ def resume_refresh(spark: SparkSession, folder: str, stop_after: str = "dim_appl
     wh = _seeded(spark, folder, "resume_refresh")
     batch = source(spark, folder, "quote_batch")
     checks = source(spark, folder, "quality_checks")
-    run_id = _batch_id(batch)
     try:
-        rf.daily_refresh(wh, batch, run_id, checks, stop_after=stop_after)
+        rf.daily_refresh(wh, batch, RUN_ID, checks, stop_after=stop_after)
     except rf.RefreshStopped:
         pass
-    return rf.daily_refresh(wh, batch, run_id, checks)
+    return rf.daily_refresh(wh, batch, RUN_ID, checks)
 
 
 # -- checks ------------------------------------------------------------------

@@ -129,76 +129,60 @@ QUALIFY row_number() OVER (PARTITION BY customer_ref ORDER BY
   income DESC NULLS LAST, mortgage DESC NULLS LAST, bills DESC NULLS LAST,
   postcode DESC NULLS LAST, phone_number DESC NULLS LAST) = 1"""
 
-# Latest row per (application, loan) paired with its quotes; the series
-# origin is the previous loan of the application's earliest output row.
+# One aggregate keeps each (application, loan)'s latest row as a struct; a
+# second finds the previous loan that each application began with.
 APPLICATION_AGG_SQL = "WITH " + staged() + """,
-apps AS (SELECT * FROM stg WHERE application_ref IS NOT NULL),
-latest AS (
-  SELECT * FROM apps
-  QUALIFY row_number() OVER (PARTITION BY application_ref, loan_ref ORDER BY
-    event_timestamp DESC NULLS LAST, quote_ref DESC, load_timestamp DESC,
+ends AS (
+  SELECT first(stg ORDER BY event_timestamp DESC NULLS LAST, quote_ref DESC, load_timestamp DESC,
     previous_loan_ref DESC NULLS LAST, status DESC NULLS LAST,
     income_check_id DESC NULLS LAST, income_check DESC NULLS LAST,
     mortgage_check_id DESC NULLS LAST, mortgage_check DESC NULLS LAST,
-    bills_check_id DESC NULLS LAST, bills_check DESC NULLS LAST) = 1
+    bills_check_id DESC NULLS LAST, bills_check DESC NULLS LAST) AS r
+  FROM stg WHERE application_ref IS NOT NULL GROUP BY application_ref, loan_ref
+),
+begun AS (
+  SELECT r.application_ref AS app,
+    first(r.previous_loan_ref ORDER BY r.event_timestamp NULLS LAST, r.quote_ref) AS origin
+  FROM ends GROUP BY 1
 )
-SELECT l.quote_ref, l.application_ref, q.customer_ref, q.brand, q.loan_type, l.status,
-  l.previous_loan_ref,
-  first_value(l.previous_loan_ref) OVER (PARTITION BY l.application_ref
-    ORDER BY l.event_timestamp ASC NULLS LAST, l.quote_ref ASC) AS first_loan_ref_in_series,
-  l.income_check_id, l.income_check, l.mortgage_check_id, l.mortgage_check,
-  l.bills_check_id, l.bills_check, l.event_timestamp
-FROM latest l JOIN stg q ON l.quote_ref = q.quote_ref"""
+SELECT r.quote_ref, r.application_ref, stg.customer_ref, stg.brand, stg.loan_type, r.status,
+  r.previous_loan_ref, origin AS first_loan_ref_in_series,
+  r.income_check_id, r.income_check, r.mortgage_check_id, r.mortgage_check,
+  r.bills_check_id, r.bills_check, r.event_timestamp
+FROM ends JOIN begun ON app = r.application_ref JOIN stg ON stg.quote_ref = r.quote_ref"""
+
+
+def _brand_metrics(brand: str) -> dict[str, str]:
+    """A filtered aggregate per report column of one brand."""
+    name, mine = brand.lower(), f"brand = '{brand}'"
+    earliest = "ORDER BY event_timestamp NULLS LAST, quote_ref"
+    return {
+        f"{name}_total_{kind.lower()}_loans": "nullif(count(*) FILTER (loan_ref IS NOT NULL AND "
+        f"status = 'Disbursed' AND loan_type = '{kind}' AND {mine}), 0)"
+        for kind in ("New", "TopUp", "Repeat")
+    } | {
+        f"{name}_first_application_ref":
+            f"first(application_ref {earliest}, application_ref) FILTER ({mine})",
+        f"{name}_first_loan_ref":
+            f"first(loan_ref {earliest}, loan_ref) FILTER (loan_ref IS NOT NULL AND {mine})",
+        f"{name}_total_applications": f"nullif(count(DISTINCT application_ref) FILTER ({mine}), 0)",
+    }
+
 
-# One filtered metric per report column, each left-joined onto the customer
-# dimension, as the original report was written.  ``cust``, ``apps`` and
-# ``quotes`` name the customer, application and quote relations.
 def customer_detail_body(cust: str, apps: str, quotes: str) -> str:
-    return """
-pairs AS (
-  SELECT q.customer_ref, q.brand, q.loan_type, a.application_ref, a.loan_ref, a.status,
-         a.event_timestamp, a.quote_ref
-  FROM """ + apps + """ a JOIN """ + quotes + """ q ON a.quote_ref = q.quote_ref
-  WHERE a.application_ref IS NOT NULL
-),
-disbursed AS (
-  SELECT customer_ref, brand, loan_type, count(loan_ref) AS n FROM pairs
-  WHERE loan_ref IS NOT NULL AND status = 'Disbursed' GROUP BY 1, 2, 3
-),
-app_counts AS (
-  SELECT customer_ref, brand, count(DISTINCT application_ref) AS n FROM pairs GROUP BY 1, 2
-),
-first_app AS (
-  SELECT customer_ref, brand, application_ref FROM pairs
-  QUALIFY row_number() OVER (PARTITION BY customer_ref, brand
-    ORDER BY event_timestamp ASC NULLS LAST, quote_ref ASC, application_ref ASC) = 1
-),
-first_loan AS (
-  SELECT customer_ref, brand, loan_ref FROM pairs WHERE loan_ref IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY customer_ref, brand
-    ORDER BY event_timestamp ASC NULLS LAST, quote_ref ASC, loan_ref ASC) = 1
+    """The customer report over the named customer, application and quote relations."""
+    metrics = _brand_metrics("Fernway") | _brand_metrics("Tallow")
+    columns = sorted(metrics, key=lambda c: c.endswith("_total_applications"))
+    return f"""
+metrics AS (
+  SELECT customer_ref, {", ".join(f"{metrics[c]} AS {c}" for c in columns)}
+  FROM (SELECT q.customer_ref, q.brand, q.loan_type, a.application_ref, a.loan_ref, a.status,
+          a.event_timestamp, a.quote_ref
+        FROM {quotes} q JOIN {apps} a USING (quote_ref) WHERE a.application_ref IS NOT NULL)
+  GROUP BY customer_ref
 )
-SELECT c.customer_ref, c.income, c.mortgage, c.bills, c.postcode, c.phone_number,
-  fn.n AS fernway_total_new_loans, ft.n AS fernway_total_topup_loans,
-  fr.n AS fernway_total_repeat_loans, ffa.application_ref AS fernway_first_application_ref,
-  ffl.loan_ref AS fernway_first_loan_ref,
-  tn.n AS tallow_total_new_loans, tt.n AS tallow_total_topup_loans,
-  tr.n AS tallow_total_repeat_loans, tfa.application_ref AS tallow_first_application_ref,
-  tfl.loan_ref AS tallow_first_loan_ref,
-  fa.n AS fernway_total_applications, ta.n AS tallow_total_applications
-FROM """ + cust + """ c
-LEFT JOIN disbursed fn ON fn.customer_ref = c.customer_ref AND fn.brand = 'Fernway' AND fn.loan_type = 'New'
-LEFT JOIN disbursed ft ON ft.customer_ref = c.customer_ref AND ft.brand = 'Fernway' AND ft.loan_type = 'TopUp'
-LEFT JOIN disbursed fr ON fr.customer_ref = c.customer_ref AND fr.brand = 'Fernway' AND fr.loan_type = 'Repeat'
-LEFT JOIN first_app ffa ON ffa.customer_ref = c.customer_ref AND ffa.brand = 'Fernway'
-LEFT JOIN first_loan ffl ON ffl.customer_ref = c.customer_ref AND ffl.brand = 'Fernway'
-LEFT JOIN disbursed tn ON tn.customer_ref = c.customer_ref AND tn.brand = 'Tallow' AND tn.loan_type = 'New'
-LEFT JOIN disbursed tt ON tt.customer_ref = c.customer_ref AND tt.brand = 'Tallow' AND tt.loan_type = 'TopUp'
-LEFT JOIN disbursed tr ON tr.customer_ref = c.customer_ref AND tr.brand = 'Tallow' AND tr.loan_type = 'Repeat'
-LEFT JOIN first_app tfa ON tfa.customer_ref = c.customer_ref AND tfa.brand = 'Tallow'
-LEFT JOIN first_loan tfl ON tfl.customer_ref = c.customer_ref AND tfl.brand = 'Tallow'
-LEFT JOIN app_counts fa ON fa.customer_ref = c.customer_ref AND fa.brand = 'Fernway'
-LEFT JOIN app_counts ta ON ta.customer_ref = c.customer_ref AND ta.brand = 'Tallow'"""
+SELECT c.customer_ref, income, mortgage, bills, postcode, phone_number, {", ".join(columns)}
+FROM {cust} c LEFT JOIN metrics m ON m.customer_ref = c.customer_ref"""
 
 
 CUSTOMER_DETAIL_SQL = "WITH " + staged() + """,

@@ -145,6 +145,9 @@ def daily_refresh(wh: Warehouse, batch: DataFrame, batch_id: str, checks: DataFr
                   stop_after: str | None = None, fail_on_checks: bool = False) -> DataFrame:
     """Append ``batch`` to raw and bring every table up to date; returns customer_detail.
 
+    In a new warehouse the first batch builds every table.  An empty batch
+    changes no model.
+
     ``stop_after`` ends the run after the named step (as an outage would);
     calling again with the same batch and batch id finishes it.
     """
@@ -166,22 +169,26 @@ def daily_refresh(wh: Warehouse, batch: DataFrame, batch_id: str, checks: DataFr
 
     def staging() -> None:
         raw_batch = wh.read_raw(RAW, [batch_id])
-        wh.publish(STAGING, incremental.stg_loans_incremental(read(STAGING), raw_batch),
-                   v[f"{STAGING}+"])
-        wh.publish(QUARANTINE, read(QUARANTINE).unionByName(quarantine_rows(raw_batch)),
+        wh.publish(STAGING, incremental.stg_loans_incremental(read(STAGING), raw_batch)
+                   if v[STAGING] else models.stg_loans(raw_batch), v[f"{STAGING}+"])
+        bad = quarantine_rows(raw_batch)
+        wh.publish(QUARANTINE, read(QUARANTINE).unionByName(bad) if v[QUARANTINE] else bad,
                    v[f"{QUARANTINE}+"])
 
     def fact() -> None:
-        wh.publish(FACT, incremental.fact_quote_incremental(read(FACT), read(STAGING, True)),
-                   v[f"{FACT}+"])
+        staged = read(STAGING, True)
+        wh.publish(FACT, incremental.fact_quote_incremental(read(FACT), staged)
+                   if v[FACT] else models.fact_quote(staged), v[f"{FACT}+"])
 
     def apps() -> None:
-        wh.publish(APPLICATIONS, incremental.dim_applications_incremental(
-            read(APPLICATIONS), read(STAGING, True)), v[f"{APPLICATIONS}+"])
+        staged = read(STAGING, True)
+        wh.publish(APPLICATIONS, incremental.dim_applications_incremental(read(APPLICATIONS), staged)
+                   if v[APPLICATIONS] else models.dim_applications(staged), v[f"{APPLICATIONS}+"])
 
     def customers() -> None:
-        wh.publish(CUSTOMERS, incremental.dim_customer_incremental(
-            read(CUSTOMERS), read(STAGING, True)), v[f"{CUSTOMERS}+"])
+        staged = read(STAGING, True)
+        wh.publish(CUSTOMERS, incremental.dim_customer_incremental(read(CUSTOMERS), staged)
+                   if v[CUSTOMERS] else models.dim_customer(staged), v[f"{CUSTOMERS}+"])
 
     def app_agg() -> None:
         wh.publish(APPLICATION_AGG, models.application_agg(read(APPLICATIONS, True),

@@ -135,7 +135,7 @@ def group_count(spark: SparkSession, folder: str) -> DataFrame:
     pairs = _pairs(spark, folder)
     return (pairs.where(F.col("loan_ref").isNotNull() & (F.col("status") == DISBURSED))
             .groupBy("customer_ref", "loan_type", "brand")
-            .agg(F.count("loan_ref").alias("count_disbursed_loans")))
+            .agg(F.count("loan_ref").alias("disbursed_loans")))
 
 
 def group_count_distinct(spark: SparkSession, folder: str) -> DataFrame:

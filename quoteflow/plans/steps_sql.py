@@ -50,12 +50,13 @@ LEFT_JOIN_ENRICH_SQL = CUSTOMER_DETAIL_SQL
 SCALAR_SUBQUERY_FILTER_SQL = "WITH " + staged() + ",\n" + staged("quote_batch", "b_") + """
 SELECT * FROM b_stg WHERE load_timestamp > (SELECT max(load_timestamp) FROM stg)"""
 
-GROUP_COUNT_SQL = _PAIRS + """SELECT customer_ref, loan_type, brand,
-  count(loan_ref) AS count_disbursed_loans
-FROM pairs WHERE loan_ref IS NOT NULL AND status = 'Disbursed' GROUP BY 1, 2, 3"""
+GROUP_COUNT_SQL = _PAIRS + """SELECT * FROM (
+  SELECT customer_ref, loan_type, brand,
+    count(*) FILTER (loan_ref IS NOT NULL AND status = 'Disbursed') AS disbursed_loans
+  FROM pairs GROUP BY ALL) WHERE disbursed_loans > 0"""
 
-GROUP_COUNT_DISTINCT_SQL = _PAIRS + """SELECT customer_ref, brand,
-  count(DISTINCT application_ref) AS total_applications FROM pairs GROUP BY 1, 2"""
+GROUP_COUNT_DISTINCT_SQL = _PAIRS + """SELECT customer_ref, brand, count(*) AS total_applications
+FROM (SELECT DISTINCT customer_ref, brand, application_ref FROM pairs) GROUP BY ALL"""
 
 GROUP_DISTINCT_SQL = _PAIRS + """SELECT DISTINCT customer_ref, brand, application_ref,
   event_timestamp FROM pairs"""
@@ -85,15 +86,15 @@ QUALIFY row_number() OVER (PARTITION BY application_ref, loan_ref ORDER BY
   mortgage_check DESC NULLS LAST, bills_check_id DESC NULLS LAST,
   bills_check DESC NULLS LAST, status DESC NULLS LAST) = 1"""
 
-FIRST_APPLICATION_SQL = _PAIRS + """SELECT customer_ref, brand,
-  application_ref AS first_application_ref FROM pairs
-QUALIFY row_number() OVER (PARTITION BY customer_ref, brand
-  ORDER BY event_timestamp ASC NULLS LAST, quote_ref ASC, application_ref ASC) = 1"""
+_EARLIEST = "ORDER BY event_timestamp NULLS LAST, quote_ref"
 
-FIRST_LOAN_SQL = _PAIRS + """SELECT customer_ref, brand, loan_ref AS first_loan_ref FROM pairs
-WHERE loan_ref IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY customer_ref, brand
-  ORDER BY event_timestamp ASC NULLS LAST, quote_ref ASC, loan_ref ASC) = 1"""
+FIRST_APPLICATION_SQL = _PAIRS + f"""SELECT customer_ref, brand,
+  first(application_ref {_EARLIEST}, application_ref) AS first_application_ref
+FROM pairs GROUP BY ALL"""
+
+FIRST_LOAN_SQL = _PAIRS + f"""SELECT customer_ref, brand,
+  first(loan_ref {_EARLIEST}, loan_ref) AS first_loan_ref
+FROM pairs WHERE loan_ref IS NOT NULL GROUP BY ALL"""
 
 FIRST_VALUE_IN_SERIES_SQL = "WITH r AS (" + APPLICATION_AGG_SQL + """)
 SELECT quote_ref, application_ref, first_loan_ref_in_series FROM r"""

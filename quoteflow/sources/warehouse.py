@@ -6,8 +6,9 @@ Layout under a warehouse root::
     <root>/<schema>/<table>/version=000007/part-*.parquet       model tables
 
 **Raw tables** are append-only.  Each load writes its own ``load_batch``
-folder, and a load whose folder is already committed is not written again,
-so a restarted run can never double a load's rows.  A raw table's schema is
+folder.  Plain appends get a new folder every time; a run that may be
+restarted names its load, and a named load that is already committed is not
+written again.  A raw table's schema is
 the union of its loads' schemas, in the order columns first appeared.
 
 **Model tables** are replaced as a whole.  Each new state is written to a
@@ -24,6 +25,7 @@ Both layouts assume one writer per table at a time.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,17 +99,11 @@ class Warehouse:
 
         A load whose folder is already committed is left as it is, so loading
         the same batch again never doubles its rows; an uncommitted folder
-        (an interrupted attempt at this load) is written over.  A batch that
-        arrives in fewer partitions than the cluster has cores (one small
-        file) is spread out first, so that every later read of the raw table
-        - and the per-row typing that follows it - runs in parallel.
+        (an interrupted attempt at this load) is written over.
         """
         target = f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"
         if self._exists(f"{target}/_SUCCESS"):
             return
-        cores = self.spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < cores:
-            batch = batch.repartition(cores)
         batch.write.mode("overwrite").parquet(target)
 
     def read_raw(self, table: str, batches: Sequence[str] | None = None) -> DataFrame:
@@ -177,6 +173,11 @@ def batch_id_for(load_time) -> str:
     return load_time.strftime("%Y%m%dT%H%M%S%fZ")
 
 
+def new_load_id(label: str) -> str:
+    """An id that no other load has, beginning with a readable label."""
+    return f"{label}-{uuid.uuid4().hex[:12]}"
+
+
 def stamp(df: DataFrame, load_time) -> DataFrame:
     """Add one load time to every row of a batch."""
     return df.withColumn("load_timestamp", F.lit(load_time).cast("timestamp"))

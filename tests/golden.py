@@ -1,8 +1,7 @@
-"""A small invented quote file with the shape of a real single-customer sample.
+"""A small quote file of two customers, written for the tests.
 
-Forty rows for one customer: 29 quotes (13 of them application rows), seven
-all-empty rows and four rows that keep only a bills check id.  Every value
-is made up for the tests.
+Anna (C00000000071) borrows from Tallow and tops up; Ben (C00000000072) is
+refused once, cancels one loan and takes another.  Every value is made up.
 """
 
 from __future__ import annotations
@@ -11,76 +10,51 @@ from datetime import datetime, timezone
 
 from quoteflow.schema import RAW_TEXT_COLUMNS
 
-LOAD_1 = datetime(2023, 1, 2, 6, 0, tzinfo=timezone.utc)
-LOAD_2 = datetime(2023, 1, 3, 6, 0, tzinfo=timezone.utc)
+LOAD_1 = datetime(2020, 10, 1, 5, 30, tzinfo=timezone.utc)
+LOAD_2 = datetime(2020, 10, 2, 5, 30, tzinfo=timezone.utc)
 
-# quote, application, loan, previous loan, brand, loan type, status, time
-APPLICATION_ROWS = [
-    (3, "AX2BB", None, None, "Tallow", "New", "Fail", "1/12/2012 12:00"),
-    (4, "AX2BB", None, None, "Tallow", "New", "Pass", "01/12/2012 12:00"),
-    (5, "AX2BB", "L8744", None, "Tallow", "New", "Disbursed", "01/12/2012 15:00"),
-    (14, "AD488", None, None, "Fernway", "Repeat", "Refer", "11/12/2017 13:00"),
-    (15, "AD488", None, None, "Fernway", "Repeat", "Pass", "13/12/2017 15:00"),
-    (16, "AD488", "L8955", None, "Fernway", "Repeat", "Disbursed", "14/12/2017 08:00"),
-    (18, "ADF878", None, "L8955", "Fernway", "TopUp", "Pass", "03/06/2018 10:00"),
-    (19, "ADF878", "L9011", "L8955", "Fernway", "TopUp", "Disbursed", "05/06/2018 09:00"),
-    (21, "ADF878", None, "L9011", "Fernway", "TopUp", "Fail", "03/11/2018 10:00"),
-    (24, "AS784RR", None, None, "Tallow", "Repeat", "Pass", "08/03/2022 15:00"),
-    (25, "AS784RR", "L95411", None, "Tallow", "Repeat", "Cancelled", "10/03/2022 16:00"),
-    (28, "AT1458Q", None, None, "Tallow", "Repeat", "Pass", "08/03/2022 15:00"),
-    (29, "AT1458Q", "L978144", None, "Tallow", "Repeat", "Disbursed", "10/03/2022 16:00"),
-]
-
-# times of the quotes without an application
-OTHER_TIMES = {
-    1: "15/11/2012 09:30", 2: "20/11/2012 10:30", 6: "3/2/2013 11:00", 7: "4/5/2014 12:00",
-    8: "5/6/2015 13:00", 9: "6/7/2016 14:00", 10: "7/8/2016 15:00", 11: "8/9/2017 16:00",
-    12: "9/10/2017 17:00", 13: "10/11/2017 18:00", 17: "10/1/2018 09:00",
-    20: "15/8/2018 10:00", 22: "1/2/2019 11:00", 23: "1/6/2020 12:00",
-    26: "01/03/2022 09:00", 27: "02/03/2022 09:30",
-}
-
-JUNK_LINES = (7, 10, 13, 16, 22, 26, 27)
-CHECK_ID_ONLY_LINES = (30, 31, 36, 37)
+ANNA, BEN = "C00000000071", "C00000000072"
 
-
-def _quote_row(n: int, line: int):
-    app = {r[0]: r for r in APPLICATION_ROWS}.get(n)
-    if app:
-        _, ref, loan, prev, brand, ltype, status, when = app
-        checks = [str(3 * n), "TRUE", str(3 * n + 1), "TRUE", str(3 * n + 2), "FALSE"]
-    else:
-        ref, loan, prev, status = "Null", "Null", "Null", "Null"
-        brand, ltype = ("Fernway", "Repeat") if n > 12 else ("Tallow", "New")
-        when = OTHER_TIMES[n]
-        checks = ["Null"] * 6
-    recent = n >= 20
-    return {
-        "quote_ref": f"QT{n:05d}", "customer_ref": "C00000000001",
-        "application_ref": ref, "loan_ref": loan or "Null", "loan_type": ltype,
-        "previous_loan_ref": prev or "Null",
-        "income": "15000" if recent else "12000", "mortgage": "200000" if recent else "180000",
-        "bills": "500" if recent else "450", "postcode": "AB1 2CD", "phone_number": "07123456789",
-        "brand": brand, "loan_value": str(1000 + 100 * n), "loan_term": "24",
-        "income_check_id": checks[0], "income_check": checks[1],
-        "mortgage_check_id": checks[2], "mortgage_check": checks[3],
-        "bills_check_id": checks[4], "bills_check": checks[5],
-        "status": status, "quote_time": when, "_line": line,
-    }
+# customer, brand, loan type, status, application, loan, previous loan, income, time;
+# None is an empty row, and a number is a row that keeps only this bills check id
+LINES = [
+    (ANNA, "Tallow", "New", "Null", "Null", "Null", "Null", 21000, "5/2/2020 9:15"),
+    (ANNA, "Tallow", "New", "Refer", "AP71A", "Null", "Null", 21000, "06/02/2020 10:00"),
+    (ANNA, "Tallow", "New", "Pass", "AP71A", "Null", "Null", 21000, "07/02/2020 09:00"),
+    (ANNA, "Tallow", "New", "Disbursed", "AP71A", "LN710", "Null", 21000, "09/02/2020 16:30"),
+    (BEN, "Fernway", "New", "Null", "Null", "Null", "Null", 30000, "01/03/2020 08:00"),
+    (BEN, "Fernway", "New", "Fail", "AP72A", "Null", "Null", 30000, "02/03/2020 08:30"),
+    None,
+    None,
+    (ANNA, "Tallow", "TopUp", "Pass", "AP71B", "Null", "LN710", 23500, "14/07/2020 11:00"),
+    (ANNA, "Tallow", "TopUp", "Disbursed", "AP71B", "LN711", "LN710", 23500, "20/07/2020 12:45"),
+    (BEN, "Tallow", "Repeat", "Cancelled", "AP72B", "LN720", "Null", 30000, "18/08/2020 17:20"),
+    (BEN, "Fernway", "New", "Disbursed", "AP72C", "LN721", "Null", 31000, "03/09/2020 13:05"),
+    5501,
+]
+QUOTES = sum(isinstance(line, tuple) for line in LINES)
 
 
 def sample_rows() -> list[dict]:
-    """The forty raw rows in file order, each with its line number in ``_line``."""
-    rows, n = [], 0
-    for line in range(2, 42):
-        if line in JUNK_LINES:
-            rows.append({c: None for c in RAW_TEXT_COLUMNS} | {"_line": line})
-        elif line in CHECK_ID_ONLY_LINES:
-            rows.append({c: None for c in RAW_TEXT_COLUMNS}
-                        | {"bills_check_id": str(9000 + line), "_line": line})
-        else:
-            n += 1
-            rows.append(_quote_row(n, line))
+    """The raw rows in file order; quotes are numbered QT00001, QT00002 and so on."""
+    rows, number = [], 0
+    for line in LINES:
+        row = dict.fromkeys(RAW_TEXT_COLUMNS)
+        if isinstance(line, int):
+            row["bills_check_id"] = str(line)
+        elif line:
+            number += 1
+            customer, brand, kind, status, application, loan, previous, income, when = line
+            checked = application != "Null"
+            row |= {
+                "quote_ref": f"QT{number:05d}", "customer_ref": customer, "brand": brand, "loan_type": kind,
+                "status": status, "application_ref": application, "loan_ref": loan,
+                "previous_loan_ref": previous, "income": str(income), "mortgage": "95000", "bills": "640",
+                "postcode": "ZX9 8YW", "phone_number": "07000111222", "loan_value": "2500", "loan_term": "36",
+                "quote_time": when,
+            } | {f"{c}_check_id": str(number) if checked else "Null" for c in ("income", "mortgage", "bills")} \
+              | {f"{c}_check": "TRUE" if checked else "Null" for c in ("income", "mortgage", "bills")}
+        rows.append(row)
     return rows
 
 

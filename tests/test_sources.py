@@ -3,6 +3,7 @@ versioned replacement and configured multi-feed loads."""
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
 from datetime import datetime, timezone
@@ -56,6 +57,41 @@ def test_reordered_headers_are_rejected(spark, folder):
         csv_feed.read_quote_csv(spark, path)
 
 
+def test_quotes_commas_and_backslashes_are_kept(spark, folder):
+    values = ['a "b" c', 'x, "y", z', "back\\slash\\", '"', " padded "]
+    rows = [_row(i) for i in range(len(values))]
+    for row, value in zip(rows, values):
+        row[9] = value
+    path = os.path.join(folder, "q.csv")
+    with open(path, "w", newline="") as out:
+        csv.writer(out).writerows([CSV_HEADERS, *rows])
+    assert [r["postcode"] for r in csv_feed.read_quote_csv(spark, path).collect()] == values
+    rows[0][9] = "two\r\nlines"
+    with open(path, "w", newline="") as out:
+        csv.writer(out).writerows([CSV_HEADERS, *rows])
+    read = csv_feed.read_quote_csv(spark, path, line_breaks=True).collect()
+    assert len(read) == len(rows) and read[0]["postcode"].split() == ["two", "lines"]
+
+
+def test_one_file_of_a_folder_with_swapped_headers_is_rejected(spark, folder):
+    swapped = [CSV_HEADERS[1], CSV_HEADERS[0], *CSV_HEADERS[2:]]
+    _write_csv(os.path.join(folder, "a.csv"), CSV_HEADERS, [_row(1)])
+    _write_csv(os.path.join(folder, "b.csv"), swapped, [_row(2)])
+    with pytest.raises(Exception, match="(?i)header|match"):
+        csv_feed.read_quote_csv(spark, folder).collect()
+
+
+def test_two_feeds_into_one_table_keep_all_rows(spark, folder):
+    for name, n in (("a", 2), ("b", 3)):
+        _write_csv(os.path.join(folder, f"{name}.csv"), CSV_HEADERS, [_row(i) for i in range(n)])
+    config = spark.createDataFrame([(f, "/wh", "raw", f"/{f}.csv", "quotes", True) for f in "ab"],
+                                   "feed_name string, database_path string, schema_name string, file_path string, "
+                                   "table_name string, enabled boolean")
+    report = feeds.multi_feed_load(spark, config, root=folder, load_time=T0).collect()
+    assert [r["rows_loaded"] for r in report] == [2, 3]
+    assert Warehouse(spark, folder + "/wh").read_raw("raw.quotes").count() == 5
+
+
 def test_missing_file_fails(spark, folder):
     with pytest.raises(FileNotFoundError):
         csv_feed.read_quote_csv(spark, os.path.join(folder, "nope.csv"))
@@ -64,16 +100,16 @@ def test_missing_file_fails(spark, folder):
 def test_create_then_append_and_checks(spark, folder):
     wh = Warehouse(spark, folder)
     batch = raw_frame(spark, sample_rows(), LOAD_1)
-    assert csv_feed.create_raw(wh, "raw.quotes", batch, "one").count() == 40
+    assert csv_feed.create_raw(wh, "raw.quotes", batch, "one").count() == 13
     with pytest.raises(TableExistsError):
         csv_feed.create_raw(wh, "raw.quotes", batch, "again")
     reordered = batch.select(*reversed(batch.columns))
     with pytest.raises(SchemaMismatchError):
         csv_feed.append_raw(wh, "raw.quotes", reordered, "two")
     second = raw_frame(spark, sample_rows(), LOAD_2)
-    assert csv_feed.append_raw(wh, "raw.quotes", second, "two").count() == 80
-    # the same load written again replaces itself
-    assert csv_feed.append_raw(wh, "raw.quotes", second, "two").count() == 80
+    assert csv_feed.append_raw(wh, "raw.quotes", second, "two").count() == 26
+    # the same batch appended again adds its rows again
+    assert csv_feed.append_raw(wh, "raw.quotes", second, "two").count() == 39
     assert wh.read_raw("raw.quotes").columns == list(RAW_COLUMNS)
 
 
