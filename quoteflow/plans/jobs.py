@@ -118,15 +118,14 @@ def current_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return models.current_quotes(_staging(spark, folder))
 
 
-AS_OF = datetime(2024, 6, 30, 23, 59, 59)
+AS_OF = datetime(2024, 6, 30, 23, 59, 59, tzinfo=timezone.utc)
 
 
 def customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension as it stood at the end of 2024-06-30 (UTC), by load time."""
     _session(spark)
-    staging = _staging(spark, folder).where(
-        F.col("load_timestamp") <= F.lit(AS_OF).cast("timestamp_ntz"))
-    return models.dim_customer(staging)
+    loaded = source(spark, folder, "quote_feed").where(F.col("load_timestamp") <= F.lit(AS_OF))
+    return models.dim_customer(models.stg_loans(loaded))
 
 
 # -- incremental -------------------------------------------------------------
@@ -234,12 +233,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All declared key checks on the six models built over the feed history."""
     _session(spark)
     wh = _warehouse(spark, "quality_report")
-    staging = wh.publish(rf.STAGING, models.stg_loans(source(spark, folder, "quote_feed")))
-    report = quality.quality_report(models.all_models(staging),
-                                    source(spark, folder, "quality_checks"))
-    out = wh.publish(rf.CHECK_REPORT, report)
-    quality.enforce(out, fail=False)
-    return out
+    rf.full_build(wh, source(spark, folder, "quote_feed"))
+    return rf.run_checks(wh, source(spark, folder, "quality_checks"))
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,6 +298,20 @@ def reused_application_refs(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reused_application_refs(_current(spark, folder))
 
 
+def loan_book_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly loan book per brand: loans opened, matured and live, and the amount lent on live loans."""
+    _session(spark)
+    return reports.loan_book_by_month(models.current_quotes(
+        _stored_staging(spark, folder, "loan_book_by_month")))
+
+
+def customer_churn_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand and month: borrowers so far, and those who have stayed away for over a year."""
+    _session(spark)
+    return reports.customer_churn_by_brand(models.current_quotes(
+        _stored_staging(spark, folder, "customer_churn_by_brand")))
+
+
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer lifetime figures."""
     _session(spark)
@@ -407,8 +416,8 @@ def partition_raw_by_load_date(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table rewritten partitioned by load date, read back."""
     _session(spark)
     target = runtime.new_workspace(spark, "partition_raw_by_load_date") + "/raw/quote_feed"
-    loads.with_load_date(source(spark, folder, "quote_feed")).write.partitionBy(
-        "load_date").parquet(target)
+    dated = loads.with_load_date(source(spark, folder, "quote_feed"))
+    dated.hint("rebalance", "load_date").write.partitionBy("load_date").parquet(target)
     back = spark.read.parquet(target)
     return back.withColumn("load_date", F.col("load_date").cast("date"))
 

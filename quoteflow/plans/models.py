@@ -80,22 +80,25 @@ def _for_brand(brand: str, column: str):
     return F.max(F.when(F.col("brand") == brand, F.col(column)))
 
 
-def customer_detail(customers: DataFrame, applications: DataFrame, quotes: DataFrame,
-                    brands: Sequence[str] = REPORT_BRANDS) -> DataFrame:
-    """One row per customer: profile plus, per reported brand, disbursed loans by type,
-    first application, first loan and number of applications.
+def brand_metrics(applications: DataFrame, quotes: DataFrame,
+                  brands: Sequence[str] = REPORT_BRANDS) -> DataFrame:
+    """Per customer with applications: disbursed loans by type, first application, first loan
+    and number of applications of each brand.
 
     Application rows are paired with quote rows once, on quote_ref, and
     aggregated per (customer, brand); the brands are then spread into
-    columns.  A count that finds nothing is NULL, never 0.
+    columns.  Repeated quote rows are counted before the join, so a quote
+    stored many times doesn't multiply its pairs.  A count that finds nothing
+    is NULL, never 0.
     """
-    q = quotes.select("quote_ref", "customer_ref", "brand", "loan_type")
+    q = (quotes.repartition("quote_ref").groupBy("quote_ref", "customer_ref", "brand", "loan_type")
+         .agg(F.count(F.lit(1)).alias("copies")))
     pairs = (applications.select("quote_ref", "application_ref", "loan_ref", "status",
                                  "event_timestamp")
-             .join(q.where(F.col("brand").isin(*brands)), "quote_ref"))
+             .join(q, "quote_ref"))
     disbursed = (F.col("status") == DISBURSED) & F.col("loan_ref").isNotNull()
     per_brand = pairs.groupBy("customer_ref", "brand").agg(
-        *[F.nullif(F.count_if(disbursed & (F.col("loan_type") == t)), F.lit(0)).alias(stem)
+        *[F.sum(F.when(disbursed & (F.col("loan_type") == t), F.col("copies"))).alias(stem)
           for t, stem in REPORT_LOAN_TYPES],
         earliest_value("application_ref", EARLIEST, "first_application_ref"),
         earliest_present_value("loan_ref", EARLIEST, "first_loan_ref"),
@@ -110,7 +113,13 @@ def customer_detail(customers: DataFrame, applications: DataFrame, quotes: DataF
                     _for_brand(b, "first_loan_ref").alias(f"{p}_first_loan_ref")]
     metrics += [_for_brand(b, "total_applications").alias(f"{b.lower()}_total_applications")
                 for b in brands]
-    wide = per_brand.groupBy("customer_ref").agg(*metrics)
+    return per_brand.groupBy("customer_ref").agg(*metrics)
+
+
+def customer_detail(customers: DataFrame, applications: DataFrame, quotes: DataFrame,
+                    brands: Sequence[str] = REPORT_BRANDS) -> DataFrame:
+    """One row per customer: its profile and, where it has any, the metrics of the reported brands."""
+    wide = brand_metrics(applications, quotes.where(F.col("brand").isin(*brands)), brands)
     profile = customers.select("customer_ref", "income", "mortgage", "bills", "postcode",
                                "phone_number")
     return profile.join(wide, "customer_ref", "left").select(

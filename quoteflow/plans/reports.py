@@ -9,9 +9,10 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.operators.incremental import high_water_mark
 from quoteflow.operators.ranking import earliest_present_value
 from quoteflow.schema import CANCELLED, DISBURSED
 
@@ -301,3 +302,83 @@ def application_stage_times(current: DataFrame) -> DataFrame:
     out = counts.join(median, cond)
     return out.select(*[counts[k] for k in keys], "timed_steps",
                       F.col("median_minutes").cast("bigint"), F.col("max_minutes").cast("bigint"))
+
+
+def _over_months(changes: DataFrame, last: Column, flows: list[str]) -> DataFrame:
+    """Sums of the ``flows`` per brand in every month from the brand's first change to that of ``last``.
+
+    ``changes`` has ``month`` (a month's first day), ``brand`` and the flows;
+    changes after the last month are left out.
+    """
+    sums = changes.groupBy(F.col("month").alias("_month"), F.col("brand").alias("_brand")).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in flows])
+    months = (sums.groupBy(F.col("_brand").alias("brand")).agg(F.min("_month").alias("first"))
+              .withColumn("last", F.trunc(F.to_date(last), "month"))
+              .select("brand", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    return months.join(sums, (F.col("month") == F.col("_month")) & F.col("brand").eqNullSafe(F.col("_brand")),
+                       "left").select("month", "brand", *[F.coalesce(c, F.lit(0)).alias(c) for c in flows])
+
+
+def _so_far(flow: Column) -> Column:
+    """The flow's running total over a brand's months; one row a month, so the calendar bounds the window."""
+    return F.sum(flow).over(Window.partitionBy("brand").orderBy("month").rowsBetween(Window.unboundedPreceding, 0))
+
+
+#: No loan term reaches further than this many months.
+LONGEST_TERM = 12_000
+
+
+def loan_book_by_month(current: DataFrame) -> DataFrame:
+    """Per brand and month: loans opened and matured, loans live at its end, and their amount.
+
+    A loan that was disbursed and not cancelled is live from the month of its
+    disbursal for ``loan_term`` months and matures in the next one.  Every
+    month up to the newest quote is listed.
+    """
+    loans = disbursed_loan_register(current).where(
+        F.col("disbursed_at").isNotNull() & ~F.col("cancelled") & (F.col("loan_term") >= 1))
+    start = F.trunc(F.to_date("disbursed_at"), "month")
+    end = F.add_months(start, F.least("loan_term", F.lit(LONGEST_TERM)))
+    value = F.coalesce(F.col("loan_value").cast("bigint"), F.lit(0))
+    changes = loans.select("brand", F.explode(F.array(
+        F.struct(start.alias("month"), F.lit(1).alias("opened"), F.lit(0).alias("matured"), value.alias("lent")),
+        F.struct(end.alias("month"), F.lit(0).alias("opened"), F.lit(1).alias("matured"), (-value).alias("lent"))
+    )).alias("c")).select("brand", "c.*")
+    book = _over_months(changes, high_water_mark(current, "event_timestamp"), ["opened", "matured", "lent"])
+    return book.select("month", "brand", "opened", "matured",
+                       _so_far(F.col("opened") - F.col("matured")).alias("live_loans"),
+                       _so_far(F.col("lent")).alias("live_value"))
+
+
+def customer_churn_by_brand(current: DataFrame, horizon: int = 12) -> DataFrame:
+    """Per brand and month: customers with a disbursed loan so far, and how many of them have left.
+
+    A customer has left a brand once the last thing heard was a disbursal and
+    ``horizon`` months have passed since; any later quote of that brand brings
+    the customer back from its month on.  Each customer's rows are first
+    reduced to one row a month, which is all that the window over a
+    customer's months reads.
+    """
+    rows = current.where(F.col("customer_ref").isNotNull() & F.col("brand").isNotNull()
+                         & F.col("event_timestamp").isNotNull())
+    lent = F.coalesce(_disbursed() & F.col("loan_ref").isNotNull(), F.lit(False))
+    monthly = rows.groupBy("customer_ref", "brand", F.trunc(F.to_date("event_timestamp"), "month").alias("month")) \
+        .agg(F.max(lent).alias("lent"), F.max(F.struct("event_timestamp", lent.alias("lent")))["lent"].alias("ends_lent"))
+    months = Window.partitionBy("customer_ref", "brand")
+    gone = F.add_months("month", horizon)
+    back = F.col("back")
+    leaves = F.col("ends_lent") & (back.isNull() | (back > gone))
+
+    def change(when: Column, month: Column, borrowers: int, churned: int) -> Column:
+        return F.when(when, F.struct(month.alias("month"), F.lit(borrowers).alias("borrowers"),
+                                     F.lit(churned).alias("churned")))
+
+    changes = monthly.withColumn("back", F.lead("month").over(months.orderBy("month"))) \
+        .withColumn("first", F.min(F.when(F.col("lent"), F.col("month"))).over(months)) \
+        .select("brand", F.explode(F.array_compact(F.array(
+            change(F.col("month") == F.col("first"), F.col("month"), 1, 0),
+            change(leaves, gone, 0, 1),
+            change(leaves & back.isNotNull(), back, 0, -1)))).alias("c")).select("brand", "c.*")
+    flows = _over_months(changes, high_water_mark(rows, "event_timestamp"), ["borrowers", "churned"])
+    return flows.select("month", "brand", _so_far(F.col("borrowers")).alias("borrowers"),
+                        _so_far(F.col("churned")).alias("churned_customers"))

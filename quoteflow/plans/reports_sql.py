@@ -239,3 +239,39 @@ SELECT brand, from_status, to_status, count(*) AS timed_steps,
   CAST(max(CASE WHEN k = CAST(ceil(n / 2.0) AS BIGINT) THEN minutes END) AS BIGINT) AS median_minutes,
   CAST(max(minutes) AS BIGINT) AS max_minutes
 FROM ranked GROUP BY 1, 2, 3"""
+
+LOAN_BOOK_BY_MONTH_SQL = _V + ", register AS (" + DISBURSED_LOAN_REGISTER_SQL + """),
+loans AS (
+  SELECT brand, loan_value, CAST(date_trunc('month', disbursed_at) AS TIMESTAMP) AS opens,
+    CAST(date_trunc('month', disbursed_at) AS TIMESTAMP) + to_months(CAST(loan_term AS INTEGER)) AS matures
+  FROM register WHERE disbursed_at IS NOT NULL AND NOT cancelled AND loan_term >= 1
+),
+months AS (
+  SELECT brand, unnest(generate_series(min(opens), (SELECT max(event_timestamp) FROM v), INTERVAL 1 MONTH)) AS m
+  FROM loans GROUP BY brand
+)
+SELECT CAST(m AS DATE) AS month, months.brand, count(*) FILTER (WHERE m = opens) AS opened,
+  count(*) FILTER (WHERE m = matures) AS matured,
+  count(*) FILTER (WHERE m >= opens AND m < matures) AS live_loans,
+  CAST(coalesce(sum(loan_value) FILTER (WHERE m >= opens AND m < matures), 0) AS BIGINT) AS live_value
+FROM months JOIN loans ON loans.brand IS NOT DISTINCT FROM months.brand
+GROUP BY m, months.brand"""
+
+CUSTOMER_CHURN_BY_BRAND_SQL = _V + """,
+r AS (
+  SELECT customer_ref, brand, event_timestamp AS t, status = 'Disbursed' AND loan_ref IS NOT NULL AS lent
+  FROM v WHERE customer_ref IS NOT NULL AND brand IS NOT NULL AND event_timestamp IS NOT NULL
+),
+months AS (
+  SELECT brand, unnest(generate_series(CAST(date_trunc('month', min(t)) AS TIMESTAMP),
+    (SELECT max(t) FROM r), INTERVAL 1 MONTH)) AS m
+  FROM r WHERE lent GROUP BY brand
+),
+state AS (
+  SELECT m, months.brand, customer_ref, max(t) AS heard, max(t) FILTER (WHERE lent) AS borrowed
+  FROM months JOIN r ON r.brand = months.brand AND t < m + INTERVAL 1 MONTH
+  GROUP BY m, months.brand, customer_ref
+)
+SELECT CAST(m AS DATE) AS month, brand, count(borrowed) AS borrowers,
+  count(*) FILTER (WHERE heard = borrowed AND borrowed < m - INTERVAL 11 MONTH) AS churned_customers
+FROM state GROUP BY m, brand"""

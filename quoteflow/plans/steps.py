@@ -170,11 +170,9 @@ def coalesce_default(spark: SparkSession, folder: str) -> DataFrame:
 def pivot_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer with applications, the twelve brand-by-type metric columns."""
     _session(spark)
-    detail = left_join_enrich(spark, folder)
-    metrics = [c for c in detail.columns if c.startswith(("fernway_", "tallow_"))]
-    pairs_customers = _pairs(spark, folder).select("customer_ref").distinct()
-    return detail.join(pairs_customers, "customer_ref", "left_semi").select(
-        "customer_ref", *metrics)
+    staging = _staging(spark, folder)
+    return models.brand_metrics(models.dim_applications(staging), models.fact_quote(staging)).where(
+        F.col("customer_ref").isNotNull())
 
 
 # -- top-1 per group --------------------------------------------------------------

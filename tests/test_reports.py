@@ -20,6 +20,8 @@ CASES = [
     (jobs.multi_disbursed_loans, reports_sql.MULTI_DISBURSED_LOANS_SQL),
     (jobs.status_transitions, reports_sql.STATUS_TRANSITIONS_SQL),
     (jobs.customer_attribute_history, reports_sql.CUSTOMER_ATTRIBUTE_HISTORY_SQL),
+    (jobs.loan_book_by_month, reports_sql.LOAN_BOOK_BY_MONTH_SQL),
+    (jobs.customer_churn_by_brand, reports_sql.CUSTOMER_CHURN_BY_BRAND_SQL),
     (jobs.application_stage_times, reports_sql.APPLICATION_STAGE_TIMES_SQL),
 ]
 
