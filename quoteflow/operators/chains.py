@@ -14,8 +14,8 @@ shared checkpoint folder after every round, which cuts the lineage and
 lets a lost executor recompute one round instead of the whole chain.
 
 Nodes still unresolved after enough rounds to cover any simple path lie
-on, or lead into, a cycle.  These are walked one step per round with the
-visited nodes carried along, which is exact for any cycle length.
+on, or lead into, a cycle.  Doubling also finds each cycle's length and the
+node where a walk enters it, so these too take a logarithmic number of joins.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def _initial(edges: DataFrame) -> DataFrame:
     return e.select(
         "node",
         F.when(inside & (nxt != F.col("node")), nxt).alias("jump"),
-        F.when(nxt.isNull() | (nxt == F.col("node")), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
+        F.when(nxt.isNull() | (nxt == F.col("node")), F.lit(0)).otherwise(F.lit(1))
+        .cast("bigint").alias("dist"),
         (nxt.isNull() | ~inside | (nxt == F.col("node"))).alias("done"),
         F.when(nxt.isNull() | (nxt == F.col("node")), F.col("node"))
         .when(~inside, nxt).alias("origin"),
@@ -65,23 +66,44 @@ def _double(state: DataFrame) -> DataFrame:
     return state.where(F.col("done")).unionByName(moved)
 
 
-def _walk_cycles(edges: DataFrame, stuck: DataFrame, max_steps: int) -> DataFrame:
-    """Exact step-by-step walk for nodes that lead into a cycle."""
-    walk = stuck.select("node", F.col("node").alias("cur"), F.lit(0).alias("dist"),
-                        F.array("node").alias("seen"))
-    nxt = edges.select(F.col("node").alias("_cur"), F.col("next").alias("_next"))
-    finished = None
-    for _ in range(max_steps + 1):
-        step = walk.join(nxt, walk["cur"] == nxt["_cur"])
-        back = F.array_contains("seen", F.col("_next"))
-        ended = step.where(back).select("node", F.col("cur").alias("origin"), "dist")
-        finished = ended if finished is None else finished.unionByName(ended)
-        walk = step.where(~back).select(
-            "node", F.col("_next").alias("cur"), (F.col("dist") + 1).alias("dist"),
-            F.array_append("seen", F.col("_next")).alias("seen")).checkpoint()
-        if walk.isEmpty():
+def _doubled(state: DataFrame, rounds: int) -> DataFrame:
+    """Double until every node is resolved, for ``rounds`` rounds at most."""
+    for _ in range(rounds):
+        if state.where(~F.col("done")).isEmpty():
             break
-    return finished.select("node", "origin", "dist", F.lit(False).alias("known"))
+        state = _double(state).checkpoint()
+    return state
+
+
+def _round_cycles(edges: DataFrame, stuck: DataFrame, rounds: int) -> DataFrame:
+    """Origins of nodes that lead into a cycle.
+
+    ``stuck`` nodes have jumped further than there are nodes, so what they
+    jump to are exactly the nodes on cycles.  Doubling gives each of these
+    its cycle's least node, and so the cycle's length.  The other nodes are
+    then resolved as chains that end where they enter a cycle; the walk goes
+    once round and stops before the entry.
+    """
+    ring = edges.join(stuck.select(F.col("jump").alias("node")).distinct(), "node").checkpoint()
+    least = ring.select("node", F.col("next").alias("jump"), F.least("node", "next").alias("least"))
+    for _ in range(rounds):
+        ahead = least.select(F.col("node").alias("jump"), F.col("jump").alias("further"),
+                             F.col("least").alias("ahead"))
+        least = least.join(ahead, "jump").select(
+            "node", F.col("further").alias("jump"), F.least("least", "ahead").alias("least")).checkpoint()
+    lengths = least.groupBy("least").agg(F.count(F.lit(1)).alias("length"))
+    entries = (ring.select(F.col("next").alias("entry"), F.col("node").alias("before"))
+               .join(least.select(F.col("node").alias("entry"), "least"), "entry")
+               .join(lengths, "least").select("entry", "before", "length"))
+    on_ring = F.col("_ring").isNotNull()
+    tails = (stuck.select("node").join(edges, "node")
+             .join(ring.select(F.col("node").alias("_ring")), F.col("node") == F.col("_ring"), "left")
+             .select("node", F.when(~on_ring, F.col("next")).alias("jump"),
+                     F.when(on_ring, 0).otherwise(1).cast("bigint").alias("dist"), on_ring.alias("done"),
+                     F.when(on_ring, F.col("node")).alias("origin"), F.lit(False).alias("known")))
+    entered = _doubled(tails.checkpoint(), rounds).withColumnRenamed("origin", "entry")
+    return entered.join(entries, "entry").select(
+        "node", F.col("before").alias("origin"), (F.col("dist") + F.col("length") - 1).alias("dist"), "known")
 
 
 def chain_origins(edges: DataFrame) -> DataFrame:
@@ -94,15 +116,11 @@ def chain_origins(edges: DataFrame) -> DataFrame:
     edges = edges.select("node", "next").checkpoint()
     n = edges.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
-    state = _initial(edges).checkpoint()
-    for _ in range(rounds):
-        if state.where(~F.col("done")).isEmpty():
-            break
-        state = _double(state).checkpoint()
+    state = _doubled(_initial(edges).checkpoint(), rounds)
     resolved = state.where(F.col("done")).select(
         "node", "origin", F.col("dist"), "known")
-    stuck = state.where(~F.col("done")).select("node")
+    stuck = state.where(~F.col("done"))
     if not stuck.isEmpty():
-        resolved = resolved.unionByName(_walk_cycles(edges, stuck, n))
+        resolved = resolved.unionByName(_round_cycles(edges, stuck, rounds))
     return resolved.select("node", "origin", F.col("dist").cast("int").alias("depth"),
                            F.col("known"))

@@ -43,6 +43,15 @@ def test_chain_origins_match_a_direct_walk(spark):
     assert got == walk(edges)
 
 
+def test_a_cycle_with_a_long_tail(spark):
+    n = 60
+    ring = [(i, (i + 1) % n) for i in range(n)] + [(n + i, n + i - 1 if i else 17) for i in range(5)]
+    got = {r["node"]: (r["origin"], r["depth"], r["known"])
+           for r in chain_origins(spark.createDataFrame(ring, "node long, next long")).collect()}
+    assert got == {i: ((i - 1) % n, n - 1, False) for i in range(n)} | {
+        n + i: (16, n + i, False) for i in range(5)}
+
+
 def test_loan_chain_origin_matches_expected_sql(spark, small, odd):
     for folder in (small, odd):
         assert_matches_sql(jobs.loan_chain_origin(spark, folder),
