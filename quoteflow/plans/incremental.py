@@ -26,10 +26,14 @@ from quoteflow.schema import DIM_APPLICATIONS_COLUMNS, FACT_QUOTE_COLUMNS
 EPOCH_FLOOR = "1900-01-01 00:00:00"
 
 
+def newer_events(stored: DataFrame, typed: DataFrame) -> DataFrame:
+    """Typed rows strictly past the stored event-time mark."""
+    return admit_after(typed, "event_timestamp", high_water_mark(stored, "event_timestamp"))
+
+
 def stg_loans_delta(stored: DataFrame, raw_batch: DataFrame) -> DataFrame:
     """Batch rows admitted to staging: cleaned, and strictly past the stored event-time mark."""
-    mark = high_water_mark(stored, "event_timestamp")
-    return admit_after(models.stg_loans(raw_batch), "event_timestamp", mark)
+    return newer_events(stored, models.stg_loans(raw_batch))
 
 
 def stg_loans_incremental(stored: DataFrame, raw_batch: DataFrame) -> DataFrame:

@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from quoteflow import runtime
 from quoteflow.functions.cleaning import quarantine_rows
 from quoteflow.operators import quality
+from quoteflow.operators.incremental import keyed_upsert
 from quoteflow.plans import approx, incremental, loads, model, models, reports
 from quoteflow.plans import refresh as rf
 from quoteflow.sources import csv_feed
 from quoteflow.sources.warehouse import Warehouse, stamp
 
 
-
-
 def source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One source table of the folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -406,10 +405,27 @@ def raw_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def staging_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes whose incrementally kept staging rows differ from a full rebuild."""
     _session(spark)
-    feed, batch = source(spark, folder, "quote_feed"), source(spark, folder, "quote_batch")
-    kept = incremental.stg_loans_incremental(models.stg_loans(feed), batch)
-    full = models.stg_loans(feed.unionByName(batch))
-    return loads.staging_drift(kept, full)
+    wh = _warehouse(spark, "staging_drift_report")
+    stored = wh.publish(rf.STAGING, _staging(spark, folder))
+    batch = wh.publish("staging.new_batch", models.stg_loans(source(spark, folder, "quote_batch")))
+    kept = keyed_upsert(stored, incremental.newer_events(stored, batch), ["quote_ref"])
+    return loads.staging_drift(kept, stored.unionByName(batch))
+
+
+def load_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every load: its files, and where its rows stand."""
+    _session(spark)
+    return loads.load_lineage(source(spark, folder, "quote_feed"), source(spark, folder, "feed_loads"))
+
+
+def backfill_late_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer report after the quotes that daily runs dropped as late were put back."""
+    _session(spark)
+    wh = _warehouse(spark, "backfill_late_quotes")
+    wh.write_raw_batch(rf.RAW, source(spark, folder, "quote_feed"), "history")
+    typed = wh.publish("staging.typed_history", models.stg_loans(wh.read_raw(rf.RAW)))
+    rf.build_structured(wh, wh.publish(rf.STAGING, loads.replay_load_history(typed)))
+    return rf.backfill_late_quotes(wh)
 
 
 def partition_raw_by_load_date(spark: SparkSession, folder: str) -> DataFrame:

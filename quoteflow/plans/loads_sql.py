@@ -1,6 +1,7 @@
 """Expected-result SQL (DuckDB) for the load-history audits and raw table operations."""
 
-from quoteflow.plans.models_sql import staged
+from quoteflow.plans.models_sql import (CURRENT_QUOTES_SQL, DIM_CUSTOMER_SQL, customer_detail_body,
+                                        staged)
 
 _RAW_TEXT = """quote_ref, customer_ref, application_ref, loan_ref, loan_type, previous_loan_ref,
   income, mortgage, bills, postcode, phone_number, brand, loan_value, loan_term,
@@ -132,6 +133,30 @@ SELECT d.quote_ref, coalesce(ci.n, 0) AS rows_incremental, coalesce(cf.n, 0) AS
   CASE WHEN ci.n IS NULL THEN 'missing' WHEN cf.n IS NULL THEN 'extra' ELSE 'changed' END AS kind
 FROM diff d LEFT JOIN ci USING (quote_ref) LEFT JOIN cf USING (quote_ref)"""
 
+LOAD_LINEAGE_SQL = "WITH " + staged() + """,
+typed AS (SELECT load_timestamp AS t, count(*) AS n, count(application_ref) AS apps FROM stg GROUP BY 1),
+profiles AS (SELECT load_timestamp AS t, count(*) AS n FROM (""" + DIM_CUSTOMER_SQL + """) GROUP BY 1),
+files AS (
+  SELECT load_timestamp, list_sort(list(DISTINCT file_path)) AS paths
+  FROM feed_loads WHERE outcome = 'loaded' GROUP BY 1
+),
+loads AS (
+  SELECT load_timestamp, timezone('UTC', load_timestamp) AS t, count(*) AS n, count(quote_ref) AS quotes
+  FROM quote_feed GROUP BY 1
+)
+SELECT l.load_timestamp, coalesce(f.paths, []) AS file_paths, l.n AS raw_rows,
+  l.n - l.quotes AS junk_rows, l.quotes - coalesce(s.n, 0) AS quarantined_rows,
+  coalesce(s.n, 0) AS staged_rows, coalesce(s.apps, 0) AS application_rows,
+  coalesce(p.n, 0) AS customer_rows
+FROM loads l LEFT JOIN files f USING (load_timestamp)
+LEFT JOIN typed s ON s.t = l.t LEFT JOIN profiles p ON p.t = l.t"""
+
+BACKFILL_LATE_QUOTES_SQL = "WITH newest AS (" + CURRENT_QUOTES_SQL + """),
+cust AS (
+  SELECT * FROM newest QUALIFY row_number() OVER (PARTITION BY customer_ref
+    ORDER BY event_timestamp DESC NULLS LAST, quote_ref DESC) = 1
+),""" + customer_detail_body("cust", "newest", "newest")
+
 PARTITION_RAW_BY_LOAD_DATE_SQL = """
 SELECT *, CAST(timezone('UTC', load_timestamp) AS DATE) AS load_date FROM quote_feed"""
 

@@ -19,14 +19,19 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.cleaning import quarantine_rows
 from quoteflow.operators.quality import enforce, quality_report
 from quoteflow.plans import incremental, models
-from quoteflow.sources.warehouse import Warehouse
+from quoteflow.schema import RAW_COLUMNS
+from quoteflow.sources.csv_feed import read_quote_csv
+from quoteflow.sources.feeds import mounted
+from quoteflow.sources.warehouse import Warehouse, batch_id_for, stamp
 
 RAW = "raw.quote_feed"
 STAGING = "staging.stg_loans"
@@ -56,6 +61,13 @@ class RefreshStopped(RuntimeError):
     """A refresh was stopped on request after the named step."""
 
 
+def build_structured(wh: Warehouse, staging: DataFrame) -> None:
+    """Build the fact and the two dimensions from staging."""
+    wh.publish(FACT, models.fact_quote(staging))
+    wh.publish(APPLICATIONS, models.dim_applications(staging))
+    wh.publish(CUSTOMERS, models.dim_customer(staging))
+
+
 def build_reports(wh: Warehouse, *, versions: Mapping[str, int] | None = None) -> None:
     """Rebuild application_agg and customer_detail from the stored structured tables."""
     v = versions or {}
@@ -86,9 +98,7 @@ def full_build(wh: Warehouse, raw: DataFrame, checks: DataFrame | None = None, *
     """
     staging = wh.publish(STAGING, models.stg_loans(raw))
     wh.publish(QUARANTINE, quarantine_rows(raw))
-    wh.publish(FACT, models.fact_quote(staging))
-    wh.publish(APPLICATIONS, models.dim_applications(staging))
-    wh.publish(CUSTOMERS, models.dim_customer(staging))
+    build_structured(wh, staging)
     if reports:
         build_reports(wh)
     if checks is not None:
@@ -142,7 +152,8 @@ class RefreshRun:
 
 
 def daily_refresh(wh: Warehouse, batch: DataFrame, batch_id: str, checks: DataFrame, *,
-                  stop_after: str | None = None, fail_on_checks: bool = False) -> DataFrame:
+                  stop_after: str | None = None, fail_on_checks: bool = False,
+                  raw_table: str = RAW) -> DataFrame:
     """Append ``batch`` to raw and bring every table up to date; returns customer_detail.
 
     In a new warehouse the first batch builds every table.  An empty batch
@@ -165,10 +176,10 @@ def daily_refresh(wh: Warehouse, batch: DataFrame, batch_id: str, checks: DataFr
             raise RefreshStopped(name)
 
     def append_raw() -> None:
-        wh.write_raw_batch(RAW, batch, batch_id)
+        wh.write_raw_batch(raw_table, batch, batch_id)
 
     def staging() -> None:
-        raw_batch = wh.read_raw(RAW, [batch_id])
+        raw_batch = wh.read_raw(raw_table, [batch_id])
         wh.publish(STAGING, incremental.stg_loans_incremental(read(STAGING), raw_batch)
                    if v[STAGING] else models.stg_loans(raw_batch), v[f"{STAGING}+"])
         bad = quarantine_rows(raw_batch)
@@ -211,6 +222,42 @@ def daily_refresh(wh: Warehouse, batch: DataFrame, batch_id: str, checks: DataFr
     return read(CUSTOMER_DETAIL, True)
 
 
+def run_feed(spark: SparkSession, feed: Row, checks: DataFrame, load_time: datetime, *,
+             root: str | None = None) -> Warehouse:
+    """One scheduled run of a configured feed, from its file to checked reports.
+
+    The load time names the run: calling again with the same one finishes a
+    stopped run.  A missing file fails the run before anything is written.
+    ``root`` mounts the configured paths under a prefix.
+    """
+    wh = Warehouse(spark, mounted(root, feed["database_path"]))
+    batch = stamp(read_quote_csv(spark, mounted(root, feed["file_path"])), load_time)
+    daily_refresh(wh, batch.select(*RAW_COLUMNS), batch_id_for(load_time), checks,
+                  raw_table=f"{feed['schema_name']}.{feed['table_name']}")
+    return wh
+
+
+def checks_with_sizes(wh: Warehouse) -> DataFrame:
+    """The last check report, with the number of rows of each checked model."""
+    sizes = [wh.read(table).agg(F.count(F.lit(1)).alias("model_rows"))
+             .select(F.lit(name).alias("model_name"), "model_rows")
+             for name, table in MODEL_TABLES.items()]
+    return wh.read(CHECK_REPORT).join(reduce(DataFrame.unionByName, sizes), "model_name", "left")
+
+
+def backfill_late_quotes(wh: Warehouse) -> DataFrame:
+    """Put back the quotes that daily runs dropped as late; returns the corrected customer_detail.
+
+    Staging becomes the current version of every quote of the raw history, so
+    a late version never replaces a later one and a second call changes
+    nothing.  Every other table is rebuilt from it.
+    """
+    staging = wh.publish(STAGING, models.current_quotes(models.stg_loans(wh.read_raw(RAW))))
+    build_structured(wh, staging)
+    build_reports(wh)
+    return wh.read(CUSTOMER_DETAIL)
+
+
 def seed_warehouse(wh: Warehouse, raw_history: DataFrame, batch_id: str = "history", *,
                    reports: bool = False) -> None:
     """Store an existing raw history as one raw load and build the tables over it."""

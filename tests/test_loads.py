@@ -17,6 +17,8 @@ CASES = [
     (jobs.feed_column_profile, loads_sql.FEED_COLUMN_PROFILE_SQL),
     (jobs.raw_dedup, loads_sql.RAW_DEDUP_SQL),
     (jobs.staging_drift_report, loads_sql.STAGING_DRIFT_REPORT_SQL),
+    (jobs.load_lineage, loads_sql.LOAD_LINEAGE_SQL),
+    (jobs.backfill_late_quotes, loads_sql.BACKFILL_LATE_QUOTES_SQL),
     (jobs.partition_raw_by_load_date, loads_sql.PARTITION_RAW_BY_LOAD_DATE_SQL),
     (jobs.load_stamp, loads_sql.LOAD_STAMP_SQL),
     (jobs.raw_create, loads_sql.RAW_CREATE_SQL),
