@@ -42,13 +42,14 @@ def stg_loans_incremental(stored: DataFrame, raw_batch: DataFrame) -> DataFrame:
     return keyed_upsert(stored, delta, ["quote_ref"])
 
 
-def _newer_loads(stored: DataFrame, staging: DataFrame) -> DataFrame:
+def newer_loads(stored: DataFrame, staging: DataFrame) -> DataFrame:
+    """Staging rows of loads strictly newer than the newest stored one."""
     return admit_after(staging, "load_timestamp", high_water_mark(stored, "load_timestamp"))
 
 
 def fact_quote_incremental(stored: DataFrame, staging: DataFrame) -> DataFrame:
     """Next fact state: staging rows of strictly newer loads replace stored rows by quote_ref."""
-    delta = _newer_loads(stored, staging).select(*FACT_QUOTE_COLUMNS)
+    delta = newer_loads(stored, staging).select(*FACT_QUOTE_COLUMNS)
     return keyed_upsert(stored, delta, ["quote_ref"])
 
 
@@ -57,7 +58,7 @@ def dim_applications_incremental(stored: DataFrame, staging: DataFrame) -> DataF
 
     A stored row whose quote has since lost its application is kept.
     """
-    delta = _newer_loads(stored, staging.where(F.col("application_ref").isNotNull()))
+    delta = newer_loads(stored, staging.where(F.col("application_ref").isNotNull()))
     return keyed_upsert(stored, delta.select(*DIM_APPLICATIONS_COLUMNS), ["quote_ref"])
 
 

@@ -142,48 +142,48 @@ def _staging_after_batch(wh: Warehouse, spark: SparkSession, folder: str) -> Dat
     if wh.exists(rf.QUARANTINE):
         bad = wh.read(rf.QUARANTINE).unionByName(bad)
     wh.publish(rf.QUARANTINE, bad)
-    return wh.publish(rf.STAGING, incremental.stg_loans_incremental(wh.read(rf.STAGING), batch))
+    return rf.update_staging(wh, batch, wh.versions(rf.STAGING)[-1])
 
 
 def stg_loans_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Admit the new batch into staging past the event-time mark, replacing rows by quote_ref."""
     _session(spark)
     wh = _warehouse(spark, "stg_loans_incremental")
-    wh.publish(rf.STAGING, models.stg_loans(source(spark, folder, "quote_feed")))
+    wh.publish_by_date(rf.STAGING, models.stg_loans(source(spark, folder, "quote_feed")))
     return _staging_after_batch(wh, spark, folder)
 
 
-def _structured_incremental(spark: SparkSession, folder: str, table: str, build, update,
+def _structured_incremental(spark: SparkSession, folder: str, table: str, build,
                             label: str) -> DataFrame:
     wh = _warehouse(spark, label)
-    staging = wh.publish(rf.STAGING, models.stg_loans(source(spark, folder, "quote_feed")))
-    stored = wh.publish(table, build(staging))
-    new_staging = wh.publish(rf.STAGING, incremental.stg_loans_incremental(
-        staging, source(spark, folder, "quote_batch")))
-    return wh.publish(table, update(stored, new_staging))
+    staging = wh.publish_by_date(rf.STAGING, _staging(spark, folder))
+    wh.publish_by_date(table, build(staging))
+    rf.update_staging(wh, source(spark, folder, "quote_batch"), 1)
+    return rf.update_from_staging(wh, table, build, 2, 1)
 
 
 def fact_quote_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Update the quote fact from staging rows of loads newer than the stored mark."""
     _session(spark)
     return _structured_incremental(spark, folder, rf.FACT, models.fact_quote,
-                                   incremental.fact_quote_incremental, "fact_quote_incremental")
+                                   "fact_quote_incremental")
 
 
 def dim_applications_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Update the application dimension from staging rows of newer loads."""
     _session(spark)
     return _structured_incremental(spark, folder, rf.APPLICATIONS, models.dim_applications,
-                                   incremental.dim_applications_incremental,
                                    "dim_applications_incremental")
 
 
 def dim_customer_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Re-rank staged history and upsert winners from the newest loads by customer_ref."""
     _session(spark)
-    return _structured_incremental(spark, folder, rf.CUSTOMERS, models.dim_customer,
-                                   incremental.dim_customer_incremental,
-                                   "dim_customer_incremental")
+    wh = _warehouse(spark, "dim_customer_incremental")
+    staging = wh.publish_by_date(rf.STAGING, _staging(spark, folder))
+    stored = wh.publish(rf.CUSTOMERS, models.dim_customer(staging))
+    staging = rf.update_staging(wh, source(spark, folder, "quote_batch"), 1)
+    return wh.publish(rf.CUSTOMERS, incremental.dim_customer_incremental(stored, staging))
 
 
 # -- refresh -----------------------------------------------------------------

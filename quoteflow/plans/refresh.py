@@ -17,7 +17,7 @@ keyed by the batch id, so a batch can never be appended twice.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.cleaning import quarantine_rows
+from quoteflow.operators.incremental import keyed_upsert
 from quoteflow.operators.quality import enforce, quality_report
 from quoteflow.plans import incremental, models
 from quoteflow.schema import RAW_COLUMNS
@@ -61,10 +62,45 @@ class RefreshStopped(RuntimeError):
     """A refresh was stopped on request after the named step."""
 
 
+def replace_quotes(wh: Warehouse, table: str, delta: DataFrame, stored: int,
+                   version: int | None = None) -> DataFrame:
+    """The stored version with the rows of ``delta`` in place of all rows of their quotes.
+
+    Only load dates that hold new or replaced rows are written again; finding
+    them reads two columns of the table.  Their list is bounded by the calendar.
+    """
+    day = F.to_date("load_timestamp").cast("string")
+    replaced = wh.read(table, stored).join(delta.select("quote_ref"), "quote_ref", "left_semi")
+    touched = {r[0] for r in delta.select(day).union(replaced.select(day)).distinct().collect()}
+    rows = keyed_upsert(wh.read_dates(table, stored, touched), delta, ["quote_ref"])
+    kept = {d: folder for d, folder in wh.date_folders(table, stored).items() if d not in touched}
+    return wh.publish_by_date(table, rows, version, kept=kept)
+
+
+def update_staging(wh: Warehouse, raw_batch: DataFrame, stored: int,
+                   version: int | None = None) -> DataFrame:
+    """Admit a raw batch into the stored staging, past its event-time mark."""
+    delta = incremental.stg_loans_delta(wh.read(STAGING, stored), raw_batch)
+    return replace_quotes(wh, STAGING, delta, stored, version)
+
+
+def update_from_staging(wh: Warehouse, table: str, select: Callable[[DataFrame], DataFrame],
+                        staging: int, stored: int, version: int | None = None) -> DataFrame:
+    """Bring the fact or the applications up to date with staging rows of newer loads.
+
+    The newest stored load lies in the table's last load date, so both tables
+    are read from that date on.
+    """
+    last = max(wh.date_folders(table, stored), default="")
+    recent = wh.read_dates(STAGING, staging, [d for d in wh.date_folders(STAGING, staging) if d >= last])
+    delta = incremental.newer_loads(wh.read_dates(table, stored, [last]), recent)
+    return replace_quotes(wh, table, select(delta), stored, version)
+
+
 def build_structured(wh: Warehouse, staging: DataFrame) -> None:
     """Build the fact and the two dimensions from staging."""
-    wh.publish(FACT, models.fact_quote(staging))
-    wh.publish(APPLICATIONS, models.dim_applications(staging))
+    wh.publish_by_date(FACT, models.fact_quote(staging))
+    wh.publish_by_date(APPLICATIONS, models.dim_applications(staging))
     wh.publish(CUSTOMERS, models.dim_customer(staging))
 
 
@@ -96,7 +132,7 @@ def full_build(wh: Warehouse, raw: DataFrame, checks: DataFrame | None = None, *
     written - the state a daily refresh starts from, since it rebuilds the
     reports itself.
     """
-    staging = wh.publish(STAGING, models.stg_loans(raw))
+    staging = wh.publish_by_date(STAGING, models.stg_loans(raw))
     wh.publish(QUARANTINE, quarantine_rows(raw))
     build_structured(wh, staging)
     if reports:
@@ -131,12 +167,7 @@ class RefreshRun:
         """Versions read and written by this run; recorded once, reused on restart."""
         fs, p = self._fs(f"{self.folder}/plan.json")
         if fs.exists(p):
-            stream = fs.open(p)
-            try:
-                data = self.wh.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
-                    stream, "UTF-8")
-            finally:
-                stream.close()
+            data = self.wh._read_text(f"{self.folder}/plan.json")
             return {k: int(v) for k, v in json.loads(data).items()}
         plan: dict[str, int] = {}
         for table in (STAGING, QUARANTINE, FACT, APPLICATIONS, CUSTOMERS, APPLICATION_AGG,
@@ -145,9 +176,7 @@ class RefreshRun:
             current = known[-1] if known else 0
             plan[table] = current
             plan[f"{table}+"] = current + 1
-        out = fs.create(p, True)
-        out.write(bytearray(json.dumps(plan), "utf-8"))
-        out.close()
+        self.wh._write_text(f"{self.folder}/plan.json", json.dumps(plan))
         return plan
 
 
@@ -180,21 +209,25 @@ def daily_refresh(wh: Warehouse, batch: DataFrame, batch_id: str, checks: DataFr
 
     def staging() -> None:
         raw_batch = wh.read_raw(raw_table, [batch_id])
-        wh.publish(STAGING, incremental.stg_loans_incremental(read(STAGING), raw_batch)
-                   if v[STAGING] else models.stg_loans(raw_batch), v[f"{STAGING}+"])
+        if v[STAGING]:
+            update_staging(wh, raw_batch, v[STAGING], v[f"{STAGING}+"])
+        else:
+            wh.publish_by_date(STAGING, models.stg_loans(raw_batch), v[f"{STAGING}+"])
         bad = quarantine_rows(raw_batch)
         wh.publish(QUARANTINE, read(QUARANTINE).unionByName(bad) if v[QUARANTINE] else bad,
                    v[f"{QUARANTINE}+"])
 
+    def structured(table: str, select: Callable[[DataFrame], DataFrame]) -> None:
+        if v[table]:
+            update_from_staging(wh, table, select, v[f"{STAGING}+"], v[table], v[f"{table}+"])
+        else:
+            wh.publish_by_date(table, select(read(STAGING, True)), v[f"{table}+"])
+
     def fact() -> None:
-        staged = read(STAGING, True)
-        wh.publish(FACT, incremental.fact_quote_incremental(read(FACT), staged)
-                   if v[FACT] else models.fact_quote(staged), v[f"{FACT}+"])
+        structured(FACT, models.fact_quote)
 
     def apps() -> None:
-        staged = read(STAGING, True)
-        wh.publish(APPLICATIONS, incremental.dim_applications_incremental(read(APPLICATIONS), staged)
-                   if v[APPLICATIONS] else models.dim_applications(staged), v[f"{APPLICATIONS}+"])
+        structured(APPLICATIONS, models.dim_applications)
 
     def customers() -> None:
         staged = read(STAGING, True)
@@ -252,7 +285,7 @@ def backfill_late_quotes(wh: Warehouse) -> DataFrame:
     a late version never replaces a later one and a second call changes
     nothing.  Every other table is rebuilt from it.
     """
-    staging = wh.publish(STAGING, models.current_quotes(models.stg_loans(wh.read_raw(RAW))))
+    staging = wh.publish_by_date(STAGING, models.current_quotes(models.stg_loans(wh.read_raw(RAW))))
     build_structured(wh, staging)
     build_reports(wh)
     return wh.read(CUSTOMER_DETAIL)

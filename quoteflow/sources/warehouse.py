@@ -19,19 +19,27 @@ table, and a job can read the current version while it writes the next.
 Old versions are left in place for time travel; removing them is a
 retention decision for the operator.
 
+A model table may be **kept by load date**: its version folder then holds
+only the dates written anew, and ``_dates.json`` names the folder of every
+date, those of earlier versions included.  An update thus writes no more than
+the dates it changes.  A version may be removed once no later one names it.
+
 Both layouts assume one writer per table at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "load_batch"
+LOAD_DATE = "load_date"
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
@@ -66,6 +74,20 @@ class Warehouse:
         fs, p = self._fs(path)
         return fs.exists(p)
 
+    def _read_text(self, path: str) -> str:
+        fs, p = self._fs(path)
+        stream = fs.open(p)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _write_text(self, path: str, text: str) -> None:
+        fs, p = self._fs(path)
+        out = fs.create(p, True)
+        out.write(bytearray(text, "utf-8"))
+        out.close()
+
     def _children(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -136,8 +158,14 @@ class Warehouse:
         if not versions:
             raise FileNotFoundError(f"table {table} has no committed version")
         v = versions[-1] if version is None else version
+        if self._exists(f"{self.path(table)}/version={v:06d}/_dates.json"):
+            return self.read_dates(table, v, self.date_folders(table, v))
         return self.spark.read.parquet(f"{self.path(table)}/version={v:06d}")
 
+    def _next_version(self, table: str) -> int:
+        known = [int(m.group(1)) for m in map(_VERSION.match, self._children(self.path(table))) if m]
+        return max(known, default=0) + 1
+
     def publish(self, table: str, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``table`` and return it read back.
 
@@ -146,16 +174,45 @@ class Warehouse:
         already committed it was computed from the same inputs and is kept;
         an uncommitted folder left by an interrupted attempt is written over.
         """
-        base = self.path(table)
-        if version is None:
-            known = [int(m.group(1)) for m in
-                     (_VERSION.match(n) for n in self._children(base)) if m]
-            version = (max(known) + 1) if known else 1
-        target = f"{base}/version={version:06d}"
+        target = f"{self.path(table)}/version={version or self._next_version(table):06d}"
         if not self._exists(f"{target}/_SUCCESS"):
             df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
+    # -- model tables kept by load date ---------------------------------------
+    def date_folders(self, table: str, version: int) -> dict[str, str]:
+        """The folder of every load date of a version."""
+        return json.loads(self._read_text(f"{self.path(table)}/version={version:06d}/_dates.json"))["folders"]
+
+    def read_dates(self, table: str, version: int, dates: Iterable[str]) -> DataFrame:
+        """The rows of some load dates of a version; no other file is listed or read."""
+        base = self.path(table)
+        stored = json.loads(self._read_text(f"{base}/version={version:06d}/_dates.json"))
+        schema = StructType.fromJson(stored["schema"])
+        paths = [f"{base}/{stored['folders'][d]}" for d in dates if d in stored["folders"]]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def publish_by_date(self, table: str, df: DataFrame, version: int | None = None, *,
+                        kept: Mapping[str, str] | None = None) -> DataFrame:
+        """Write ``df`` by the date of its ``load_timestamp`` as the next version; return that version.
+
+        ``kept`` names the folders of dates that stay as they are.  The version
+        counts only once its list of folders is complete; ``version`` pins its
+        number as in ``publish``.
+        """
+        version = version or self._next_version(table)
+        target = f"{self.path(table)}/version={version:06d}"
+        if not self._exists(f"{target}/_SUCCESS"):
+            (df.withColumn(LOAD_DATE, F.to_date("load_timestamp")).hint("rebalance", LOAD_DATE)
+             .write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+             .partitionBy(LOAD_DATE).parquet(target))
+            written = {name.split("=", 1)[1]: f"version={version:06d}/{name}"
+                       for name in self._children(target) if name.startswith(f"{LOAD_DATE}=")}
+            self._write_text(f"{target}/_dates.json", json.dumps(
+                {"schema": df.schema.jsonValue(), "folders": {**(kept or {}), **written}}))
+            self._write_text(f"{target}/_SUCCESS", "")
+        return self.read(table, version)
+
 
 def same_columns(expected: Sequence[str], actual: Sequence[str]) -> bool:
     return list(expected) == list(actual)

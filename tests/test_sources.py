@@ -11,9 +11,11 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from quoteflow.plans import incremental, models, refresh
 from quoteflow.schema import CSV_HEADERS, RAW_COLUMNS
 from quoteflow.sources import csv_feed, feeds
 from quoteflow.sources.warehouse import SchemaMismatchError, TableExistsError, Warehouse
+from tests.conftest import spark_rows
 from tests.golden import LOAD_1, LOAD_2, raw_frame, sample_rows
 
 T0 = datetime(2024, 5, 1, 6, 0, tzinfo=timezone.utc)
@@ -140,3 +142,19 @@ def test_feeds_run_in_order_and_stop_at_the_first_failure(spark, folder):
     assert report == {"f0": ("raw.other", "skipped", None), "f1": ("raw.quotes", "loaded", 2),
                       "f2": ("raw.quotes", "failed", None), "f3": ("raw.more", "not_run", None)}
     assert Warehouse(spark, folder + "/wh").read_raw("raw.quotes").count() == 2
+
+
+def test_an_update_writes_only_the_load_dates_it_changes(spark, folder):
+    wh = Warehouse(spark, folder)
+    days = [raw_frame(spark, sample_rows()[:6], LOAD_1), raw_frame(spark, sample_rows()[8:], LOAD_2)]
+    wh.publish_by_date(refresh.STAGING, models.stg_loans(days[0].unionByName(days[1])))
+    later = raw_frame(spark, [sample_rows()[9] | {"quote_time": "1/10/2020 9:00"}], T0)
+    after = refresh.update_staging(wh, later, 1)
+    folders = wh.date_folders(refresh.STAGING, 2)
+    assert {day: path.split("/")[0] for day, path in folders.items()} == {
+        "2020-10-01": "version=000001", "2020-10-02": "version=000002", "2024-05-01": "version=000002"}
+    expected = incremental.stg_loans_incremental(wh.read(refresh.STAGING, 1), later)
+    assert spark_rows(after) == spark_rows(expected)
+    empty = refresh.update_staging(wh, later.where("false"), 2)
+    assert spark_rows(empty) == spark_rows(after)
+    assert wh.date_folders(refresh.STAGING, 3) == folders
