@@ -24,6 +24,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # a table kept by load date has a folder per date; by default each is listed by a task of its own
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
