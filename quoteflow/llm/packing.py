@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import unicodedata
-import zlib
 from collections import deque
 from collections.abc import Iterator
 from itertools import chain
@@ -181,8 +180,7 @@ def _packer(path: str, window: int):
                 while piece is not None and at < end:
                     doc, start, length, whole = piece
                     n = min(length, end - at)
-                    rows.append((doc, start, n, zlib.crc32(stream[at:at + n].tobytes()), whole,
-                                 sequence, offset))
+                    rows.append((doc, start, n, stream[at:at + n].tobytes(), whole, sequence, offset))
                     at, offset = at + n, offset + n
                     piece = (doc, start + n, length - n, whole) if n < length else next(pieces, None)
                 begin, sequence = end, sequence + 1
@@ -192,7 +190,7 @@ def _packer(path: str, window: int):
             ids, waiting, sentences, size = [stream[begin:]], rest, [marks[marks > 0]], len(stream) - begin
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c) for c in zip(*rows)],
-                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+                names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in tables.slices(batches, "text"):
             texts = [t or "" for t in batch.column("text").to_pylist()]
@@ -210,8 +208,10 @@ def _packer(path: str, window: int):
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) -> DataFrame:
-    """One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
+    """One row per piece: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
 
+    ``ids`` holds the piece's token ids, four bytes each, lowest byte first.
+    A sequence is its pieces' ids in the order of ``offset``.
     Documents keep their order, and no row is shuffled: each partition packs
     its own stream, and only its last sequence may be far from full.
     ``tokenizer`` is the tokenizer's file, by default the word vocabulary in
@@ -220,5 +220,5 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(
-        _packer(path, window), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+        _packer(path, window), "doc_id long, start long, length long, ids binary, doc_tokens long, "
         "sequence_id long, offset long")

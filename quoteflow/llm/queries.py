@@ -25,7 +25,9 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return packing.pack(read(spark, folder, "documents"))
+    """The pieces of the packed sequences, with a checksum in place of their token ids."""
+    return packing.pack(read(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

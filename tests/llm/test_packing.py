@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from quoteflow.llm import packing
+from quoteflow.llm import packing, queries
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -25,7 +25,7 @@ def test_every_token_lies_in_one_piece(docs, corpus):
         at = 0
         for r in sorted(pieces[i], key=lambda r: r["start"]):
             assert (r["start"], r["doc_tokens"]) == (at, len(ids))
-            assert r["ids_crc32"] == zlib.crc32(ids[at:at + r["length"]].tobytes())
+            assert np.array_equal(np.frombuffer(r["ids"], "<u4"), ids[at:at + r["length"]])
             at += r["length"]
         assert at == len(ids)
     filled = []
@@ -39,6 +39,14 @@ def test_every_token_lies_in_one_piece(docs, corpus):
     assert sum(filled) > 0.95 * packing.WINDOW * (len(filled) - 8)
 
 
+def test_query_sums_up_the_ids(spark, small):
+    def rows(df):
+        return sorted((r["doc_id"], r["start"], r["length"], r[3]) for r in df.collect())
+
+    packed = rows(packing.pack(spark.read.parquet(os.path.join(small, "documents.parquet"))))
+    assert rows(queries.pack_documents(spark, small)) == [(*r[:3], zlib.crc32(r[3])) for r in packed]
+
+
 def test_cuts_cost_as_little_as_any():
     def least(ends, prices, window):
         at, cost = [0, *ends], [0]
