@@ -1,7 +1,8 @@
 """Quality rules that clean line by line before judging the document.
 
 Each line is held against punctuation, navigation and boilerplate rules.
-Lines that fail are removed; a document that loses too much of its text
+A line without punctuation is judged by what follows it: it may be a heading
+or a wrapped part of a sentence.  Lines that fail are removed; a document that loses too much of its text
 that way, or fails the rules on its words, is rejected.
 """
 
@@ -25,8 +26,13 @@ SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Separators of navigation bars and of table rows.
 BARS = re.compile(r"\s[|»›•·>]\s")
-#: A sentence, a heading that announces one, or a quotation ends so.
-CLOSED = re.compile(r"""[.!?…:;,。！？]["'”’»)\]]*$""")
+#: A sentence, a heading that announces one, or a quotation ends in such a mark, and then perhaps in closers.
+MARKS, CLOSERS = frozenset(".!?…:;,。！？：；，、؟؛،۔।።။។"), "\"'”’»)]」』"
+#: Up to so many words a line is short: a comma inside does not tell it from a link's title.
+SHORT = 20
+#: Signs of running text inside a short line, and inside a longer one; Thai and Lao write no full stops.
+SENTENCE = re.compile(r"[.!?]\s|[。！？؟۔।።။។\u0e00-\u0eff]")
+PAUSE = re.compile(r"[.!?,;]\s|[。！？，；、؟؛،۔।።။។\u0e00-\u0eff]")
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = re.compile(
     r"all rights reserved|copyright ©|terms of (?:use|service)|privacy policy|cookie policy|"
@@ -35,7 +41,7 @@ BOILERPLATE = re.compile(
 
 
 def failing_rule(line: str) -> str | None:
-    """The rule that a line with words fails: navigation, boilerplate, symbols or punctuation; or None."""
+    """The rule that a line with words fails whatever stands around it: navigation, boilerplate, symbols; or None."""
     line = line.strip(SPACE)
     words = line.count(" ") + 1
     if len(BARS.findall(line)) >= 3:
@@ -44,27 +50,55 @@ def failing_rule(line: str) -> str | None:
         return "boilerplate"
     if sum(map(line.count, SYMBOLS)) > words / 2:
         return "symbols"
-    if words > 60 and not CLOSED.search(line) and not re.search(r"[.!?,;]\s", line):
-        return "punctuation"
     return None
 
 
-def clean(text: str | None) -> tuple[str, int, int]:
-    """The text without failing lines; the characters of lines with words before and after.
+def _short(line: str) -> bool:
+    return line.strip(SPACE).count(" ") < SHORT
+
+
+def punctuated(line: str) -> bool:
+    """Whether the line ends like a sentence or holds the marks of running text."""
+    line = line.rstrip(SPACE)
+    return line.rstrip(CLOSERS)[-1:] in MARKS or bool((SENTENCE if _short(line) else PAUSE).search(line))
+
 
-    A repeated line counts as boilerplate from its second time on.
+def failing_rules(lines: list[str]) -> list[str | None]:
+    """For each line with words of a document, in order, the rule that it fails, or None.
+
+    A repeated line counts as boilerplate from its second time on.  A line
+    without punctuation passes as part of a wrapped sentence or, if it is
+    short and prose follows, as a heading.  Other short ones are navigation.
     """
     seen: set[str] = set()
-    left, before, after = [], 0, 0
-    for line in (text or "").split("\n"):
-        if not line.strip(SPACE):
-            continue
-        before += len(line)
-        if line not in seen and failing_rule(line) is None:
-            left.append(line)
-            after += len(line)
+    rules: list[str | None] = []
+    for line in lines:
+        rules.append("boilerplate" if line in seen else failing_rule(line))
         seen.add(line)
-    return "\n".join(left), before, after
+    width = max(map(len, lines), default=0)
+    after, prose = None, False  # the next line if it passes, and whether it is prose
+    for i in range(len(lines) - 1, -1, -1):
+        line = lines[i]
+        if rules[i] is None and not punctuated(line):
+            word = after.split(None, 1)[0] if after else ""
+            if word and (prose and word[0].islower() or len(line) + len(word) >= width):
+                prose = True
+            elif prose and _short(line):
+                prose = False
+            else:
+                rules[i] = "navigation" if _short(line) else "punctuation"
+        else:
+            prose = True
+        after = line if rules[i] is None else None
+        prose = prose and after is not None
+    return rules
+
+
+def clean(text: str | None) -> tuple[str, int, int]:
+    """The text without failing lines; the characters of lines with words before and after."""
+    lines = [x for x in (text or "").split("\n") if x.strip(SPACE)]
+    left = [line for line, rule in zip(lines, failing_rules(lines)) if rule is None]
+    return "\n".join(left), sum(map(len, lines)), sum(map(len, left))
 
 
 def repeated_words(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
