@@ -127,24 +127,25 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, n, again in zip(texts, n_words.tolist(), repeated.tolist()):
             text = text or ""
             lines = [x for x in text.split("\n") if x.strip(SPACE)]
-            _, before, after = clean(text)
+            cleaned, before, after = clean(text)
             failed = n < MIN_WORDS or again > MAX_REPEATED * n
             rows.append((n, len(text) - sum(map(text.count, SPACE)), sum(map(text.count, SYMBOLS)),
                          len(lines) - len(set(lines)), again, failed,
-                         not failed and before - after <= MAX_LOST * before, before - after))
+                         not failed and before - after <= MAX_LOST * before, before - after, cleaned))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), *map(pa.array, zip(*rows))],
             names=["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                   "base_failed", "kept", "lost_chars"])
+                   "base_failed", "kept", "lost_chars", "cleaned"])
 
 
 def judge(docs: DataFrame) -> DataFrame:
-    """One row per document with its measures and verdict, from one pass without a shuffle.
+    """One row per document with its measures, verdict and cleaned text, from one pass without a shuffle.
 
+    ``cleaned`` is the text without the lines that fail, for rejected documents too.
     A null or empty text has no words and is rejected.  Repeated rows are
     judged each on their own; other columns are ignored.
     """
     return docs.select("doc_id", "text").mapInArrow(
         _measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, word_chars long, "
         "n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, "
-        "lost_chars long")
+        "lost_chars long, cleaned string")

@@ -57,7 +57,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return line_quality.judge(read(spark, folder, "documents"))
+    """Measures and verdicts, without the cleaned texts."""
+    return line_quality.judge(read(spark, folder, "documents")).drop("cleaned")
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
