@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quoteflow.llm import tables
 
 #: Raise this whenever a rule changes: blobs are then scanned anew.
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 LEDGER = "blob string, rules int, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
@@ -27,13 +27,22 @@ _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.ASCII | re.IGNORECASE)
 
+#: What stands between the lines of a key, also when it is quoted in source code or JSON.
+_GAP = r"""(?:[\s"'+,]|\\[nr])*+"""
+#: A private key up to its END line or, without one, up to the end of its headers and base64 lines, the last of
+#: which may be short.  The search for END stops at any five dashes, so no text is read again from a later BEGIN.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):[\w ,-]{{1,80}})*+(?:{_GAP}[A-Za-z0-9+/=]{{20,}}+)*+"
+    r"""(?:(?:["'+, \t\r]|\\r)*+(?:\n|\\n)[ \t"']*+[A-Za-z0-9+/=]++(?![^\s\\"']))?+)""")
+
 #: Rules whose every match counts, in the order in which equal starts are listed.
 RULES = {
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
     "hex": re.compile(r"[0-9a-f]{24,}"),
-    "private_key": re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    "private_key": re.compile(_PRIVATE_KEY),
     "web_token": re.compile(r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
-    "url_login": re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,64}:[^\s:/@]{3,64}@"),
+    "url_login": re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]++:[^\s:/@]{3,}+@"),
 }
 BASE = ("assign", "access", "hex")
 
