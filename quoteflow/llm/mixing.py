@@ -9,6 +9,8 @@ every moment.
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +30,25 @@ def period(weights: dict[str, int]) -> dict[str, list[int]]:
     """
     total = sum(weights.values())
     slots: dict[str, list[int]] = {name: [] for name in weights}
+    waiting = [(0, name) for name in weights]  # when each source releases its next block
+    ready: list[tuple[int, str]] = []
     for now in range(total):
-        released = [(-(-(len(slots[s]) + 1) * total // w), s) for s, w in weights.items()
-                    if len(slots[s]) < w and len(slots[s]) * total // w <= now]
-        slots[min(released)[1]].append(now)
+        while waiting and waiting[0][0] <= now:
+            name = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(len(slots[name]) + 1) * total // weights[name]), name))
+        name = heapq.heappop(ready)[1]
+        slots[name].append(now)
+        if len(slots[name]) < weights[name]:
+            heapq.heappush(waiting, (len(slots[name]) * total // weights[name], name))
     return slots
 
 
+def all_weights(docs: DataFrame, weights: dict[str, int], other: int) -> dict[str, int]:
+    """A weight for every source that the documents name: its own in ``weights``, or else ``other``."""
+    names = [r["source"] for r in docs.select("source").where("source IS NOT NULL").distinct().collect()]
+    return {name: weights.get(name, other) for name in sorted(names)}
+
+
 def schedule(docs: DataFrame, weights: dict[str, int], block: int = BLOCK) -> DataFrame:
     """``row`` (the document), ``stream, start, slot``; sorted by slot and start, it is the mixture.
 

@@ -11,8 +11,8 @@ from quoteflow.llm.tables import read
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 SHARDS = 16
-#: Of a hundred blocks, four come from the largest source, five from each other one, one from unlisted sources.
-SOURCE_WEIGHTS = {"src0": 4} | {f"src{i}": 5 for i in range(1, 20)}
+#: For four blocks of the largest source, five come from each other one, and one from documents without a source.
+SOURCE_WEIGHTS, OTHER_WEIGHT = {"src0": 4}, 5
 
 
 def held_out(parts: int) -> Column:
@@ -36,7 +36,8 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in the mixture, to be sorted by slot and start."""
-    return mixing.schedule(read(spark, folder, "documents"), SOURCE_WEIGHTS) \
+    docs = read(spark, folder, "documents")
+    return mixing.schedule(docs, mixing.all_weights(docs, SOURCE_WEIGHTS, OTHER_WEIGHT)) \
         .select("row.doc_id", "row.source", "size", "start", "slot")
 
 

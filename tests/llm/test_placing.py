@@ -5,7 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
-from quoteflow.llm import mixing, sharding
+from quoteflow.llm import mixing, queries, sharding
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -46,6 +46,17 @@ def test_each_source_stays_within_a_block_of_its_share():
             assert abs(sum(x < now for x in slots[name]) - now * weight / 100) < 1
 
 
+def test_sources_without_a_listed_weight_are_mixed_too(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    spark.range(900).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 9999).alias("text"), F.when(
+        F.col("id") < 600, "news").when(F.col("id") < 750, "books").otherwise("code").alias("source")) \
+        .write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.mix_sources(spark, str(tmp_path)).orderBy("slot", "start").collect()
+    early = Counter(r["source"] for r in rows[:300])
+    assert len(rows) == 900 and all(85 < early[s] < 115 for s in ("news", "books", "code"))
+
+
 def test_mixture_holds_every_document_once_in_order(docs):
     df = docs(["x" * 999] * 400 + ODD_TEXTS + [(None, "null id"), (3, "again")])
     mixed = mixing.mixed(df, {"src0": 1, "src1": 2})
