@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm import tables
@@ -387,6 +387,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that a near duplicate with a smaller id stands for."""
-    gone = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
+    """The documents without those that a near duplicate with a smaller id stands for.
+
+    Rows that share an id but not their text are documents of their own;
+    rows without an id come last.  Rows that are equal in both stay together.
+    """
+    def key(df: DataFrame) -> Column:
+        return F.struct(df["doc_id"].isNull().alias("unnamed"), df["doc_id"].alias("id"),
+                        F.xxhash64(df["text"]).alias("version"))
+
+    gone = near_duplicates(docs.select(key(docs).alias("doc_id"), "text")).where("doc_id != component_id") \
+        .select(F.col("doc_id.id").alias("_id"), F.col("doc_id.version").alias("_version")).distinct()
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_version"]),
+                     "left_anti")

@@ -72,3 +72,11 @@ def test_one_document_of_each_group_stays(docs):
     left = parity_join.one_of_each(df)
     assert left.columns == df.columns
     assert sorted(r["doc_id"] for r in left.collect()) == [0, 2, 3, 4]
+
+
+def test_rows_that_share_an_id_are_judged_each(docs):
+    text = "a b c d e f g h i j"
+    df = docs([(1, text), (2, text.upper()), (2, "another text"), (3, "one more"), (3, "One more"),
+               (None, text.title()), (None, "no id here")])
+    left = sorted((r["doc_id"] or 0, r["text"].lower()) for r in parity_join.one_of_each(df).collect())
+    assert left == [(0, "no id here"), (1, text), (2, "another text"), (3, "one more")]
