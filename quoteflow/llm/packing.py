@@ -44,18 +44,6 @@ _BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(
     b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first looked up; ``new`` lists them."""
-
-    def __init__(self) -> None:
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self.new.append(word)
-        self[word] = number = len(self)
-        return number
-
-
 class WordIds:
     """The ids of texts, each distinct word being encoded once.
 
@@ -69,7 +57,7 @@ class WordIds:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers = _Numbers()
+        self.numbers = tables.Numbers()
         self.ids = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
         self.closes = np.empty(0, bool)

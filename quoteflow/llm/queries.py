@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm import (exact_dedup, line_quality, maxent_lm, mixing, packing, parity_join, secret_scan,
-                           sharding, toxicity, url_filter)
+                           sharding, token_alignment, toxicity, url_filter)
 from quoteflow.llm.tables import read
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -68,3 +68,9 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.scan(read(spark, folder, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's token counts and link measures, with a digest in place of its groups."""
+    return token_alignment.align(read(spark, folder, "documents")).select(
+        "*", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")).drop("groups")

@@ -43,6 +43,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             yield batch.slice(start, end - start)
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up; ``new`` lists them."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 def hashed_words(texts: list[str | None], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of the texts in order, and each text's number of words.
 
