@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm import (exact_dedup, line_quality, maxent_lm, mixing, packing, parity_join, secret_scan,
-                           sharding, token_alignment, toxicity, url_filter)
+from quoteflow import runtime
+from quoteflow.llm import (exact_dedup, hard_negatives, line_quality, maxent_lm, mixing, packing, parity_join,
+                           secret_scan, sharding, token_alignment, toxicity, url_filter, warc)
 from quoteflow.llm.tables import read
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -74,3 +75,20 @@ def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token counts and link measures, with a digest in place of its groups."""
     return token_alignment.align(read(spark, folder, "documents")).select(
         "*", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")).drop("groups")
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector.  Every seventh one is moved to the next of the ten labels."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), moved.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine(rows, F.col("id") % 100 == 0)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, and read each page's record back."""
+    archives = runtime.new_workspace(spark, "archives")
+    warc.write(read(spark, folder, "pages"), archives)
+    return warc.page_captures(spark, archives).select(
+        "page_id", "response.payload_bytes", "response.payload_digest", F.col("response.type").alias("record_type"),
+        "refers_to")
