@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from quoteflow.llm import tables
 
-#: What ends a record, and what stands between two records up to the version's last digit.
+#: What ends a record and a header.
 END = "\r\n\r\n"
-BETWEEN = END + "WARC/1."
+#: Where a record starts.  Only one character of the ending belongs to it: a separator that repeats its own
+#: beginning, as the whole ending does, is overlooked where the reader's buffer happens to end inside it.
+START = "\nWARC/1."
 #: Shorter payloads are always stored, as a revisit record would save nothing.
 SHORTEST_REVISIT = 100
 
@@ -102,7 +104,7 @@ def _split(lines: DataFrame) -> DataFrame:
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the parts of records whose own text holds what otherwise separates records."""
     def out(record: list[bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([BETWEEN.encode().join(record)]).cast(pa.string(), safe=False)],
+        return pa.RecordBatch.from_arrays([pa.array([START.encode().join(record)]).cast(pa.string(), safe=False)],
                                           names=["value"])
 
     rows = (row for batch in batches for row in batch.to_pylist())
@@ -111,7 +113,7 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in own:
             if missing > 0:
                 record.append(row["text"])
-                missing -= len(BETWEEN) + len(row["text"])
+                missing -= len(START) + len(row["text"])
                 continue
             if record:
                 yield out(record)
@@ -126,7 +128,7 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
     A file in which some record quotes a record start is put right in order,
     as one stream; all others are read as they are.
     """
-    lines = _split(spark.read.option("lineSep", BETWEEN).text(folder).select(
+    lines = _split(spark.read.option("lineSep", START).text(folder).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("place")))
     quoting = tables.saved(lines.where("present < length").select("file").distinct(), "quoting-archives")

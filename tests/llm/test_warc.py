@@ -71,3 +71,10 @@ def test_odd_tables(spark, tmp_path, rows):
     found = warc.page_captures(spark, folder).collect()
     assert sorted(str(r["page_id"]) for r in found) == sorted(str(r[0]) for r in rows)
     assert [r["refers_to"] for r in found if r["response"]["type"] == "revisit"] == [1] * (len(rows) == 4)
+
+
+def test_every_record_is_found(spark, tmp_path):
+    """Enough short records that some record's end falls on every buffer's edge."""
+    pages = spark.range(40_000).selectExpr("id AS page_id", "'http://a.example/' AS url", "repeat('z', int(id % 97)) AS html")
+    warc.write(pages.coalesce(2), str(tmp_path / "archives"))
+    assert warc.records(spark, str(tmp_path / "archives")).count() == 3 * 40_000
