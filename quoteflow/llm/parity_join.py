@@ -8,13 +8,14 @@ on some sketch words: the join is on those, a second sketch of single bits
 rules out most chance meetings, and the sets themselves decide.
 
 Sketch words travel as packed numpy arrays.  Sets that are equal count as one
-node throughout, and documents that meet in a large group are first compared
-with a few pivots; only members that this leaves apart are compared further.
+node throughout, and documents that meet in a group are first compared with
+one pivot; only members that this leaves apart are compared further.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,12 @@ from quoteflow.llm.components import components
 WIDTH = 5
 #: The ratio between a size band's ends.
 BAND = 1.6
-#: Bits of the second sketch.
+#: Bits of the second sketch at least; a larger set has as many as shingles, rounded up to a power of two.
 BITS = 1024
-#: Pivots of a group of documents that agree on a sketch word.
-PIVOTS = 3
+#: Further pivots of a group that the first one does not connect.
+PIVOTS = 2
+#: One in so many groups is compared in full before all are.
+FEW = 32
 #: Sketch words in a bucket, about, and how many a task gathers before it sends them on.
 BUCKET, GATHER = 2_000_000, 8_000_000
 #: Members compared at once; larger groups are cut into cells.
@@ -71,7 +74,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tables.slices(batches, "text"):
         rows = []
         for s in shingle_sets(batch.column("text").to_pylist()):
-            parity = np.bincount((s % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+            size = max(BITS, 1 << (len(s) - 1).bit_length())
+            parity = np.bincount((s % np.uint64(size)).astype(np.int64), minlength=size) & 1
             rows.append((len(s), node_of(s) if len(s) else None, np.packbits(parity.astype(np.uint8)).tobytes()))
         n, node, bits = zip(*rows)
         yield pa.RecordBatch.from_arrays(
@@ -90,7 +94,7 @@ def _frequent(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(found[n > 2].view(np.int64)), pa.array(n[n > 2])],
                                              names=["shingle", "n"])
 
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) < int(share * (1 << 52)))
     top = sample.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle") \
         .agg(F.sum("n").alias("n")).where("n >= 20").orderBy(F.desc("n"), "shingle").limit(FREQUENT).collect()
     return np.sort(np.array([r["shingle"] for r in top], np.int64).view(np.uint64))
@@ -182,7 +186,7 @@ def _sender(frequent: np.ndarray, buckets: int):
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket, the pairs of pivots and members, and the members of groups of three or more.
+    """Per bucket, the pairs of a pivot and a member, and the members of groups of three or more.
 
     A pair has no ``word``; a member has its group's word and no ``b``.
     """
@@ -205,14 +209,10 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.diff(word.astype(np.int64), prepend=-1))
         size = np.diff(np.append(starts, len(word)))
         group = np.repeat(np.arange(len(starts)), size)
-        pairs = []
-        for salt in range(PIVOTS):
-            rank = tables.mixed(node.view(np.uint64) + np.uint64(salt))
-            first = np.lexsort((rank, group))[starts]
-            pivot = node[first][group]
-            apart = pivot != node
-            pairs.append(np.column_stack([pivot[apart], node[apart]]))
-        pairs = np.unique(np.concatenate(pairs), axis=0)
+        # all groups rank their members alike, so near copies that meet in many groups have one pivot in most of them
+        pivot = node[np.lexsort((tables.mixed(node.view(np.uint64)), group))[starts]][group]
+        apart = pivot != node
+        pairs = np.unique(np.column_stack([pivot[apart], node[apart]]), axis=0)
         many = np.repeat(size > 2, size)
         names = (np.int64(parts[0]["bucket"]) << 32) + word[many].astype(np.int64)
         return pa.RecordBatch.from_arrays(
@@ -237,10 +237,19 @@ def _could_link(n: np.ndarray, m: int, differ: np.ndarray) -> np.ndarray:
     return (7 * differ <= n + m) & (4 * np.minimum(n, m) >= 3 * np.maximum(n, m))
 
 
+def _bits(rows: list[dict], size: int) -> np.ndarray:
+    """The sketches of sets, folded to ``size`` bytes each; sketches of that size or a multiple of it."""
+    bits = np.frombuffer(b"".join(r["data"] for r in rows), np.uint64)
+    return np.bitwise_xor.reduce(bits.reshape(len(rows), -1, size // 8), axis=1)
+
+
 def _by_bits(head: dict, members: list[dict]) -> np.ndarray:
-    bits = np.frombuffer(b"".join(m["data"] for m in members), np.uint64).reshape(len(members), -1)
-    differ = np.bitwise_count(bits ^ np.frombuffer(head["data"], np.uint64)).sum(axis=1, dtype=np.int64)
-    return _could_link(np.array([m["n"] for m in members]), head["n"], differ)
+    n, sizes = np.array([m["n"] for m in members]), np.array([len(m["data"]) for m in members])
+    differ = np.zeros(len(members), np.int64)
+    for size in np.unique(sizes):
+        at, common = np.flatnonzero(sizes == size), min(int(size), len(head["data"]))
+        differ[at] = np.bitwise_count(_bits([members[i] for i in at], common) ^ _bits([head], common)).sum(axis=1)
+    return _could_link(n, head["n"], differ)
 
 
 def _by_sets(head: dict, members: list[dict]) -> np.ndarray:
@@ -303,6 +312,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The linked ones of the pairs: bits first, then the sets of one document per node."""
+    pairs = tables.saved(pairs, "pairs")
     close = tables.saved(_compared(pairs, nodes.select("node", "n", "data"), _by_bits), "close-pairs")
     needed = close.select("a").union(close.select("b")).distinct().withColumnRenamed("a", "node")
     ids = nodes.join(needed, "node").select(F.col("first").alias("doc_id")).distinct()
@@ -317,16 +327,23 @@ def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A cell holds the members of one or of two parts of a group.
     """
     def pairs(rows: list[dict]) -> pa.RecordBatch:
+        rows.sort(key=lambda r: r["n"])
         node = np.array([r["node"] for r in rows], np.int64)
         label, n = np.array([r["label"] for r in rows]), np.array([r["n"] for r in rows])
-        bits = np.frombuffer(b"".join(r["data"] for r in rows), np.uint64).reshape(len(rows), -1)
-        a, b = [], []
-        for i in range(len(rows) - 1):
-            rest = np.flatnonzero(label[i + 1:] != label[i]) + i + 1
-            differ = np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            rest = rest[_could_link(n[rest], n[i], differ)]
-            a += [np.minimum(node[rest], node[i])]
-            b += [np.maximum(node[rest], node[i])]
+        sizes = np.array([len(r["data"]) for r in rows])
+        a, b = [node[:0]], [node[:0]]
+        for size in np.unique(sizes):
+            # a set's partners with more shingles have sketches of the same size or of twice that
+            start, end = np.searchsorted(sizes, [size, 2 * size + 1])
+            alike = groupby(rows[start:end], lambda r: len(r["data"]))
+            bits = np.concatenate([_bits(list(same), int(size)) for _, same in alike])
+            for i in range(start, np.searchsorted(sizes, size, "right")):
+                rest = np.arange(i + 1, min(end, np.searchsorted(n, 4 * n[i] // 3, "right")))
+                rest = rest[label[rest] != label[i]]
+                differ = np.bitwise_count(bits[rest - start] ^ bits[i - start]).sum(axis=1, dtype=np.int64)
+                rest = rest[_could_link(n[rest], n[i], differ)]
+                a.append(np.minimum(node[rest], node[i]))
+                b.append(np.maximum(node[rest], node[i]))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
     waiting: list[dict] = []
@@ -341,6 +358,16 @@ def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs(waiting)
 
 
+def _more_pivots(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of further pivots and members that are not connected with them yet, in groups that are still open."""
+    rows = groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    pivots = rows.groupBy("word").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.array(*[
+        F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(salt))) for salt in range(PIVOTS)
+    ]).alias("pivots")).where("low != high").select("word", F.explode("pivots").alias("pivot"))
+    return rows.join(pivots, "word").where("pivot.label != label") \
+        .select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
+
+
 def _left_apart(groups: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs still to compare in groups whose members are not all connected yet."""
     rows = groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -377,8 +404,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "sketch-meetings")
     links = _verified(met.where("b IS NOT NULL").select("a", "b").distinct(), nodes, docs)
     groups = met.where("b IS NULL").select(F.col("a").alias("node"), "word")
-    more = _verified(_left_apart(groups, components(links), nodes), nodes, docs)
-    labels = components(links.union(more)) if more.limit(1).count() else components(links)
+    labels = components(links)
+    # near copies meet in most of their groups: a few groups connect them, and the others then have little left to compare
+    few = groups.where(F.pmod(F.xxhash64("word"), F.lit(FEW)) == 0)
+    for further in (lambda: _more_pivots(groups, labels), lambda: _left_apart(few, labels, nodes),
+                    lambda: _left_apart(groups, labels, nodes)):
+        more = _verified(further(), nodes, docs)
+        if more.limit(1).count():
+            links = links.union(more)
+            labels = components(links)
     named = signed.select("doc_id", "n", "node").join(labels, "node", "left") \
         .withColumn("label", F.coalesce("label", "node"))
     smallest = named.where("n > 0").groupBy("label").agg(F.min("doc_id").alias("smallest"))
