@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -37,6 +38,8 @@ MEMORY = 1 << 20
 #: Marks that may follow a word, each a token of its own there.
 MARKS = frozenset(".,;:!?")
 SENTENCE_ENDS = frozenset(".!?。！？")
+#: What the vocabulary writes at the end of a token that ends a word.
+WORD_END = "</w>"
 
 
 #: Byte-level vocabularies write a byte as its Latin-1 character, and those that don't print as 256 and up.
@@ -44,6 +47,11 @@ _BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(
     b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 
 
+def _plain(word: str) -> bool:
+    """Whether the tokenizer changes no more than the case of a word, letter by letter."""
+    return unicodedata.is_normalized("NFC", word) and len(word.lower()) == len(word) and "\u03a3" not in word
+
+
 class WordIds:
     """The ids of texts, each distinct word being encoded once.
 
@@ -53,7 +61,8 @@ class WordIds:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.marks = {m: self._ids(m) for m in MARKS}
+        self.marks = {m: self._ids(m)[0] for m in MARKS}
+        self.letters, self.ends = self._letters()
         self.forget()
 
     def forget(self) -> None:
@@ -65,25 +74,54 @@ class WordIds:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _of_letters(self, word: str) -> list[int]:
-        """The ids of a word that is one piece to the tokenizer: letters alone, in composed form."""
-        if not unicodedata.is_normalized("NFC", word) or len(low := word.lower()) != len(word) or "\u03a3" in word:
-            return self._ids(word)
-        return [t.id for t in self.tokenizer.model.tokenize(low if low.isascii() else low.encode().decode("latin-1")
-                                                            .translate(_BYTE_LETTERS))]
+    def _letters(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        """An encoder of words that end in a line break, and which ids end a word.
+
+        The vocabulary marks a token that ends a word, and its ids rise in the
+        order of its merges, with the single characters that end a word first.
+        With a line break for that mark, plain merging by rank gives the same ids.
+        """
+        byte_of = {chr(_BYTE_LETTERS.get(b, b)): b for b in range(256)}
+        ranks, closing = {}, []
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            body = token.removesuffix(WORD_END) or token
+            if all(c in byte_of for c in body) and not (token.startswith("<|") and token.endswith("|>")):
+                ranks[bytes(byte_of[c] for c in body) + b"\n" * (body != token)] = i
+                closing += [i] * (body != token)
+        ends = np.zeros(max(ranks.values()) + 1, bool)
+        ends[closing] = True
+        return tiktoken.Encoding("letters", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={}), ends
 
     def _learn(self) -> None:
-        """Encode the new words; a mark after letters is a token of its own."""
+        """Encode the new words: all words of letters at once, and a mark after letters as a token of its own."""
         new, self.numbers.new = self.numbers.new, []
-        stems = [w[:-1] if w[-1:] in MARKS else w for w in new]
-        stems = [s if s.isalpha() else None for s in stems]
-        known = {s: self._of_letters(s) for s in {*stems} if s}
-        found = [self._ids(w) if s is None else known[s] + self.marks[w[-1]] if w[-1] in MARKS else known[s]
-                 for w, s in zip(new, stems)]
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        self.starts = np.concatenate([self.starts, ends])
+        stems = tables.Numbers()
+        entry, mark = np.empty(len(new), np.int64), np.zeros(len(new), np.int64)
+        slow = []
+        for i, word in enumerate(new):
+            marked = word[-1:] in MARKS
+            stem = word[:-1] if marked else word
+            if stem.isalpha() and (stem.isascii() or _plain(stem)):
+                entry[i] = stems[stem]
+                if marked:
+                    mark[i] = self.marks[word[-1]] + 1
+            else:
+                entry[i] = -1
+                slow.append(self._ids(word))
+        ids = self.letters.encode_to_numpy("\n".join([*stems, ""]).lower()) if stems else np.empty(0, np.uint32)
+        starts = np.append(0, np.flatnonzero(self.ends[ids]) + 1)
+        starts = np.append(starts, starts[-1] + np.cumsum(np.fromiter(map(len, slow), np.int64, len(slow))))
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(slow), np.uint32)])
+        entry[entry < 0] = len(stems) + np.arange(len(slow))
+        lengths = np.diff(starts)[entry]
+        ends = np.cumsum(lengths + (mark > 0))
+        found = np.empty(ends[-1], np.uint32)
+        found[ends[mark > 0] - 1] = mark[mark > 0] - 1
+        inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        found[np.repeat(ends - (mark > 0) - lengths, lengths) + inside] = ids[np.repeat(starts[entry], lengths) + inside]
+        self.ids = np.concatenate([self.ids, found])
         self.closes = np.concatenate([self.closes, [w[-1:] in SENTENCE_ENDS for w in new]])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids in a row, the number of ids of each text, and the places after a sentence."""
