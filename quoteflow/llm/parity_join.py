@@ -313,7 +313,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The linked ones of the pairs: bits first, then the sets of one document per node."""
     pairs = tables.saved(pairs, "pairs")
+    if pairs.isEmpty():
+        return pairs
     close = tables.saved(_compared(pairs, nodes.select("node", "n", "data"), _by_bits), "close-pairs")
+    if close.isEmpty():
+        return close
     needed = close.select("a").union(close.select("b")).distinct().withColumnRenamed("a", "node")
     ids = nodes.join(needed, "node").select(F.col("first").alias("doc_id")).distinct()
     sets = docs.select("doc_id", "text").join(ids, "doc_id").select("text").mapInArrow(
@@ -410,7 +414,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     for further in (lambda: _more_pivots(groups, labels), lambda: _left_apart(few, labels, nodes),
                     lambda: _left_apart(groups, labels, nodes)):
         more = _verified(further(), nodes, docs)
-        if more.limit(1).count():
+        if not more.isEmpty():
             links = links.union(more)
             labels = components(links)
     named = signed.select("doc_id", "n", "node").join(labels, "node", "left") \
