@@ -9,9 +9,9 @@ is the origin).
 The walk is computed for all nodes at once by **pointer doubling**: each
 round joins every unresolved node with the state of the node it currently
 jumps to, which doubles the distance covered, so chains of any length
-resolve in a logarithmic number of joins.  State is checkpointed to the
-shared checkpoint folder after every round, which cuts the lineage and
-lets a lost executor recompute one round instead of the whole chain.
+resolve in a logarithmic number of joins.  State is written to the shared
+checkpoint folder after every round, which cuts the lineage and lets a lost
+executor recompute one round instead of the whole chain.
 
 Nodes still unresolved after enough rounds to cover any simple path lie
 on, or lead into, a cycle.  Doubling also finds each cycle's length and the
@@ -71,7 +71,7 @@ def _doubled(state: DataFrame, rounds: int) -> DataFrame:
     for _ in range(rounds):
         if state.where(~F.col("done")).isEmpty():
             break
-        state = _double(state).checkpoint()
+        state = runtime.written(_double(state), "chain-state")
     return state
 
 
@@ -84,13 +84,13 @@ def _round_cycles(edges: DataFrame, stuck: DataFrame, rounds: int) -> DataFrame:
     then resolved as chains that end where they enter a cycle; the walk goes
     once round and stops before the entry.
     """
-    ring = edges.join(stuck.select(F.col("jump").alias("node")).distinct(), "node").checkpoint()
+    ring = runtime.written(edges.join(stuck.select(F.col("jump").alias("node")).distinct(), "node"), "rings")
     least = ring.select("node", F.col("next").alias("jump"), F.least("node", "next").alias("least"))
     for _ in range(rounds):
         ahead = least.select(F.col("node").alias("jump"), F.col("jump").alias("further"),
                              F.col("least").alias("ahead"))
-        least = least.join(ahead, "jump").select(
-            "node", F.col("further").alias("jump"), F.least("least", "ahead").alias("least")).checkpoint()
+        least = runtime.written(least.join(ahead, "jump").select(
+            "node", F.col("further").alias("jump"), F.least("least", "ahead").alias("least")), "ring-state")
     lengths = least.groupBy("least").agg(F.count(F.lit(1)).alias("length"))
     entries = (ring.select(F.col("next").alias("entry"), F.col("node").alias("before"))
                .join(least.select(F.col("node").alias("entry"), "least"), "entry")
@@ -101,7 +101,7 @@ def _round_cycles(edges: DataFrame, stuck: DataFrame, rounds: int) -> DataFrame:
              .select("node", F.when(~on_ring, F.col("next")).alias("jump"),
                      F.when(on_ring, 0).otherwise(1).cast("bigint").alias("dist"), on_ring.alias("done"),
                      F.when(on_ring, F.col("node")).alias("origin"), F.lit(False).alias("known")))
-    entered = _doubled(tails.checkpoint(), rounds).withColumnRenamed("origin", "entry")
+    entered = _doubled(runtime.written(tails, "ring-tails"), rounds).withColumnRenamed("origin", "entry")
     return entered.join(entries, "entry").select(
         "node", F.col("before").alias("origin"), (F.col("dist") + F.col("length") - 1).alias("dist"), "known")
 
@@ -112,11 +112,10 @@ def chain_origins(edges: DataFrame) -> DataFrame:
     ``edges`` has one row per node; ``next`` may be NULL or name a value that
     is not a node.
     """
-    runtime.checkpoint_root(edges.sparkSession)
-    edges = edges.select("node", "next").checkpoint()
+    edges = runtime.written(edges.select("node", "next"), "chain-edges")
     n = edges.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
-    state = _doubled(_initial(edges).checkpoint(), rounds)
+    state = _doubled(runtime.written(_initial(edges), "chain-state"), rounds)
     resolved = state.where(F.col("done")).select(
         "node", "origin", F.col("dist"), "known")
     stuck = state.where(~F.col("done"))

@@ -138,10 +138,7 @@ def _seeded(spark: SparkSession, folder: str, label: str) -> Warehouse:
 
 def _staging_after_batch(wh: Warehouse, spark: SparkSession, folder: str) -> DataFrame:
     batch = source(spark, folder, "quote_batch")
-    bad = quarantine_rows(batch)
-    if wh.exists(rf.QUARANTINE):
-        bad = wh.read(rf.QUARANTINE).unionByName(bad)
-    wh.publish(rf.QUARANTINE, bad)
+    rf.add_to_quarantine(wh, batch, max(wh.versions(rf.QUARANTINE), default=0))
     return rf.update_staging(wh, batch, wh.versions(rf.STAGING)[-1])
 
 
@@ -149,15 +146,15 @@ def stg_loans_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Admit the new batch into staging past the event-time mark, replacing rows by quote_ref."""
     _session(spark)
     wh = _warehouse(spark, "stg_loans_incremental")
-    wh.publish_by_date(rf.STAGING, models.stg_loans(source(spark, folder, "quote_feed")))
+    wh.publish_by_period(rf.STAGING, models.stg_loans(source(spark, folder, "quote_feed")))
     return _staging_after_batch(wh, spark, folder)
 
 
 def _structured_incremental(spark: SparkSession, folder: str, table: str, build,
                             label: str) -> DataFrame:
     wh = _warehouse(spark, label)
-    staging = wh.publish_by_date(rf.STAGING, _staging(spark, folder))
-    wh.publish_by_date(table, build(staging))
+    staging = wh.publish_by_period(rf.STAGING, _staging(spark, folder))
+    wh.publish_by_period(table, build(staging))
     rf.update_staging(wh, source(spark, folder, "quote_batch"), 1)
     return rf.update_from_staging(wh, table, build, 2, 1)
 
@@ -180,7 +177,7 @@ def dim_customer_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Re-rank staged history and upsert winners from the newest loads by customer_ref."""
     _session(spark)
     wh = _warehouse(spark, "dim_customer_incremental")
-    staging = wh.publish_by_date(rf.STAGING, _staging(spark, folder))
+    staging = wh.publish_by_period(rf.STAGING, _staging(spark, folder))
     stored = wh.publish(rf.CUSTOMERS, models.dim_customer(staging))
     staging = rf.update_staging(wh, source(spark, folder, "quote_batch"), 1)
     return wh.publish(rf.CUSTOMERS, incremental.dim_customer_incremental(stored, staging))

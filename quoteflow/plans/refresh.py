@@ -17,7 +17,7 @@ keyed by the batch id, so a batch can never be appended twice.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -32,7 +32,8 @@ from quoteflow.plans import incremental, models
 from quoteflow.schema import RAW_COLUMNS
 from quoteflow.sources.csv_feed import read_quote_csv
 from quoteflow.sources.feeds import mounted
-from quoteflow.sources.warehouse import Warehouse, batch_id_for, stamp
+from quoteflow.sources.warehouse import (LOAD_PERIOD, Warehouse, batch_id_for, load_date, stamp,
+                                         stored_period)
 
 RAW = "raw.quote_feed"
 STAGING = "staging.stg_loans"
@@ -66,15 +67,28 @@ def replace_quotes(wh: Warehouse, table: str, delta: DataFrame, stored: int,
                    version: int | None = None) -> DataFrame:
     """The stored version with the rows of ``delta`` in place of all rows of their quotes.
 
-    Only load dates that hold new or replaced rows are written again; finding
-    them reads two columns of the table.  Their list is bounded by the calendar.
+    New loads get a folder per date.  Of the stored periods only those that
+    hold replaced rows, or the same dates, are written again; finding them
+    reads one column of the table.  Their list is bounded by the calendar.
     """
-    day = F.to_date("load_timestamp").cast("string")
-    replaced = wh.read(table, stored).join(delta.select("quote_ref"), "quote_ref", "left_semi")
-    touched = {r[0] for r in delta.select(day).union(replaced.select(day)).distinct().collect()}
-    rows = keyed_upsert(wh.read_dates(table, stored, touched), delta, ["quote_ref"])
-    kept = {d: folder for d, folder in wh.date_folders(table, stored).items() if d not in touched}
-    return wh.publish_by_date(table, rows, version, kept=kept)
+    new, folders = delta.withColumn(LOAD_PERIOD, load_date()), wh.periods(table, stored)
+    holders = new.select(LOAD_PERIOD)
+    if folders:
+        holders = holders.union(wh.read(table, stored).select("quote_ref", stored_period().alias(LOAD_PERIOD))
+                                .join(delta.select("quote_ref"), "quote_ref", "left_semi").select(LOAD_PERIOD))
+    touched = {r[0] for r in holders.distinct().collect()}
+    rows = new
+    if touched & folders.keys():
+        old = wh.read_periods(table, stored, touched)
+        rows = keyed_upsert(old.select("*", stored_period().alias(LOAD_PERIOD)), new, ["quote_ref"])
+    kept = {period: folder for period, folder in folders.items() if period not in touched}
+    return wh.publish_by_period(table, rows, version, kept=kept)
+
+
+def add_to_quarantine(wh: Warehouse, raw_batch: DataFrame, stored: int, version: int | None = None) -> DataFrame:
+    """Add a batch's rows that cannot be typed to the stored quarantine (version 0: none yet), in files of their own."""
+    return wh.publish_by_period(QUARANTINE, quarantine_rows(raw_batch).withColumn(LOAD_PERIOD, load_date()), version,
+                                kept=wh.periods(QUARANTINE, stored) if stored else None)
 
 
 def update_staging(wh: Warehouse, raw_batch: DataFrame, stored: int,
@@ -88,19 +102,20 @@ def update_from_staging(wh: Warehouse, table: str, select: Callable[[DataFrame],
                         staging: int, stored: int, version: int | None = None) -> DataFrame:
     """Bring the fact or the applications up to date with staging rows of newer loads.
 
-    The newest stored load lies in the table's last load date, so both tables
-    are read from that date on.
+    The newest stored load lies in the table's last month, so both tables are
+    read from that month on.
     """
-    last = max(wh.date_folders(table, stored), default="")
-    recent = wh.read_dates(STAGING, staging, [d for d in wh.date_folders(STAGING, staging) if d >= last])
-    delta = incremental.newer_loads(wh.read_dates(table, stored, [last]), recent)
+    last = max(wh.periods(table, stored), default="")[:len("2024-05")]
+    stored_rows, recent = (wh.read_periods(t, v, [p for p in wh.periods(t, v) if p >= last])
+                           for t, v in ((table, stored), (STAGING, staging)))
+    delta = incremental.newer_loads(stored_rows, recent)
     return replace_quotes(wh, table, select(delta), stored, version)
 
 
 def build_structured(wh: Warehouse, staging: DataFrame) -> None:
     """Build the fact and the two dimensions from staging."""
-    wh.publish_by_date(FACT, models.fact_quote(staging))
-    wh.publish_by_date(APPLICATIONS, models.dim_applications(staging))
+    wh.publish_by_period(FACT, models.fact_quote(staging))
+    wh.publish_by_period(APPLICATIONS, models.dim_applications(staging))
     wh.publish(CUSTOMERS, models.dim_customer(staging))
 
 
@@ -132,8 +147,8 @@ def full_build(wh: Warehouse, raw: DataFrame, checks: DataFrame | None = None, *
     written - the state a daily refresh starts from, since it rebuilds the
     reports itself.
     """
-    staging = wh.publish_by_date(STAGING, models.stg_loans(raw))
-    wh.publish(QUARANTINE, quarantine_rows(raw))
+    staging = wh.publish_by_period(STAGING, models.stg_loans(raw))
+    wh.publish_by_period(QUARANTINE, quarantine_rows(raw))
     build_structured(wh, staging)
     if reports:
         build_reports(wh)
@@ -163,6 +178,25 @@ class RefreshRun:
         fs, p = self._fs(f"{self.folder}/{step}.done")
         fs.create(p, True).close()
 
+    def claim(self, tables: Iterable[str]) -> None:
+        """Bind the run to its raw tables; the same run with other ones would lose their rows."""
+        path, mine = f"{self.folder}/raw_tables.json", sorted(tables)
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            self.wh._write_text(path, json.dumps(mine))
+        elif (before := json.loads(self.wh._read_text(path))) != mine:
+            raise ValueError(f"run {self.batch_id} loads {before}, not {mine}; run all feeds together, or name a later run")
+
+    def finish(self) -> None:
+        """Record the versions that the run wrote, all at once: the record appears by one rename."""
+        written = {k.removesuffix("+"): v for k, v in self.plan().items() if k.endswith("+")}
+        target = f"{self.wh.root}/_finished/{written[CUSTOMER_DETAIL]:06d}"
+        fs, p = self._fs(target)
+        if not fs.exists(p):
+            self.wh._write_text(f"{self.folder}/finished/tables.json", json.dumps(written))
+            fs.mkdirs(p.getParent())
+            fs.rename(self._fs(f"{self.folder}/finished")[1], p)
+
     def plan(self) -> dict[str, int]:
         """Versions read and written by this run; recorded once, reused on restart."""
         fs, p = self._fs(f"{self.folder}/plan.json")
@@ -180,18 +214,21 @@ class RefreshRun:
         return plan
 
 
-def daily_refresh(wh: Warehouse, batch: DataFrame, batch_id: str, checks: DataFrame, *,
-                  stop_after: str | None = None, fail_on_checks: bool = False,
-                  raw_table: str = RAW) -> DataFrame:
+def daily_refresh(wh: Warehouse, batch: DataFrame | Mapping[str, DataFrame], batch_id: str,
+                  checks: DataFrame, *, stop_after: str | None = None, fail_on_checks: bool = False) -> DataFrame:
     """Append ``batch`` to raw and bring every table up to date; returns customer_detail.
 
-    In a new warehouse the first batch builds every table.  An empty batch
-    changes no model.
+    Several feeds are given as batches by the name of their raw table; the
+    models then take all of them in at once.  In a new warehouse the first
+    batch builds every table.  An empty batch changes no model.  Once every
+    step is done, ``finished_tables`` shows the run's tables.
 
     ``stop_after`` ends the run after the named step (as an outage would);
     calling again with the same batch and batch id finishes it.
     """
+    batches = batch if isinstance(batch, Mapping) else {RAW: batch}
     run = RefreshRun(wh, batch_id)
+    run.claim(batches)
     v = run.plan()
 
     def read(table: str, after: bool = False) -> DataFrame:
@@ -205,23 +242,22 @@ def daily_refresh(wh: Warehouse, batch: DataFrame, batch_id: str, checks: DataFr
             raise RefreshStopped(name)
 
     def append_raw() -> None:
-        wh.write_raw_batch(raw_table, batch, batch_id)
+        for table, rows in batches.items():
+            wh.write_raw_batch(table, rows, batch_id)
 
     def staging() -> None:
-        raw_batch = wh.read_raw(raw_table, [batch_id])
+        raw_batch = reduce(DataFrame.unionByName, [wh.read_raw(table, [batch_id]) for table in batches])
         if v[STAGING]:
             update_staging(wh, raw_batch, v[STAGING], v[f"{STAGING}+"])
         else:
-            wh.publish_by_date(STAGING, models.stg_loans(raw_batch), v[f"{STAGING}+"])
-        bad = quarantine_rows(raw_batch)
-        wh.publish(QUARANTINE, read(QUARANTINE).unionByName(bad) if v[QUARANTINE] else bad,
-                   v[f"{QUARANTINE}+"])
+            wh.publish_by_period(STAGING, models.stg_loans(raw_batch), v[f"{STAGING}+"])
+        add_to_quarantine(wh, raw_batch, v[QUARANTINE], v[f"{QUARANTINE}+"])
 
     def structured(table: str, select: Callable[[DataFrame], DataFrame]) -> None:
         if v[table]:
             update_from_staging(wh, table, select, v[f"{STAGING}+"], v[table], v[f"{table}+"])
         else:
-            wh.publish_by_date(table, select(read(STAGING, True)), v[f"{table}+"])
+            wh.publish_by_period(table, select(read(STAGING, True)), v[f"{table}+"])
 
     def fact() -> None:
         structured(FACT, models.fact_quote)
@@ -252,22 +288,45 @@ def daily_refresh(wh: Warehouse, batch: DataFrame, batch_id: str, checks: DataFr
     for name, work in zip(REFRESH_STEPS, (append_raw, staging, fact, apps, customers, app_agg,
                                           detail, checks_step)):
         step(name, work)
+    run.finish()
     return read(CUSTOMER_DETAIL, True)
 
 
-def run_feed(spark: SparkSession, feed: Row, checks: DataFrame, load_time: datetime, *,
-             root: str | None = None) -> Warehouse:
-    """One scheduled run of a configured feed, from its file to checked reports.
+def finished_tables(wh: Warehouse) -> dict[str, int]:
+    """The version of every table as the last finished run left it.
+
+    Readers that take these versions never see tables of two runs mixed, also
+    while a run is writing.  Empty before the first run has finished.
+    """
+    runs = sorted(name for name in wh._children(f"{wh.root}/_finished"))
+    return json.loads(wh._read_text(f"{wh.root}/_finished/{runs[-1]}/tables.json")) if runs else {}
+
+
+def run_feeds(spark: SparkSession, feeds: Sequence[Row], checks: DataFrame, load_time: datetime, *,
+              root: str | None = None) -> list[Warehouse]:
+    """One scheduled run of the configured feeds, from their files to checked reports; returns the warehouses.
 
-    The load time names the run: calling again with the same one finishes a
-    stopped run.  A missing file fails the run before anything is written.
-    ``root`` mounts the configured paths under a prefix.
+    All enabled feeds of a warehouse enter its models together, so none is
+    taken for a replay of another.  The load time names the run: calling
+    again with the same one finishes a stopped run.  A feed without a table or a
+    missing file fails the run before anything is written.  ``root`` mounts the
+    configured paths under a prefix.
     """
-    wh = Warehouse(spark, mounted(root, feed["database_path"]))
-    batch = stamp(read_quote_csv(spark, mounted(root, feed["file_path"])), load_time)
-    daily_refresh(wh, batch.select(*RAW_COLUMNS), batch_id_for(load_time), checks,
-                  raw_table=f"{feed['schema_name']}.{feed['table_name']}")
-    return wh
+    stores: dict[str, dict[str, DataFrame]] = {}
+    for feed in sorted(feeds, key=lambda f: f["feed_name"]):
+        if feed["enabled"] is False:
+            continue
+        if feed["schema_name"] is None or feed["table_name"] is None:
+            raise ValueError(f"feed {feed['feed_name']} names no table")
+        rows = stamp(read_quote_csv(spark, mounted(root, feed["file_path"])), load_time).select(*RAW_COLUMNS)
+        batches = stores.setdefault(feed["database_path"], {})
+        table = f"{feed['schema_name']}.{feed['table_name']}"
+        batches[table] = batches[table].unionByName(rows) if table in batches else rows
+    done = []
+    for path, batches in stores.items():
+        done.append(Warehouse(spark, mounted(root, path)))
+        daily_refresh(done[-1], batches, batch_id_for(load_time), checks)
+    return done
 
 
 def checks_with_sizes(wh: Warehouse) -> DataFrame:
@@ -278,14 +337,15 @@ def checks_with_sizes(wh: Warehouse) -> DataFrame:
     return wh.read(CHECK_REPORT).join(reduce(DataFrame.unionByName, sizes), "model_name", "left")
 
 
-def backfill_late_quotes(wh: Warehouse) -> DataFrame:
+def backfill_late_quotes(wh: Warehouse, raw_tables: Sequence[str] = (RAW,)) -> DataFrame:
     """Put back the quotes that daily runs dropped as late; returns the corrected customer_detail.
 
     Staging becomes the current version of every quote of the raw history, so
     a late version never replaces a later one and a second call changes
     nothing.  Every other table is rebuilt from it.
     """
-    staging = wh.publish_by_date(STAGING, models.current_quotes(models.stg_loans(wh.read_raw(RAW))))
+    raw = reduce(DataFrame.unionByName, [wh.read_raw(table) for table in raw_tables])
+    staging = wh.publish_by_period(STAGING, models.current_quotes(models.stg_loans(raw)))
     build_structured(wh, staging)
     build_reports(wh)
     return wh.read(CUSTOMER_DETAIL)

@@ -17,14 +17,14 @@ import uuid
 from collections.abc import Callable
 
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # a table kept by load date has a folder per date; by default each is listed by a task of its own
+    # a table kept by load period has many folders; by default each is listed by a task of its own
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
@@ -64,6 +64,17 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/quoteflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df``, written to the shared folder and read back.
+
+    Unlike a checkpoint this also resets Spark's estimate of the table's
+    size, which joins multiply from round to round.
+    """
+    path = new_workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _EXPRESSIONS: dict = {}
 
 

@@ -19,10 +19,12 @@ table, and a job can read the current version while it writes the next.
 Old versions are left in place for time travel; removing them is a
 retention decision for the operator.
 
-A model table may be **kept by load date**: its version folder then holds
-only the dates written anew, and ``_dates.json`` names the folder of every
-date, those of earlier versions included.  An update thus writes no more than
-the dates it changes.  A version may be removed once no later one names it.
+A model table may be **kept by load period**: history lies in one folder per
+month of its loads, and each later load date in a folder of its own.  A
+version folder then holds only the periods written anew, and ``_periods.json``
+names the folder of every period, those of earlier versions included.  An
+update thus writes no more than the periods it changes.  A version may be
+removed once no later one names it.
 
 Both layouts assume one writer per table at a time.
 """
@@ -34,12 +36,14 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "load_batch"
-LOAD_DATE = "load_date"
+LOAD_PERIOD = "load_period"
+#: The period of rows without a load time; it sorts before all others.
+NO_PERIOD = "0000-00"
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
@@ -158,8 +162,8 @@ class Warehouse:
         if not versions:
             raise FileNotFoundError(f"table {table} has no committed version")
         v = versions[-1] if version is None else version
-        if self._exists(f"{self.path(table)}/version={v:06d}/_dates.json"):
-            return self.read_dates(table, v, self.date_folders(table, v))
+        if self._exists(f"{self.path(table)}/version={v:06d}/_periods.json"):
+            return self.read_periods(table, v, self.periods(table, v))
         return self.spark.read.parquet(f"{self.path(table)}/version={v:06d}")
 
     def _next_version(self, table: str) -> int:
@@ -179,41 +183,61 @@ class Warehouse:
             df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
-    # -- model tables kept by load date ---------------------------------------
-    def date_folders(self, table: str, version: int) -> dict[str, str]:
-        """The folder of every load date of a version."""
-        return json.loads(self._read_text(f"{self.path(table)}/version={version:06d}/_dates.json"))["folders"]
+    # -- model tables kept by load period -------------------------------------
+    def periods(self, table: str, version: int) -> dict[str, str]:
+        """The folder of every load period of a version: months (``2024-05``) and single dates (``2024-05-01``)."""
+        return json.loads(self._read_text(f"{self.path(table)}/version={version:06d}/_periods.json"))["folders"]
 
-    def read_dates(self, table: str, version: int, dates: Iterable[str]) -> DataFrame:
-        """The rows of some load dates of a version; no other file is listed or read."""
+    def read_periods(self, table: str, version: int, periods: Iterable[str]) -> DataFrame:
+        """The rows of some load periods of a version; no other file is listed or read."""
         base = self.path(table)
-        stored = json.loads(self._read_text(f"{base}/version={version:06d}/_dates.json"))
+        stored = json.loads(self._read_text(f"{base}/version={version:06d}/_periods.json"))
         schema = StructType.fromJson(stored["schema"])
-        paths = [f"{base}/{stored['folders'][d]}" for d in dates if d in stored["folders"]]
+        paths = [f"{base}/{stored['folders'][p]}" for p in periods if p in stored["folders"]]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def publish_by_date(self, table: str, df: DataFrame, version: int | None = None, *,
-                        kept: Mapping[str, str] | None = None) -> DataFrame:
-        """Write ``df`` by the date of its ``load_timestamp`` as the next version; return that version.
+    def publish_by_period(self, table: str, df: DataFrame, version: int | None = None, *,
+                          kept: Mapping[str, str] | None = None) -> DataFrame:
+        """Write ``df`` by load period as the next version; return that version.
 
-        ``kept`` names the folders of dates that stay as they are.  The version
-        counts only once its list of folders is complete; ``version`` pins its
-        number as in ``publish``.
+        A column ``load_period`` of ``df`` names each row's period; without one
+        it is the month of ``load_timestamp``.  ``kept`` names the folders of
+        periods that stay as they are.  The version counts only once its list
+        of folders is complete; ``version`` pins its number as in ``publish``.
         """
         version = version or self._next_version(table)
         target = f"{self.path(table)}/version={version:06d}"
         if not self._exists(f"{target}/_SUCCESS"):
-            (df.withColumn(LOAD_DATE, F.to_date("load_timestamp")).hint("rebalance", LOAD_DATE)
+            rows = df if LOAD_PERIOD in df.columns else df.withColumn(LOAD_PERIOD, load_month())
+            (rows.hint("rebalance", LOAD_PERIOD)
              .write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-             .partitionBy(LOAD_DATE).parquet(target))
-            written = {name.split("=", 1)[1]: f"version={version:06d}/{name}"
-                       for name in self._children(target) if name.startswith(f"{LOAD_DATE}=")}
-            self._write_text(f"{target}/_dates.json", json.dumps(
-                {"schema": df.schema.jsonValue(), "folders": {**(kept or {}), **written}}))
+             .partitionBy(LOAD_PERIOD).parquet(target))
+            folders = dict(kept or {})
+            for name in self._children(target):
+                if name.startswith(f"{LOAD_PERIOD}="):
+                    period = name.split("=", 1)[1]
+                    folders[period if period not in folders else f"{period}.{version}"] = f"version={version:06d}/{name}"
+            self._write_text(f"{target}/_periods.json", json.dumps(
+                {"schema": df.drop(LOAD_PERIOD).schema.jsonValue(), "folders": folders}))
             self._write_text(f"{target}/_SUCCESS", "")
         return self.read(table, version)
 
 
+def load_month() -> Column:
+    """The month of a row's load, as the name of its period."""
+    return F.coalesce(F.date_format("load_timestamp", "yyyy-MM"), F.lit(NO_PERIOD))
+
+
+def load_date() -> Column:
+    """The date of a row's load, as the name of its period."""
+    return F.coalesce(F.date_format("load_timestamp", "yyyy-MM-dd"), F.lit(NO_PERIOD))
+
+
+def stored_period() -> Column:
+    """The load period of a row read from a table that is kept by load period."""
+    return F.regexp_extract("_metadata.file_path", f"{LOAD_PERIOD}=([^/]+)", 1)
+
+
 def same_columns(expected: Sequence[str], actual: Sequence[str]) -> bool:
     return list(expected) == list(actual)
 

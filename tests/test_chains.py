@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from quoteflow.operators.chains import chain_origins
 from quoteflow.plans import jobs, reports_sql
 from tests.conftest import assert_matches_sql
@@ -52,6 +54,13 @@ def test_a_cycle_with_a_long_tail(spark):
         n + i: (16, n + i, False) for i in range(5)}
 
 
+def test_a_large_ring(spark):
+    n = 10_000
+    ring = spark.range(n).select(F.col("id").alias("node"), F.pmod(F.col("id") + 1, F.lit(n)).alias("next"))
+    found = chain_origins(ring)
+    assert found.where(F.col("origin") == F.pmod(F.col("node") - 1, F.lit(n))).where(f"depth = {n - 1} AND NOT known").count() == n
+
+
 def test_loan_chain_origin_matches_expected_sql(spark, small, odd):
     for folder in (small, odd):
         assert_matches_sql(jobs.loan_chain_origin(spark, folder),

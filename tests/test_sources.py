@@ -6,9 +6,10 @@ from __future__ import annotations
 import csv
 import os
 import tempfile
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from quoteflow.plans import incremental, models, refresh
@@ -144,17 +145,35 @@ def test_feeds_run_in_order_and_stop_at_the_first_failure(spark, folder):
     assert Warehouse(spark, folder + "/wh").read_raw("raw.quotes").count() == 2
 
 
-def test_an_update_writes_only_the_load_dates_it_changes(spark, folder):
+def test_an_update_writes_only_the_periods_it_changes(spark, folder):
     wh = Warehouse(spark, folder)
-    days = [raw_frame(spark, sample_rows()[:6], LOAD_1), raw_frame(spark, sample_rows()[8:], LOAD_2)]
-    wh.publish_by_date(refresh.STAGING, models.stg_loans(days[0].unionByName(days[1])))
+    days = [raw_frame(spark, sample_rows()[:6], LOAD_1), raw_frame(spark, sample_rows()[8:], LOAD_2 + timedelta(days=40))]
+    wh.publish_by_period(refresh.STAGING, models.stg_loans(days[0].unionByName(days[1])))
     later = raw_frame(spark, [sample_rows()[9] | {"quote_time": "1/10/2020 9:00"}], T0)
     after = refresh.update_staging(wh, later, 1)
-    folders = wh.date_folders(refresh.STAGING, 2)
-    assert {day: path.split("/")[0] for day, path in folders.items()} == {
-        "2020-10-01": "version=000001", "2020-10-02": "version=000002", "2024-05-01": "version=000002"}
+    folders = wh.periods(refresh.STAGING, 2)
+    assert {period: path.split("/")[0] for period, path in folders.items()} == {
+        "2020-10": "version=000001", "2020-11": "version=000002", "2024-05-01": "version=000002"}
     expected = incremental.stg_loans_incremental(wh.read(refresh.STAGING, 1), later)
     assert spark_rows(after) == spark_rows(expected)
     empty = refresh.update_staging(wh, later.where("false"), 2)
     assert spark_rows(empty) == spark_rows(after)
-    assert wh.date_folders(refresh.STAGING, 3) == folders
+    assert wh.periods(refresh.STAGING, 3) == folders
+
+
+def test_feeds_with_one_load_time_all_reach_the_models(spark, folder):
+    """Two feeds of one warehouse; the run is repeated, and then tried with one feed alone."""
+    os.makedirs(os.path.join(folder, "in"), exist_ok=True)
+    _write_csv(os.path.join(folder, "in", "a.csv"), CSV_HEADERS, [_row(i) for i in range(1, 5)])
+    _write_csv(os.path.join(folder, "in", "b.csv"), CSV_HEADERS, [_row(i) for i in range(11, 17)])
+    configured = [Row(feed_name=name, database_path="/wh", schema_name="raw", file_path=f"/in/{name}.csv",
+                      table_name=name, enabled=enabled) for name, enabled in (("a", None), ("b", True), ("c", False))]
+    checks = spark.createDataFrame([(1, "stg_loans", "unique", "quote_ref")],
+                                   "check_id long, model_name string, check_type string, column_name string")
+    for _ in range(2):
+        [wh] = refresh.run_feeds(spark, configured, checks, T0, root=folder)
+        assert wh.read(refresh.STAGING).count() == wh.read(refresh.FACT).count() == 10
+        assert refresh.finished_tables(wh) == dict.fromkeys(
+            [*refresh.MODEL_TABLES.values(), refresh.QUARANTINE, refresh.CHECK_REPORT], 1)
+    with pytest.raises(ValueError, match="run all feeds together"):
+        refresh.run_feeds(spark, configured[:1], checks, T0, root=folder)
