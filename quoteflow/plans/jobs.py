@@ -211,6 +211,19 @@ def resume_refresh(spark: SparkSession, folder: str, stop_after: str = "dim_appl
     return rf.daily_refresh(wh, batch, RUN_ID, checks)
 
 
+#: Customers without data since then are purged.
+RETAINED_FROM = datetime(2022, 1, 1, tzinfo=timezone.utc)
+
+
+def purge_expired_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after customers without data since 2022 are deleted from it and from all that is built from it."""
+    _session(spark)
+    wh = _seeded(spark, folder, "before_purge")
+    purged = rf.purge_customers(wh, RETAINED_FROM, runtime.new_workspace(spark, "purge_expired_customers"))
+    runtime.remove_workspace(spark, wh.root)
+    return purged.read_raw(rf.RAW)
+
+
 # -- checks ------------------------------------------------------------------
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,3 +166,9 @@ LOAD_STAMP_SQL = "SELECT " + _RAW_TEXT + """,
 RAW_CREATE_SQL = "SELECT * FROM quote_batch"
 
 RAW_APPEND_SQL = "SELECT * FROM quote_feed UNION ALL SELECT * FROM quote_batch"
+
+PURGE_EXPIRED_CUSTOMERS_SQL = """
+SELECT * FROM quote_feed
+WHERE customer_ref IS NULL OR customer_ref IN (
+  SELECT customer_ref FROM quote_feed
+  WHERE load_timestamp IS NULL OR load_timestamp >= TIMESTAMPTZ '2022-01-01 00:00:00+00')"""

@@ -351,6 +351,23 @@ def backfill_late_quotes(wh: Warehouse, raw_tables: Sequence[str] = (RAW,)) -> D
     return wh.read(CUSTOMER_DETAIL)
 
 
+def purge_customers(wh: Warehouse, cutoff: datetime, root: str) -> Warehouse:
+    """A warehouse under ``root`` without the customers whose last data arrived before ``cutoff``.
+
+    Parquet files can't lose single rows, and older versions of a table would
+    keep them.  So the remaining raw rows are written to a new place, every
+    table is built from them, and nothing of a purged customer is left there.
+    The old warehouse is to be deleted by its owner once readers have moved.
+    Rows without a customer stay.
+    """
+    raw = wh.read_raw(RAW)
+    recent = F.coalesce(F.col("load_timestamp") >= F.lit(cutoff), F.lit(True))
+    expired = raw.groupBy("customer_ref").agg(F.max(recent).alias("recent")).where("NOT recent").select("customer_ref")
+    purged = Warehouse(wh.spark, root)
+    seed_warehouse(purged, raw.join(expired, "customer_ref", "left_anti").select(*raw.columns), reports=True)
+    return purged
+
+
 def seed_warehouse(wh: Warehouse, raw_history: DataFrame, batch_id: str = "history", *,
                    reports: bool = False) -> None:
     """Store an existing raw history as one raw load and build the tables over it."""

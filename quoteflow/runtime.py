@@ -59,9 +59,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_WORKSPACES: set[str] = set()
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
-    return f"{checkpoint_root(spark)}/quoteflow/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/quoteflow/{label}-{uuid.uuid4().hex[:12]}"
+    _WORKSPACES.add(path)
+    return path
+
+
+def remove_workspace(spark: SparkSession, path: str) -> None:
+    """Delete a workspace of this run; any other folder is refused."""
+    if path not in _WORKSPACES:
+        raise ValueError(f"{path} is no workspace of this run")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _WORKSPACES.remove(path)
 
 
 def written(df: DataFrame, label: str) -> DataFrame:

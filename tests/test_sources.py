@@ -4,6 +4,7 @@ versioned replacement and configured multi-feed loads."""
 from __future__ import annotations
 
 import csv
+import json
 import os
 import tempfile
 from datetime import datetime, timedelta, timezone
@@ -12,12 +13,13 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from quoteflow import runtime
 from quoteflow.plans import incremental, models, refresh
 from quoteflow.schema import CSV_HEADERS, RAW_COLUMNS
 from quoteflow.sources import csv_feed, feeds
 from quoteflow.sources.warehouse import SchemaMismatchError, TableExistsError, Warehouse
 from tests.conftest import spark_rows
-from tests.golden import LOAD_1, LOAD_2, raw_frame, sample_rows
+from tests.golden import BEN, LOAD_1, LOAD_2, raw_frame, sample_rows
 
 T0 = datetime(2024, 5, 1, 6, 0, tzinfo=timezone.utc)
 
@@ -177,3 +179,43 @@ def test_feeds_with_one_load_time_all_reach_the_models(spark, folder):
             [*refresh.MODEL_TABLES.values(), refresh.QUARANTINE, refresh.CHECK_REPORT], 1)
     with pytest.raises(ValueError, match="run all feeds together"):
         refresh.run_feeds(spark, configured[:1], checks, T0, root=folder)
+
+
+def test_files_of_several_types_load_alike(spark, folder):
+    """The same made-up rows from three file types: missing keys, numbers, empty text and rows without values."""
+    names = [h.strip() for h in CSV_HEADERS]
+    _write_csv(os.path.join(folder, "a.csv"), CSV_HEADERS, [_row(1), [""] * 22])
+    values = dict(zip(names, _row(1)))
+    with open(os.path.join(folder, "b.json"), "w") as f:
+        f.write(json.dumps(values | {"income": 100, "Value": 1000, "other": 1}) + "\n{}\n")
+    spark.createDataFrame([tuple(_row(1)[::-1]), ("",) * 22], ", ".join(f"`{n}` string" for n in names[::-1])) \
+        .coalesce(1).write.parquet(os.path.join(folder, "c.parquet"))
+    files = [(os.path.join(folder, name), T0 + timedelta(days=i)) for i, name in enumerate(("a.csv", "b.json", "c.parquet"))]
+    raw = csv_feed.ingest_files(Warehouse(spark, folder), "raw.quotes", files, csv_feed.read_quote_file)
+    for _, load_time in files:
+        rows = raw.where(F.col("load_timestamp") == F.lit(load_time)).drop("load_timestamp").collect()
+        assert sorted(rows, key=str) == sorted([tuple(_row(1)), (None,) * 22], key=str)
+    with pytest.raises(FileNotFoundError):
+        csv_feed.read_quote_file(spark, os.path.join(folder, "missing.json"))
+    with pytest.raises(ValueError, match="unknown file type"):
+        csv_feed.read_quote_file(spark, os.path.join(folder, "a.txt"))
+
+
+def test_purged_customers_are_gone_from_every_table(spark, folder):
+    wh = Warehouse(spark, f"{folder}/old")
+    refresh.seed_warehouse(wh, raw_frame(spark, sample_rows(), LOAD_1).unionByName(
+        raw_frame(spark, [r for r in sample_rows() if r["customer_ref"] == BEN][:1], T0)))
+    for i in range(2):
+        wh = refresh.purge_customers(wh, LOAD_2, f"{folder}/new{i}")
+        rows = wh.read_raw(refresh.RAW).collect()
+        assert {r["customer_ref"] for r in rows} == {None, BEN} and len(rows) == 8
+        for table in refresh.MODEL_TABLES.values():
+            assert len(wh.versions(table)) == 1
+            if "customer_ref" in wh.read(table).columns:
+                assert {r[0] for r in wh.read(table).select("customer_ref").collect()} == {BEN}
+
+
+def test_only_own_workspaces_are_removed(spark, folder):
+    with pytest.raises(ValueError):
+        runtime.remove_workspace(spark, folder)
+    assert os.path.isdir(folder)
