@@ -35,9 +35,11 @@ SENTENCE = re.compile(r"[.!?]\s|[。！？؟۔।።။។\u0e00-\u0eff]")
 PAUSE = re.compile(r"[.!?,;]\s|[。！？，；、؟؛،۔।።။។\u0e00-\u0eff]")
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = re.compile(
-    r"all rights reserved|copyright ©|terms of (?:use|service)|privacy policy|cookie policy|"
-    r"accept (?:all )?cookies|enable javascript|skip to (?:main )?content|click here|read more|"
-    r"sign (?:in|up)|log ?in|subscribe to|share (?:this|on)|back to top|follow us")
+    r"\b(?:all rights reserved|copyright ©|terms of (?:use|service)|privacy policy|cookie policy|"
+    r"accept (?:all )?cookies|enable javascript|skip to (?:main )?content)")
+#: Prompts to the reader. Prose holds these words too, so they count at a sentence's start or in a line of few words.
+PROMPT = r"(?:click here|read more|sign (?:in|up)|log ?in|subscribe to|share (?:this|on)|back to top|follow us)\b"
+PROMPT_FIRST, PROMPT_ANYWHERE, FEW_WORDS = re.compile(rf"(?:^|[.!?:|»›•·>]\s*){PROMPT}"), re.compile(rf"\b{PROMPT}"), 6
 
 
 def failing_rule(line: str) -> str | None:
@@ -46,7 +48,8 @@ def failing_rule(line: str) -> str | None:
     words = line.count(" ") + 1
     if len(BARS.findall(line)) >= 3:
         return "navigation"
-    if words <= 25 and BOILERPLATE.search(line.lower()):
+    low = line.lower()
+    if words <= 25 and (BOILERPLATE.search(low) or (PROMPT_ANYWHERE if words <= FEW_WORDS else PROMPT_FIRST).search(low)):
         return "boilerplate"
     if sum(map(line.count, SYMBOLS)) > words / 2:
         return "symbols"

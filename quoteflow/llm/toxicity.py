@@ -36,15 +36,24 @@ CLASSES = {
     "N": "not never no isn't aren't nicht kein keine keinen nie pas jamais aucun nunca ningún ninguna",
     "R": "said says wrote called quoted claimed reported sagte schrieb nannte zitierte dit écrit appelé "
          "cité dijo escribió llamó citó",
-    "T": "you your you're he she they du dich ihr euch ihn sie tu toi vous ils elle usted ustedes ellos ella",
-    "H": "kill hurt destroy shoot stab töten umbringen erschießen verletzen tuer frapper détruire "
-         "matar golpear destruir",
+    "T": "you your you're he him she her they them du dich dir ihr euch ihn sie tu toi vous ils elle "
+         "usted ustedes ellos ella",
+}
+#: Stems of verbs that threaten, with the endings they take.
+THREATS = {
+    "kill hurt destroy shoot murder": ("", "s", "ed", "ing"),
+    "stab": ("", "s", "bed", "bing"),
+    "töt umbring erschieß verletz": ("e", "en", "est", "et", "t"),
+    "tu frapp": ("er", "e", "es", "ez", "ent", "erai", "era", "é"),
+    "détrui": ("re", "s", "t", "rai", "ra"),
+    "mat golpe": ("ar", "o", "as", "an", "aré", "ará", "ando"),
+    "destru": ("ir", "yo", "ye", "iré", "irá", "yendo"),
 }
 CLASS_OF = {word: kind for kind, words in CLASSES.items() for word in words.split()}
+CLASS_OF |= {stem + ending: "H" for stems, endings in THREATS.items() for stem in stems.split() for ending in endings}
 WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?")
-CLAUSE_END = re.compile(r"[.!?;:,\n]")
-#: Characters of a clause that are read to either side of a match.
-REACH = 200
+CLAUSE_ENDS = ".!?;:,\n"
+CLAUSE_END = re.compile(f"[{CLAUSE_ENDS}]")
 
 
 class Transducer(NamedTuple):
@@ -66,8 +75,9 @@ NEGATION = Transducer({(0, "N"): (1, 1.0), (1, "w"): (2, 1.0), (2, "w"): (0, 1.0
 #: What follows a verb of speech is somebody else's, to the clause's end.
 SPEECH = Transducer({(0, "R"): (1, 1.0), (1, "I"): (1, 0.5), (1, "H"): (1, 0.5)})
 #: An insult weighs more when someone is addressed; a threat without a target is next to nothing.
+#: The target may stand on either side, so this one also reads the clause from its end.
 TARGET = Transducer({(0, "T"): (1, 1.0), (1, "I"): (1, 1.5), (1, "H"): (1, 1.0), (0, "H"): (0, 0.1)})
-GRAMMAR = (NEGATION, SPEECH, TARGET)
+GRAMMAR = (NEGATION, SPEECH)
 
 
 class Model(NamedTuple):
@@ -86,13 +96,13 @@ def clause_score(clause: str, stems: dict[str, float]) -> float:
         weights.append(insult or float(symbols[-1] == "H"))
     for transducer in GRAMMAR:
         weights = transducer.weigh(symbols, weights)
-    return sum(weights)
+    return sum(map(max, TARGET.weigh(symbols, weights), TARGET.weigh(symbols[::-1], weights[::-1])[::-1]))
 
 
 def _features(texts: list[str | None], stems: dict[str, float]) -> np.ndarray:
     """Per text, the logarithms of its strongest clause and of all clauses together."""
     finder = ahocorasick.Automaton()
-    for stem in {*stems, *CLASSES["H"].split()}:
+    for stem in {*stems, *(word for word, kind in CLASS_OF.items() if kind == "H")}:
         finder.add_word(stem, len(stem))
     finder.make_automaton()
     out = np.zeros((len(texts), 2))
@@ -102,10 +112,10 @@ def _features(texts: list[str | None], stems: dict[str, float]) -> np.ndarray:
             start = last - n + 1
             if start < done or (start and text[start - 1].isalpha()):
                 continue
-            before = text[max(done, start - REACH):start]
-            after = CLAUSE_END.search(text, start, start + REACH)
-            done = after.start() if after else min(len(text), start + REACH)
-            scores.append(clause_score(CLAUSE_END.split(before)[-1] + text[start:done], stems))
+            first = max(done, *(text.rfind(mark, done, start) + 1 for mark in CLAUSE_ENDS))
+            after = CLAUSE_END.search(text, start)
+            done = after.start() if after else len(text)
+            scores.append(clause_score(text[first:done], stems))
         if scores:
             out[i] = math.log1p(max(scores)), math.log1p(sum(scores))
     return out

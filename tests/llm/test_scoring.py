@@ -67,6 +67,15 @@ def test_grammar_weighs_clauses():
     assert toxicity.clause_score("we kill weeds", stems) < 0.5 < toxicity.clause_score("you we will kill", stems)
 
 
+def test_threats_find_their_target_on_either_side():
+    assert toxicity.clause_score("i will kill you", {}) == toxicity.clause_score("you i will kill", {}) == 1.0
+    assert toxicity.clause_score("i will be killing you", {}) == toxicity.clause_score("ich töte dich", {}) == 1.0
+    assert toxicity.clause_score("i will not kill you", {}) < 0.5
+    far = "you " + "and so on " * 100 + "idiot"
+    assert toxicity._features([far], {"idiot": 5.0})[0, 0] == math.log1p(7.5)
+    assert toxicity._features(["you, " + far[4:]], {"idiot": 5.0})[0, 0] == math.log1p(5.0)
+
+
 def test_toxicity_without_labels(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     df = docs(["a", None])
