@@ -242,7 +242,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All declared key checks on the six models built over the feed history."""
     _session(spark)
     wh = _warehouse(spark, "quality_report")
-    rf.full_build(wh, source(spark, folder, "quote_feed"))
+    staging = wh.publish(rf.STAGING, _staging(spark, folder))
+    for name, built in models.all_models(staging).items():
+        if name != "stg_loans":
+            wh.publish(rf.MODEL_TABLES[name], built)
     return rf.run_checks(wh, source(spark, folder, "quality_checks"))
 
 
