@@ -11,6 +11,7 @@ what they read back.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from quoteflow import runtime
 from quoteflow.functions.cleaning import quarantine_rows
 from quoteflow.operators import quality
 from quoteflow.operators.incremental import keyed_upsert
-from quoteflow.plans import approx, incremental, loads, model, models, reports
+from quoteflow.plans import approx, incremental, loads, model, models, release, reports
 from quoteflow.plans import refresh as rf
 from quoteflow.sources import csv_feed
 from quoteflow.sources.warehouse import Warehouse, stamp
@@ -224,6 +225,38 @@ def purge_expired_customers(spark: SparkSession, folder: str) -> DataFrame:
     return purged.read_raw(rf.RAW)
 
 
+#: Loads of the first half of 2024 are withdrawn.
+FAULTY_FROM, FAULTY_UNTIL = (datetime(2024, month, 1, tzinfo=timezone.utc) for month in (1, 7))
+
+
+def withdraw_faulty_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging after the loads of the first half of 2024 are taken back, as if they had never run."""
+    _session(spark)
+    wh = _warehouse(spark, "withdraw_faulty_loads")
+    wh.write_raw_batch(rf.RAW, source(spark, folder, "quote_feed"), "history")
+    rf.build_replayed(wh, wh.read_raw(rf.RAW))
+    loaded = F.col("load_timestamp")
+    return rf.withdraw_loads(wh, (loaded >= F.lit(FAULTY_FROM)) & (loaded < F.lit(FAULTY_UNTIL)))
+
+
+def release_checked_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Three candidates for the production tables, each released only if all its checks pass.
+
+    The first is built from the feed history, the second leaves out its
+    repeated quotes, the third adds the new batch.
+    """
+    _session(spark)
+    history, batch = source(spark, folder, "quote_feed"), source(spark, folder, "quote_batch")
+    checks = source(spark, folder, "quality_checks")
+    production = _warehouse(spark, "production")
+    staging = _staging(spark, folder)
+    repeated = quality.check_unique(staging, "quote_ref").select(F.col("value").alias("quote_ref"))
+    offered = [staging, staging.join(repeated, "quote_ref", "left_anti"), models.stg_loans(history.unionByName(batch))]
+    outcomes = [release.offer(production, _warehouse(spark, f"candidate-{i}"), candidate, checks)
+                .select(F.lit(i).alias("candidate"), "*") for i, candidate in enumerate(offered, 1)]
+    return reduce(DataFrame.unionByName, outcomes)
+
+
 # -- checks ------------------------------------------------------------------
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,10 +275,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All declared key checks on the six models built over the feed history."""
     _session(spark)
     wh = _warehouse(spark, "quality_report")
-    staging = wh.publish(rf.STAGING, _staging(spark, folder))
-    for name, built in models.all_models(staging).items():
-        if name != "stg_loans":
-            wh.publish(rf.MODEL_TABLES[name], built)
+    release.build_models(wh, _staging(spark, folder))
     return rf.run_checks(wh, source(spark, folder, "quality_checks"))
 
 
@@ -292,6 +322,13 @@ def monthly_brand_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_brand_kpis(_current(spark, folder))
 
 
+def restated_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's brand figures as first reported and as they stand now."""
+    _session(spark)
+    return reports.restated_monthly_kpis(_stored_staging(spark, folder, "restated_monthly_kpis"),
+                                         source(spark, folder, "quote_feed").select("load_timestamp"))
+
+
 def daily_quote_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Daily count of current quotes by brand and status."""
     _session(spark)

@@ -9,7 +9,8 @@ _RAW_TEXT = """quote_ref, customer_ref, application_ref, loan_ref, loan_type, pr
   bills_check, status, quote_time"""
 
 # Each load faces the greatest event time of all valid rows of earlier loads.
-_MARKED = "WITH " + staged() + """,
+def _marked(source: str = "quote_feed") -> str:
+    return "WITH " + staged(source) + """,
 loads AS (SELECT load_timestamp, max(event_timestamp) AS m FROM stg GROUP BY 1),
 marks AS (
   SELECT load_timestamp, max(m) OVER (ORDER BY load_timestamp
@@ -22,7 +23,8 @@ marked AS (
   FROM stg s JOIN marks k USING (load_timestamp)
 )"""
 
-REPLAY_LOAD_HISTORY_SQL = _MARKED + """
+
+_REPLAYED = """
 SELECT quote_ref, customer_ref, application_ref, loan_ref, loan_type, previous_loan_ref,
   income, mortgage, bills, postcode, phone_number, brand, loan_value, loan_term,
   income_check_id, income_check, mortgage_check_id, mortgage_check, bills_check_id,
@@ -30,7 +32,13 @@ SELECT quote_ref, customer_ref, application_ref, loan_ref, loan_type, previous_l
 FROM marked WHERE admitted
 QUALIFY load_timestamp = max(load_timestamp) OVER (PARTITION BY quote_ref)"""
 
-LATE_ROW_REPORT_SQL = _MARKED + """
+REPLAY_LOAD_HISTORY_SQL = _marked() + _REPLAYED
+
+WITHDRAW_FAULTY_LOADS_SQL = _marked("""(SELECT * FROM quote_feed
+    WHERE load_timestamp < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+      OR load_timestamp >= TIMESTAMPTZ '2024-07-01 00:00:00+00')""") + _REPLAYED
+
+LATE_ROW_REPORT_SQL = _marked() + """
 SELECT r.quote_ref, r.load_timestamp, r.event_timestamp, r.mark,
   CASE WHEN r.event_timestamp IS NULL THEN 'null_time'
        WHEN r.event_timestamp = r.mark THEN 'equal'

@@ -326,3 +326,32 @@ SELECT q.check_id, q.model_name, q.check_type, q.column_name, x.failures,
   coalesce(x.failures = 0, false) AS passed
 FROM quality_checks q LEFT JOIN computed x
   ON x.model_name = q.model_name AND x.check_type = q.check_type AND x.column_name = q.column_name"""
+
+_MODELS = {"stg_loans": STG_LOANS_SQL, "fact_quote": FACT_QUOTE_SQL, "dim_applications": DIM_APPLICATIONS_SQL,
+           "dim_customer": DIM_CUSTOMER_SQL, "application_agg": APPLICATION_AGG_SQL,
+           "customer_detail": CUSTOMER_DETAIL_SQL}
+
+
+def _candidate(number: int, rows: str) -> str:
+    """Sizes and failed checks of the six models, with the relation ``rows`` in the feed's place."""
+    sizes = "\nUNION ALL ".join(f"SELECT '{m}' AS model_name, count(*) AS n FROM ({sql})" for m, sql in _MODELS.items())
+    return f"""(WITH quote_feed AS (SELECT * FROM {rows}), sizes AS ({sizes}), report AS ({QUALITY_REPORT_SQL})
+  SELECT {number} AS candidate, model_name, n AS candidate_rows,
+    (SELECT count(*) FROM report r WHERE r.model_name = s.model_name AND NOT passed) AS failed_checks,
+    (SELECT bool_and(passed) FROM report) AS released
+  FROM sizes s)"""
+
+
+# Production holds the rows of the last candidate that passed all its checks.
+RELEASE_CHECKED_MODELS_SQL = """WITH history AS (SELECT * FROM quote_feed),
+single AS (
+  SELECT * FROM quote_feed
+  WHERE quote_ref NOT IN (SELECT quote_ref FROM (""" + STG_LOANS_SQL + """) GROUP BY 1 HAVING count(*) > 1)
+),
+extended AS (SELECT * FROM quote_feed UNION ALL SELECT * FROM quote_batch),
+offered AS (
+""" + "\nUNION ALL ".join(_candidate(i, rows) for i, rows in enumerate(("history", "single", "extended"), 1)) + """
+)
+SELECT *, last_value(CASE WHEN released THEN candidate_rows END IGNORE NULLS) OVER (
+  PARTITION BY model_name ORDER BY candidate ROWS UNBOUNDED PRECEDING) AS production_rows
+FROM offered"""

@@ -22,13 +22,13 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.cleaning import quarantine_rows
 from quoteflow.operators.incremental import keyed_upsert
 from quoteflow.operators.quality import enforce, quality_report
-from quoteflow.plans import incremental, models
+from quoteflow.plans import incremental, loads, models
 from quoteflow.schema import RAW_COLUMNS
 from quoteflow.sources.csv_feed import read_quote_csv
 from quoteflow.sources.feeds import mounted
@@ -351,6 +351,32 @@ def backfill_late_quotes(wh: Warehouse, raw_tables: Sequence[str] = (RAW,)) -> D
     return wh.read(CUSTOMER_DETAIL)
 
 
+def build_replayed(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Build every table as daily runs over the loads of ``raw``, in order, would leave it; returns staging."""
+    typed = wh.publish("staging.typed_history", models.stg_loans(raw))
+    wh.publish_by_period(QUARANTINE, quarantine_rows(raw))
+    staging = wh.publish_by_period(STAGING, loads.replay_load_history(typed))
+    build_structured(wh, staging)
+    build_reports(wh)
+    return staging
+
+
+def withdraw_loads(wh: Warehouse, faulty: Column) -> DataFrame:
+    """Leave every table as if the loads whose raw rows are ``faulty`` had never run; returns staging.
+
+    Quote versions that a faulty load replaced come back, and so do rows that
+    were late only because of its event times.  The raw rows go last: a
+    withdrawal that stops before is done again in full by the next call, and
+    one that has ended finds nothing more to do.
+    """
+    raw = wh.read_raw(RAW)
+    if raw.where(faulty).isEmpty():
+        return wh.read(STAGING)
+    staging = build_replayed(wh, raw.where(~F.coalesce(faulty, F.lit(False))))
+    wh.remove_raw(RAW, faulty)
+    return staging
+
+
 def purge_customers(wh: Warehouse, cutoff: datetime, root: str) -> Warehouse:
     """A warehouse under ``root`` without the customers whose last data arrived before ``cutoff``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.operators.incremental import high_water_mark
-from quoteflow.operators.ranking import earliest_present_value
+from quoteflow.operators.ranking import earliest_present_value, top_per_key
 from quoteflow.schema import CANCELLED, DISBURSED
 
 EARLIEST = (("event_timestamp", "asc"), ("quote_ref", "asc"))
@@ -110,6 +110,60 @@ def monthly_brand_kpis(current: DataFrame) -> DataFrame:
                       "disbursed_value")
 
 
+#: The current version of a quote, with every tie that bears on the monthly figures decided.
+REPORTED_VERSION = tuple((c, "desc") for c in ("event_timestamp", "load_timestamp", "status", "loan_ref",
+                                               "application_ref"))
+KPIS = ("quotes", "applications", "disbursed_loans", "disbursed_value")
+
+
+def first_reports(staging: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``month, reported_at``: the first load after the end of each month in which something happened.
+
+    ``loaded`` holds the load times of the raw rows.  The window runs over one
+    row per calendar month.  Months that no load has followed yet are left out.
+    """
+    def month(column: str) -> Column:
+        return F.trunc(F.to_date(column), "month").alias("month")
+
+    happened = staging.where("event_timestamp IS NOT NULL").select(
+        month("event_timestamp"), F.lit(True).alias("happened"), F.lit(None).cast("timestamp").alias("load_timestamp"))
+    calendar = happened.unionByName(loaded.select(month("load_timestamp"), F.lit(False).alias("happened"),
+                                                  "load_timestamp"))
+    later = Window.orderBy("month").rowsBetween(1, Window.unboundedFollowing)
+    return (calendar.groupBy("month").agg(F.max("happened").alias("happened"), F.min("load_timestamp").alias("first"))
+            .withColumn("reported_at", F.min("first").over(later))
+            .where("happened AND reported_at IS NOT NULL").select("month", "reported_at"))
+
+
+def restated_monthly_kpis(staging: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per month and brand: the figures of its first report, and those of all that is known now.
+
+    A quote counts in a month's first report if its latest version loaded by
+    then lies in that month.  So each quote is reduced to one row per month of
+    its versions, and dropped where a version of a later month had arrived;
+    no row is repeated for the reports it could appear in.
+    """
+    reports = first_reports(staging, loaded)
+    versions = (staging.where("event_timestamp IS NOT NULL")
+                .withColumn("month", F.trunc(F.to_date("event_timestamp"), "month")))
+    arrived = versions.groupBy("quote_ref", "month").agg(F.min("load_timestamp").alias("arrived"))
+    later = Window.partitionBy("quote_ref").orderBy("month").rowsBetween(1, Window.unboundedFollowing)
+    overtaken = arrived.select("quote_ref", "month", F.min("arrived").over(later).alias("overtaken"))
+    until = F.col("reported_at").cast("timestamp_ntz")
+    in_time = versions.join(reports, "month").where(F.col("load_timestamp") <= until)
+    payload = ["brand", "loan_value", "reported_at", *[c for c, _ in REPORTED_VERSION]]
+    first = (top_per_key(in_time, ["quote_ref", "month"], REPORTED_VERSION, payload)
+             .join(overtaken, ["quote_ref", "month"])
+             .where(F.col("overtaken").isNull() | (F.col("overtaken") > until)))
+    now = top_per_key(staging, ["quote_ref"], REPORTED_VERSION,
+                      ["brand", "loan_value", *[c for c, _ in REPORTED_VERSION]])
+    sides = [monthly_brand_kpis(rows).select("month", "brand", *[F.col(k).alias(f"{side}_{k}") for k in KPIS])
+             for side, rows in (("first", first), ("now", now))]
+    return sides[0].join(sides[1], ["month", "brand"], "full").join(reports, "month").select(
+        "month", "brand", "reported_at",
+        *[F.coalesce(f"{side}_{k}", F.lit(0)).cast("bigint").alias(f"{side}_{k}") for k in KPIS for side in ("first", "now")])
+
+
 def customer_lifetime_summary(current: DataFrame) -> DataFrame:
     """Per customer: first and last quote, quotes, applications, disbursed loans and amount."""
     life = current.groupBy("customer_ref").agg(

@@ -91,6 +91,48 @@ SELECT r.month, r.brand, count(*) AS quotes, count(DISTINCT r.application_ref) A
 FROM rows r LEFT JOIN money m ON m.month = r.month AND m.brand = r.brand
 GROUP BY r.month, r.brand"""
 
+_REPORTED_ORDER = """event_timestamp DESC NULLS LAST, load_timestamp DESC, status DESC NULLS LAST,
+    loan_ref DESC NULLS LAST, application_ref DESC NULLS LAST, brand DESC NULLS LAST, loan_value DESC NULLS LAST"""
+
+# Every month's first report is worked out from all rows loaded by then.
+RESTATED_MONTHLY_KPIS_SQL = "WITH " + staged() + """,
+reports AS (
+  SELECT month, (SELECT min(load_timestamp) FROM quote_feed
+    WHERE load_timestamp >= timezone('UTC', CAST(month AS TIMESTAMP) + INTERVAL 1 MONTH)) AS reported_at
+  FROM (SELECT DISTINCT CAST(date_trunc('month', event_timestamp) AS DATE) AS month
+        FROM stg WHERE event_timestamp IS NOT NULL)
+),
+versions AS (
+  (SELECT 'first' AS side, r.month AS report, s.*
+   FROM reports r JOIN stg s ON s.load_timestamp <= timezone('UTC', r.reported_at)
+   QUALIFY row_number() OVER (PARTITION BY r.month, quote_ref ORDER BY """ + _REPORTED_ORDER + """) = 1)
+  UNION ALL
+  (SELECT 'now' AS side, CAST(date_trunc('month', event_timestamp) AS DATE) AS report, s.* FROM stg s
+   QUALIFY row_number() OVER (PARTITION BY quote_ref ORDER BY """ + _REPORTED_ORDER + """) = 1)
+),
+rows AS (
+  SELECT * FROM versions
+  WHERE report = CAST(date_trunc('month', event_timestamp) AS DATE) AND brand IS NOT NULL
+),
+funnel AS (
+  SELECT side, report, brand, count(*) AS quotes, count(DISTINCT application_ref) AS applications
+  FROM rows GROUP BY ALL
+),
+money AS (
+  SELECT side, report, brand, count(*) AS loans, sum(val) AS lent
+  FROM (SELECT side, report, brand, loan_ref, min(loan_value) AS val FROM rows
+        WHERE status = 'Disbursed' AND loan_ref IS NOT NULL GROUP BY ALL)
+  GROUP BY ALL
+)
+SELECT r.month, f.brand, r.reported_at,
+""" + ", ".join(
+    f"CAST(coalesce(sum({k}) FILTER (WHERE side = '{side}'), 0) AS BIGINT) AS {side}_{name}"
+    for k, name in (("quotes", "quotes"), ("applications", "applications"), ("loans", "disbursed_loans"),
+                    ("lent", "disbursed_value"))
+    for side in ("first", "now")) + """
+FROM funnel f LEFT JOIN money m USING (side, report, brand) JOIN reports r ON r.month = f.report
+WHERE r.reported_at IS NOT NULL GROUP BY ALL"""
+
 CUSTOMER_LIFETIME_SUMMARY_SQL = _V + """,
 loans AS (
   SELECT customer_ref, loan_ref, min(loan_value) AS val FROM v

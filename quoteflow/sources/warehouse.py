@@ -10,6 +10,8 @@ folder.  Plain appends get a new folder every time; a run that may be
 restarted names its load, and a named load that is already committed is not
 written again.  A raw table's schema is
 the union of its loads' schemas, in the order columns first appeared.
+Rows are taken back by a folder that replaces those they lie in: it names
+them in ``_replaces.json``, and readers skip them from its commit on.
 
 **Model tables** are replaced as a whole.  Each new state is written to a
 new ``version`` folder; Spark's commit protocol writes ``_SUCCESS`` only once
@@ -42,6 +44,8 @@ from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "load_batch"
 LOAD_PERIOD = "load_period"
+#: Ids of raw folders that replace others begin so.
+REWRITTEN = "rewritten-"
 #: The period of rows without a load time; it sorts before all others.
 NO_PERIOD = "0000-00"
 _VERSION = re.compile(r"^version=(\d+)$")
@@ -106,13 +110,15 @@ class Warehouse:
 
     # -- raw tables --------------------------------------------------------
     def raw_batches(self, table: str) -> list[str]:
-        """Committed load batches of a raw table."""
+        """Committed load batches of a raw table, without those that a later folder replaces."""
         base = self.path(table)
-        out = []
+        out = set()
         for name in self._children(base):
             if name.startswith(f"{BATCH_COLUMN}=") and self._exists(f"{base}/{name}/_SUCCESS"):
-                out.append(name.split("=", 1)[1])
-        return sorted(out)
+                out.add(name.split("=", 1)[1])
+        replaced = {b for new in out if new.startswith(REWRITTEN)
+                    for b in json.loads(self._read_text(f"{base}/{BATCH_COLUMN}={new}/_replaces.json"))}
+        return sorted(out - replaced)
 
     def raw_exists(self, table: str) -> bool:
         return bool(self.raw_batches(table))
@@ -143,6 +149,24 @@ class Warehouse:
               .parquet(*paths))
         return df.drop(BATCH_COLUMN)
 
+    def remove_raw(self, table: str, unwanted: Column) -> None:
+        """Take the rows for which ``unwanted`` is true out of a raw table.
+
+        Only folders that hold such rows are written again.  They are replaced
+        all at once, when the new folder is complete, and stay in place for
+        their owner to delete.
+        """
+        base = self.path(table)
+        touched = sorted(r[0] for r in self.read_raw(table).where(unwanted).select(
+            F.regexp_extract("_metadata.file_path", f"{BATCH_COLUMN}=([^/]+)", 1)).distinct().collect())
+        if not touched:
+            return
+        target = f"{base}/{BATCH_COLUMN}={new_load_id(REWRITTEN.rstrip('-'))}"
+        (self.read_raw(table, touched).where(~F.coalesce(unwanted, F.lit(False)))
+         .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target))
+        self._write_text(f"{target}/_replaces.json", json.dumps(touched))
+        self._write_text(f"{target}/_SUCCESS", "")
+
     # -- versioned model tables ---------------------------------------------
     def versions(self, table: str) -> list[int]:
         base = self.path(table)

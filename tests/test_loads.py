@@ -16,6 +16,7 @@ CASES = [
     (jobs.load_log_reconcile, loads_sql.LOAD_LOG_RECONCILE_SQL),
     (jobs.feed_column_profile, loads_sql.FEED_COLUMN_PROFILE_SQL),
     (jobs.purge_expired_customers, loads_sql.PURGE_EXPIRED_CUSTOMERS_SQL),
+    (jobs.withdraw_faulty_loads, loads_sql.WITHDRAW_FAULTY_LOADS_SQL),
     (jobs.raw_dedup, loads_sql.RAW_DEDUP_SQL),
     (jobs.staging_drift_report, loads_sql.STAGING_DRIFT_REPORT_SQL),
     (jobs.load_lineage, loads_sql.LOAD_LINEAGE_SQL),

@@ -13,6 +13,7 @@ CASES = [
     (jobs.disbursed_loan_register, reports_sql.DISBURSED_LOAN_REGISTER_SQL),
     (jobs.customer_brand_summary, reports_sql.CUSTOMER_BRAND_SUMMARY_SQL),
     (jobs.monthly_brand_kpis, reports_sql.MONTHLY_BRAND_KPIS_SQL),
+    (jobs.restated_monthly_kpis, reports_sql.RESTATED_MONTHLY_KPIS_SQL),
     (jobs.daily_quote_volume, reports_sql.DAILY_QUOTE_VOLUME_SQL),
     (jobs.check_pass_rates, reports_sql.CHECK_PASS_RATES_SQL),
     (jobs.reused_application_refs, reports_sql.REUSED_APPLICATION_REFS_SQL),
