@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import runtime
-from quoteflow.llm import (exact_dedup, hard_negatives, line_quality, maxent_lm, mixing, packing, parity_join,
-                           secret_scan, sharding, token_alignment, toxicity, url_filter, warc)
+from quoteflow.llm import (exact_dedup, hard_negatives, line_quality, list_changes, maxent_lm, mixing, packing,
+                           parity_join, secret_scan, sharding, token_alignment, toxicity, url_filter, warc)
 from quoteflow.llm.tables import read
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -25,6 +25,11 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge(read(spark, folder, "pages"), URL_RULES)
 
 
+def compare_url_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listed host, the pages that the second version of the URL lists newly blocks or allows."""
+    return list_changes.list_changes(read(spark, folder, "pages"), read(spark, folder, "url_lists"))
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of the packed sequences, with a checksum in place of their token ids."""
     return packing.pack(read(spark, folder, "documents")).select(
