@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from quoteflow import runtime
 
-TABLES = ("quote_feed", "quote_batch", "feed_loads", "feed_config", "quality_checks")
+TABLES = ("quote_feed", "quote_batch", "feed_loads", "feed_config", "quality_checks", "url_lists", "pages")
 
 
 def data_dir(name: str) -> str:
