@@ -328,7 +328,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs within a cell that are not yet connected and whose bits allow a link.
 
-    A cell holds the members of one or of two parts of a group.
+    A cell holds the members of one or of two parts of the groups of a pivot.
     """
     def pairs(rows: list[dict]) -> pa.RecordBatch:
         rows.sort(key=lambda r: r["n"])
@@ -353,7 +353,7 @@ def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting: list[dict] = []
     for batch in batches:
         for row in batch.to_pylist():
-            if waiting and (waiting[0]["word"], waiting[0]["cell"]) != (row["word"], row["cell"]):
+            if waiting and (waiting[0]["pivot"], waiting[0]["cell"]) != (row["pivot"], row["cell"]):
                 if len(waiting) > 1:
                     yield pairs(waiting)
                 waiting = []
@@ -373,16 +373,23 @@ def _more_pivots(groups: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _left_apart(groups: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs still to compare in groups whose members are not all connected yet."""
+    """Pairs still to compare in groups whose members are not all connected yet.
+
+    Sets that share a passage meet in very many groups of nearly the same
+    members.  Groups with one pivot are merged, so that each of their members
+    travels, and each pair is compared, once for all of them.
+    """
     rows = groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    open_ = rows.groupBy("word").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                     F.ceil(F.count("*") / CELL).cast("int").alias("parts")).where("low != high")
+    pivots = rows.groupBy("word").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                      F.min_by("node", F.xxhash64("node")).alias("pivot")).where("low != high")
+    members = tables.saved(rows.join(pivots, "word").select("pivot", "node", "label").distinct(), "open-groups")
+    parts = members.groupBy("pivot").agg(F.ceil(F.count("*") / CELL).cast("int").alias("parts"))
     part = F.pmod(F.hash("node"), "parts")
     cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                         lambda i: F.least(i, part) * F.col("parts") + F.greatest(i, part))
-    return rows.join(open_, "word").select("word", "node", "label", F.explode(cells).alias("cell")) \
+    return members.join(parts, "pivot").select("pivot", "node", "label", F.explode(cells).alias("cell")) \
         .join(nodes.select("node", "n", "data"), "node") \
-        .repartition("word", "cell").sortWithinPartitions("word", "cell") \
+        .repartition("pivot", "cell").sortWithinPartitions("pivot", "cell") \
         .mapInArrow(_apart, "a long, b long").distinct()
 
 
