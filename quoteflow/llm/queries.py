@@ -37,7 +37,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return sharding.shard(read(spark, folder, "documents"), sharding.layout(SHARDS), sharding.layout(SHARDS + 1))
+    tree = sharding.layout(SHARDS)
+    return sharding.shard(read(spark, folder, "documents"), tree, sharding.grown(tree))
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,10 @@ def node(name: str, children: list[Node]) -> Node:
 
 
 def layout(shards: int, per_rack: int = 4, racks: int = 2) -> Node:
-    """Equal shards in full regions; those left over become regions of their own."""
+    """Equal shards in full regions, for a first placing; those left over become regions of their own.
+
+    Add shards to a layout in use with ``grown``.
+    """
     leaf = [Node(f"shard-{i}", 1.0, (), i) for i in range(shards)]
     size = per_rack * racks
     full = shards // size * size
@@ -41,6 +44,19 @@ def layout(shards: int, per_rack: int = 4, racks: int = 2) -> Node:
                                   for i in range(full, shards)])
 
 
+def grown(tree: Node, shards: int = 1) -> Node:
+    """``tree`` with more shards, each a region of its own: documents move only into these.
+
+    Regions that stand are never regrouped, whatever the number of shards.
+    """
+    def last(n: Node) -> int:
+        return n.shard if n.shard is not None else max(map(last, n.children), default=-1)
+
+    first = last(tree) + 1
+    return node(tree.name, [*tree.children, *[node(f"region-{i}", [node(f"rack-{i}-0", [Node(f"shard-{i}", 1.0, (), i)])])
+                                              for i in range(first, first + shards)]])
+
+
 def place(tree: Node, key: Column) -> Column:
     """The shard that ``key`` descends to."""
     if tree.shard is not None:

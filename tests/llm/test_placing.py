@@ -5,6 +5,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
+
 from quoteflow.llm import mixing, queries, sharding
 from tests.llm.conftest import ODD_TEXTS
 
@@ -22,6 +24,18 @@ def test_shards_are_gapless_and_growth_moves_rows_only_into_the_new_shard(docs):
     assert 0 < sum(r["grown_shard"] == 16 for r in rows) < len(rows) / 8
 
 
+@pytest.mark.parametrize("shards", [1, 7, 16, 23])
+def test_every_further_shard_takes_rows_only_into_itself(spark, shards):
+    from pyspark.sql import functions as F
+
+    tree = sharding.layout(shards)
+    trees = [tree, sharding.grown(tree), sharding.grown(sharding.grown(tree))]
+    rows = spark.range(4000).select(*[sharding.place(t, F.col("id")) for t in trees]).collect()
+    assert all(b in (a, shards) and c in (b, shards + 1) for a, b, c in rows)
+    n = Counter(r[2] for r in rows)
+    assert set(n) == set(range(shards + 2)) and max(n.values()) < 2 * min(n.values())
+
+
 def test_weights_draw_their_share_and_changes_stay_in_their_subtree(spark):
     from pyspark.sql import functions as F
 
