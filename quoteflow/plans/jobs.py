@@ -361,6 +361,12 @@ def customer_churn_by_brand(spark: SparkSession, folder: str) -> DataFrame:
         _stored_staging(spark, folder, "customer_churn_by_brand")))
 
 
+def customer_peak_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """The most that each customer had on loan at one time, and when."""
+    _session(spark)
+    return reports.customer_peak_exposure(_stored_staging(spark, folder, "customer_peak_exposure"))
+
+
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer lifetime figures."""
     _session(spark)

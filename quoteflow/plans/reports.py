@@ -436,3 +436,41 @@ def customer_churn_by_brand(current: DataFrame, horizon: int = 12) -> DataFrame:
     flows = _over_months(changes, high_water_mark(rows, "event_timestamp"), ["borrowers", "churned"])
     return flows.select("month", "brand", _so_far(F.col("borrowers")).alias("borrowers"),
                         _so_far(F.col("churned")).alias("churned_customers"))
+
+
+def customer_peak_exposure(staging: DataFrame) -> DataFrame:
+    """Per customer: the most ever on loan at one time over all brands, and when that was first reached.
+
+    A loan that was disbursed and not cancelled is live until the same time of
+    day ``loan_term`` months later.  Loans are summed as changes over time.  A
+    customer's changes are first added up per moment, then scanned within each
+    day and over the days, so that no task reads all changes of one customer.
+    """
+    terms = ["customer_ref", "brand", "loan_type", "loan_value", "loan_term"]
+    current = top_per_key(staging, ["quote_ref"], REPORTED_VERSION, [*terms, *[c for c, _ in REPORTED_VERSION]])
+    months = F.least("loan_term", F.lit(LONGEST_TERM))
+    loans = disbursed_loan_register(current).where(
+        F.col("customer_ref").isNotNull() & F.col("disbursed_at").isNotNull() & ~F.col("cancelled")
+        & (F.col("loan_term") >= 1)).select(
+        "customer_ref", "brand", F.coalesce(F.col("loan_value").cast("bigint"), F.lit(0)).alias("lent"),
+        F.col("disbursed_at").alias("start"),
+        (F.col("disbursed_at") + F.make_ym_interval(F.lit(0), months)).alias("end"))
+    changes = loans.select("customer_ref", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("live"), F.col("lent")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("live"), (-F.col("lent")).alias("lent")))).alias("c")) \
+        .groupBy("customer_ref", F.to_date("c.at").alias("day"), F.col("c.at").alias("at")) \
+        .agg(F.sum("c.live").alias("live"), F.sum("c.lent").alias("lent"))
+    days = Window.partitionBy("customer_ref").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = changes.groupBy("customer_ref", "day").agg(F.sum("live").alias("live"), F.sum("lent").alias("lent")) \
+        .select("customer_ref", "day", *[F.coalesce(F.sum(c).over(days), F.lit(0)).alias(f"{c}_before")
+                                         for c in ("live", "lent")])
+    within = Window.partitionBy("customer_ref", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    totals = changes.select("customer_ref", "day", "at", *[F.sum(c).over(within).alias(c) for c in ("live", "lent")]) \
+        .join(before, ["customer_ref", "day"]) \
+        .select("customer_ref", "at", *[(F.col(c) + F.col(f"{c}_before")).alias(c) for c in ("live", "lent")])
+    peaks = totals.where("live > 0").groupBy("customer_ref") \
+        .agg(F.min(F.struct((-F.col("lent")).alias("owed"), "at")).alias("peak")) \
+        .select("customer_ref", (-F.col("peak.owed")).alias("peak_value"), F.col("peak.at").alias("peak_at"))
+    return loans.join(peaks, "customer_ref").where("start <= peak_at AND peak_at < end") \
+        .groupBy("customer_ref", "peak_value", "peak_at") \
+        .agg(F.count("*").alias("peak_loans"), F.count_distinct("brand").alias("peak_brands"))

@@ -317,3 +317,22 @@ state AS (
 SELECT CAST(m AS DATE) AS month, brand, count(borrowed) AS borrowers,
   count(*) FILTER (WHERE heard = borrowed AND borrowed < m - INTERVAL 11 MONTH) AS churned_customers
 FROM state GROUP BY m, brand"""
+
+CUSTOMER_PEAK_EXPOSURE_SQL = (
+    "WITH " + staged() + ", register AS (" + DISBURSED_LOAN_REGISTER_SQL.replace(_V, """
+WITH v AS (SELECT * FROM stg QUALIFY row_number() OVER (PARTITION BY quote_ref ORDER BY """ + _REPORTED_ORDER
+                                                                                + ") = 1)") + """),
+loans AS (
+  SELECT customer_ref, brand, coalesce(loan_value, 0) AS lent, disbursed_at AS opens,
+    disbursed_at + to_months(CAST(loan_term AS INTEGER)) AS ends
+  FROM register
+  WHERE customer_ref IS NOT NULL AND disbursed_at IS NOT NULL AND NOT cancelled AND loan_term >= 1
+),
+moments AS (
+  SELECT customer_ref, opens AS t FROM loans UNION SELECT customer_ref, ends FROM loans
+)
+SELECT customer_ref, CAST(sum(lent) AS BIGINT) AS peak_value, t AS peak_at, count(*) AS peak_loans,
+  count(DISTINCT brand) AS peak_brands
+FROM moments JOIN loans USING (customer_ref) WHERE opens <= t AND t < ends
+GROUP BY customer_ref, t
+QUALIFY row_number() OVER (PARTITION BY customer_ref ORDER BY sum(lent) DESC, t) = 1""")

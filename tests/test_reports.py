@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from quoteflow.plans import jobs, reports_sql
+from quoteflow.plans import jobs, reports, reports_sql
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -23,6 +24,7 @@ CASES = [
     (jobs.customer_attribute_history, reports_sql.CUSTOMER_ATTRIBUTE_HISTORY_SQL),
     (jobs.loan_book_by_month, reports_sql.LOAN_BOOK_BY_MONTH_SQL),
     (jobs.customer_churn_by_brand, reports_sql.CUSTOMER_CHURN_BY_BRAND_SQL),
+    (jobs.customer_peak_exposure, reports_sql.CUSTOMER_PEAK_EXPOSURE_SQL),
     (jobs.application_stage_times, reports_sql.APPLICATION_STAGE_TIMES_SQL),
 ]
 
@@ -32,3 +34,18 @@ CASES = [
 def test_report_matches_expected_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, path), sql, path)
+
+
+def test_peak_exposure_of_overlapping_loans(spark):
+    """Loans made up for the test: one ends as the next starts, and one is lent on the 31st."""
+    rows = [("Q1", "C1", "L1", "Fernway", 500, 1, "2021-01-31 10:00"), ("Q2", "C1", "L2", "Tallow", 300, 12, "2021-02-28 09:59"),
+            ("Q3", "C1", "L3", "Tallow", 400, 12, "2021-02-28 10:00"), ("Q4", "C1", "L4", None, 100, 1, "2021-05-01 00:00"),
+            ("Q5", "C2", "L5", "Tallow", None, 3, "2021-05-01 00:00"), ("Q6", None, "L6", "Tallow", 9, 3, "2021-05-01 00:00"),
+            ("Q7", "C3", "L7", "Tallow", 9, 0, "2021-05-01 00:00")]
+    staging = spark.createDataFrame(rows, "quote_ref string, customer_ref string, loan_ref string, brand string, "
+                                          "loan_value int, loan_term int, at string").select(
+        "*", F.col("at").cast("timestamp_ntz").alias("event_timestamp"), F.lit("Disbursed").alias("status"),
+        F.col("at").cast("timestamp_ntz").alias("load_timestamp"), F.lit("New").alias("loan_type"),
+        F.lit(None).cast("string").alias("application_ref"))
+    found = sorted((r[0], r[1], str(r[2]), r[3], r[4]) for r in reports.customer_peak_exposure(staging).collect())
+    assert found == [("C1", 800, "2021-02-28 09:59:00", 2, 2), ("C2", 0, "2021-05-01 00:00:00", 1, 1)]
