@@ -9,6 +9,7 @@ Over the corpus's complete set of keys the cascade is then exact.
 from __future__ import annotations
 
 import math
+import struct
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from quoteflow.llm import tables
 
+#: Words of a filter that travel in one row.
+BLOCK = 1 << 12
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -43,14 +46,20 @@ def _bit(at: Column) -> Column:
 
 
 def _filled(keys: DataFrame, n: int, bits_per_key: float, level: int) -> Bloom:
-    """A filter of ``n`` keys; its bits, set by a grouped OR, are all that reaches Spark's driver."""
-    size = 8 * max(8, math.ceil(n * bits_per_key / 8))
+    """A filter of ``n`` keys, set by a grouped OR; it reaches Spark's driver as packed blocks of 64-bit words."""
+    size = 64 * max(1, math.ceil(n * bits_per_key / 64))
     probes = max(1, round(bits_per_key * math.log(2)))
-    bits = bytearray(size // 8)
     at = keys.select(F.explode(F.array(*_positions(F.col("key"), level, probes, size))).alias("at"))
-    for row in at.groupBy((F.col("at") / 8).cast("int").alias("byte")).agg(
-            F.bit_or(_bit(F.col("at"))).alias("value")).collect():
-        bits[row["byte"]] = row["value"]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("at") % 64).cast("int"))
+    words = at.groupBy(F.floor(F.col("at") / 64).alias("word")).agg(F.bit_or(bit).alias("value"))
+    packed = F.concat(F.lpad(F.hex(F.col("word") % BLOCK), 4, "0"), F.lpad(F.hex("value"), 16, "0"))
+    blocks = words.groupBy(F.floor(F.col("word") / BLOCK).alias("block")).agg(
+        F.unhex(F.array_join(F.collect_list(packed), "")).alias("words"))
+    bits = bytearray(size // 8)
+    for row in blocks.toLocalIterator():
+        for word, value in struct.iter_unpack(">HQ", row["words"]):
+            start = 8 * (row["block"] * BLOCK + word)
+            bits[start:start + 8] = value.to_bytes(8, "little")
     return Bloom(bytes(bits), probes, level)
 
 

@@ -32,6 +32,7 @@ def test_rules_on_odd_urls(spark):
     check(spark, [], RULES)
 
 
-def test_filters_stay_exact_over_a_long_list(spark):
-    """Hundreds of listed hosts among thousands: later filters mend the first one's errors."""
+def test_filters_stay_exact_over_a_long_list(spark, monkeypatch):
+    """Hundreds of listed hosts among thousands: later filters mend the first one's errors, in blocks of a few words."""
+    monkeypatch.setattr(url_filter, "BLOCK", 8)
     check(spark, [f"http://h{i}.test/" for i in range(3000)], [("block", f"h{i}.test/") for i in range(0, 3000, 7)])
