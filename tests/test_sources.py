@@ -201,6 +201,30 @@ def test_files_of_several_types_load_alike(spark, folder):
         csv_feed.read_quote_file(spark, os.path.join(folder, "a.txt"))
 
 
+def test_many_files_are_stored_together_each_with_its_load_time(spark, folder):
+    """Made-up files, one of them loaded twice; then a file with swapped headers ends the load after those before it."""
+    files = [(os.path.join(folder, f"day {n}+.csv"), T0 + timedelta(days=n)) for n in range(1, 13)]
+    for n, (path, _) in enumerate(files, 1):
+        _write_csv(path, CSV_HEADERS, [_row(n)])
+    wh = Warehouse(spark, folder)
+    raw = csv_feed.ingest_files(wh, "raw.quotes", files)
+    assert len(wh.raw_batches("raw.quotes")) == 2
+
+    def loaded(rows):
+        return sorted((r["quote_ref"], r["time"]) for r in rows.select(
+            "quote_ref", F.unix_seconds("load_timestamp").alias("time")).collect())
+
+    expected = [(f"QT{n:05d}", int(t.timestamp())) for n, (_, t) in enumerate(files, 1)]
+    assert loaded(raw) == expected
+    again = (files[2][0], T0 + timedelta(days=40))
+    assert loaded(csv_feed.ingest_files(wh, "raw.twice", [*files, again])) == sorted(
+        [*expected, ("QT00003", int(again[1].timestamp()))])
+    _write_csv(files[7][0], [CSV_HEADERS[1], CSV_HEADERS[0], *CSV_HEADERS[2:]], [_row(8)])
+    with pytest.raises(Exception):
+        csv_feed.ingest_files(wh, "raw.broken", files)
+    assert loaded(wh.read_raw("raw.broken")) == expected[:7]
+
+
 def test_purged_customers_are_gone_from_every_table(spark, folder):
     wh = Warehouse(spark, f"{folder}/old")
     refresh.seed_warehouse(wh, raw_frame(spark, sample_rows(), LOAD_1).unionByName(
