@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
-from quoteflow.plans import incremental, jobs, loads_sql, models
+from quoteflow.plans import incremental, jobs, loads_sql, models, refresh
+from quoteflow.sources.warehouse import Warehouse
 from tests.conftest import assert_matches_sql, spark_rows
+from tests.golden import LOAD_1, raw_frame, sample_rows
 
 CASES = [
     (jobs.replay_load_history, loads_sql.REPLAY_LOAD_HISTORY_SQL),
@@ -47,3 +51,16 @@ def test_replay_equals_applying_each_load_in_turn(spark, small):
         else:
             state = incremental.stg_loans_incremental(state, batch).checkpoint()
     assert spark_rows(state) == spark_rows(jobs.replay_load_history(spark, small))
+
+
+@pytest.mark.parametrize("sent", [0, refresh.SENT_QUOTES])
+def test_replaced_quotes_leave_staging_sent_to_every_task_or_shuffled(spark, tmp_path, monkeypatch, sent):
+    monkeypatch.setattr(refresh, "SENT_QUOTES", sent)
+    rows = sample_rows()
+    newer = dict(next(r for r in rows if r.get("quote_ref") == "QT00002"), quote_time="04/09/2030 09:00")  # made up
+    wh = Warehouse(spark, str(tmp_path))
+    stored = wh.publish_by_period(refresh.STAGING, models.stg_loans(raw_frame(spark, rows, LOAD_1)))
+    batch = raw_frame(spark, [newer, newer], LOAD_1 + timedelta(days=40))
+    expected = spark_rows(incremental.stg_loans_incremental(stored, batch))
+    assert spark_rows(refresh.update_staging(wh, batch, 1)) == expected
+    assert sum(r[0] == "QT00002" for r in expected) == 2
