@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from quoteflow import runtime
 from quoteflow.plans import incremental, jobs, loads_sql, models, refresh
 from quoteflow.sources.warehouse import Warehouse
 from tests.conftest import assert_matches_sql, spark_rows
@@ -64,3 +65,9 @@ def test_replaced_quotes_leave_staging_sent_to_every_task_or_shuffled(spark, tmp
     expected = spark_rows(incremental.stg_loans_incremental(stored, batch))
     assert spark_rows(refresh.update_staging(wh, batch, 1)) == expected
     assert sum(r[0] == "QT00002" for r in expected) == 2
+
+
+def test_tasks_read_no_more_as_tables_grow(spark):
+    runtime.configure(spark)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
