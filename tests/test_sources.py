@@ -243,3 +243,18 @@ def test_only_own_workspaces_are_removed(spark, folder):
     with pytest.raises(ValueError):
         runtime.remove_workspace(spark, folder)
     assert os.path.isdir(folder)
+
+
+def test_many_parquet_files_are_checked_without_a_job_for_each(spark, folder):
+    """Made-up files; then one that lacks a column which the others have."""
+    columns = ", ".join(f"`{h.strip()}` string" for h in CSV_HEADERS)
+    (spark.createDataFrame([(n, *_row(n)) for n in range(40)], f"n int, {columns}").coalesce(1)
+     .write.partitionBy("n").parquet(f"{folder}/in"))
+    paths = [f"{folder}/in/n={n}" for n in range(40)]
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    assert csv_feed.read_quote_parquet(spark, paths).count() == 40
+    assert len(set(tracker.getJobIdsForGroup()) - before) < 20
+    spark.read.parquet(paths[0]).drop("Brand").write.parquet(f"{folder}/short")
+    with pytest.raises(SchemaMismatchError):
+        csv_feed.read_quote_parquet(spark, [*paths, f"{folder}/short"])
