@@ -3,7 +3,9 @@ on partitioning, and filters and column pruning reaching the Parquet scan."""
 
 from __future__ import annotations
 
-from quoteflow.plans import jobs, models, reports
+from datetime import timedelta
+
+from quoteflow.plans import jobs, loads, models, reports
 from tests.conftest import spark_rows
 
 
@@ -58,3 +60,23 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(brand), EqualTo(brand,Tallow)]" in plan
     assert "ReadSchema: struct<quote_ref:string,brand:string>" in plan
+
+
+def test_staging_drift_shuffles_digests_instead_of_whole_rows(spark, small):
+    staging = models.stg_loans(jobs.source(spark, small, "quote_feed"))
+    shuffled = [line for line in _plan(loads.staging_drift(staging, staging)).splitlines() if "Exchange" in line]
+    assert shuffled and not any("postcode" in line for line in shuffled)
+
+
+def test_staging_drift_tells_rows_apart_by_every_value(spark, small):
+    """Made-up changes: text moved to the next column, NULL instead of empty text, a microsecond."""
+    [row] = models.stg_loans(jobs.source(spark, small, "quote_feed")).limit(1).collect()
+    base = row.asDict() | {"postcode": "AB1", "phone_number": "07", "brand": "", "quote_ref": "Q"}
+    changes = [{}, {"postcode": "AB10", "phone_number": "7"}, {"brand": None},
+               {"load_timestamp": base["load_timestamp"] + timedelta(microseconds=1)}]
+    schema = models.stg_loans(jobs.source(spark, small, "quote_feed")).schema
+    kept = spark.createDataFrame([tuple((base | {"quote_ref": f"Q{i}"})[c] for c in schema.names)
+                                  for i in range(len(changes))], schema)
+    full = spark.createDataFrame([tuple((base | {"quote_ref": f"Q{i}"} | change)[c] for c in schema.names)
+                                  for i, change in enumerate(changes)], schema)
+    assert {r["quote_ref"] for r in loads.staging_drift(kept, full).collect()} == {"Q1", "Q2", "Q3"}
