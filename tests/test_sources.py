@@ -129,6 +129,13 @@ def test_versioned_table_ignores_uncommitted_versions(spark, folder):
     assert {r["x"] for r in wh.read("m.t", 1).collect()} == {"a"}
 
 
+def test_tables_are_stored_with_zstd(spark, folder):
+    wh = Warehouse(spark, f"{folder}/wh")
+    wh.write_raw_batch("raw.numbers", spark.range(10), "first")
+    stored = [wh.publish("numbers", spark.range(10)), wh.read_raw("raw.numbers")]
+    assert all(file.endswith(".zstd.parquet") for df in stored for file in df.inputFiles())
+
+
 def test_feeds_run_in_order_and_stop_at_the_first_failure(spark, folder):
     for name in ("a", "c"):
         os.makedirs(os.path.join(folder, "in"), exist_ok=True)
